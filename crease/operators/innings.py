@@ -127,10 +127,15 @@ def _side_arrays(deliveries: DataFrame, innings: tuple[int, ...]) -> DataFrame:
         deliveries.where(F.col("inning").isin(*innings)),
         ["match_id", "inning", "batting_team"],
     )
+    return side_arrays_from_totals(totals, innings)
+
+
+def side_arrays_from_totals(totals: DataFrame, innings: tuple[int, ...] = INNINGS) -> DataFrame:
+    """Per-match arrays of team totals from (match_id, inning, batting_team, runs, wickets)."""
     team = F.struct(
         F.col("batting_team").alias("team"),
-        F.col("runs").alias("runs"),
-        F.col("wickets").alias("wickets"),
+        F.col("runs").cast("bigint").alias("runs"),
+        F.col("wickets").cast("int").alias("wickets"),
     )
     return totals.groupBy("match_id").agg(
         *[F.collect_list(F.when(F.col("inning") == i, team)).alias(f"s{i}") for i in innings]
@@ -173,7 +178,11 @@ def pairs_by_match(deliveries: DataFrame) -> DataFrame:
     Every element is a struct ``one``/``two`` of (team, runs, wickets). A
     match with balls but no complete pair has an empty array.
     """
-    arrays = _side_arrays(deliveries, INNINGS)
+    return pairs_from_arrays(_side_arrays(deliveries, INNINGS))
+
+
+def pairs_from_arrays(arrays: DataFrame) -> DataFrame:
+    """(match_id, pairs) from per-match arrays s1 to s4 of team totals."""
     return arrays.select(
         "match_id",
         F.concat(_pair_product("s3", "s4"), _pair_product("s1", "s2")).alias("pairs"),

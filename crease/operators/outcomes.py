@@ -45,12 +45,16 @@ REPORT_COLUMNS = (
 )
 
 
-def attach_matches(deliveries: DataFrame, matches: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def attach_matches(
+    deliveries: DataFrame, matches: DataFrame, extra: list[str] | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
     """Every match record with each innings pair of its match.
 
     A record without pairs gives one row with null pair columns; pairs whose
     match has no record are dropped; repeated records repeat their rows. The
     match_id is the record's. ``extra`` names further match columns to keep.
+    ``pairs`` may give the per-match pair arrays directly (see
+    ``innings.pairs_by_match``), in which case ``deliveries`` is not read.
 
     The pairs are built per match (one row per match_id, a small array of
     pairs) so the join is one row against one row per match and the pair
@@ -58,7 +62,8 @@ def attach_matches(deliveries: DataFrame, matches: DataFrame, extra: list[str] |
     """
     extra = list(extra or [])
     records = matches.select("match_id", *MATCH_COLUMNS, *[c for c in extra if c not in MATCH_COLUMNS])
-    joined = records.join(pairs_by_match(deliveries), "match_id", "left")
+    per_match = pairs if pairs is not None else pairs_by_match(deliveries)
+    joined = records.join(per_match, "match_id", "left")
     exploded = joined.select("*", F.explode_outer("pairs").alias("p")).drop("pairs")
     return exploded.select(
         "match_id",

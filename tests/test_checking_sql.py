@@ -7,7 +7,7 @@ import os
 import pytest
 
 from crease.operators import checking_sql
-from crease.plans import jobs
+from crease.plans import jobs, stream_jobs
 from tests.compare import diff, duckdb_rows, rows_of_spark
 
 STATEMENTS = checking_sql()
@@ -17,7 +17,7 @@ STATEMENTS = checking_sql()
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_checking_sql(spark, name, folder_name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
     df = job(spark, folder)
     cols, expected = duckdb_rows(folder, STATEMENTS[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
