@@ -78,8 +78,16 @@ def attach_matches(
     )
 
 
-def outcome_rule() -> F.Column:
-    """Name of the first outcome rule that holds for a pair-with-match row."""
+PENDING = "pending"
+
+
+def outcome_rule(strict: bool = True) -> F.Column:
+    """Name of the first outcome rule that holds for a pair-with-match row.
+
+    A record without a pair that is not 'no result' fails the job when
+    ``strict``; otherwise its rule is ``pending`` (used while balls are still
+    arriving, when the missing innings may yet come).
+    """
     r1, r2 = F.col("total_runs_team_1"), F.col("total_runs_team_2")
     # wicket counts are never null for a real pair, so null marks a record without one
     no_pair = F.col("wickets_team_1").isNull()
@@ -93,7 +101,9 @@ def outcome_rule() -> F.Column:
                     F.col("match_id").cast("string"),
                     F.lit(" has no innings pair and is not labelled 'no result'"),
                 )
-            ),
+            )
+            if strict
+            else F.lit(PENDING),
         )
         .when((F.col("result") == "tie") & (r1 > r2), F.lit("R2"))
         .when((F.col("result") == "tie") & (r1 < r2), F.lit("R3"))
@@ -105,9 +115,14 @@ def outcome_rule() -> F.Column:
     )
 
 
-def decide_outcomes(joined: DataFrame) -> DataFrame:
-    """Add ``rule`` and the report columns to pair-with-match rows."""
-    with_rule = joined.withColumn("rule", outcome_rule())
+def decide_outcomes(joined: DataFrame, strict: bool = True) -> DataFrame:
+    """Add ``rule`` and the report columns to pair-with-match rows.
+
+    With ``strict=False`` undecidable rows are dropped instead of failing.
+    """
+    with_rule = joined.withColumn("rule", outcome_rule(strict))
+    if not strict:
+        with_rule = with_rule.where(F.col("rule") != PENDING)
     rule = F.col("rule")
     nr = F.lit("no result")
     score1 = score_text("total_runs_team_1", "wickets_team_1")

@@ -34,12 +34,16 @@ def live_innings_scores_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_match_results_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The match report kept current from the ball stream."""
+    """The match report kept current from the ball stream, checked strictly once all balls are in."""
     balls = _stream_of(spark, folder, "deliveries")
     matches = load(spark, folder, "matches")
-    return _run(
-        spark, lambda o, c: live.start_live_match_results(balls, matches, o, c, available_now=True), "live_report"
+    totals = scratch_path(spark, "live_report-totals")
+    _run(
+        spark,
+        lambda o, c: live.start_live_match_results(balls, matches, o, c, available_now=True, totals_output=totals),
+        "live_report",
     )
+    return live.finish_live_match_results(spark, totals, matches)
 
 
 def runs_per_window_stream(spark: SparkSession, folder: str) -> DataFrame:

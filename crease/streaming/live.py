@@ -90,19 +90,31 @@ def start_live_innings_scores(
 # --- live match report -----------------------------------------------------------------------
 
 
-def report_from_totals(totals: DataFrame, matches: DataFrame) -> DataFrame:
-    """The match report from innings totals (match_id, inning, batting_team, runs, wickets)."""
+def report_from_totals(totals: DataFrame, matches: DataFrame, strict: bool = True) -> DataFrame:
+    """The match report from innings totals (match_id, inning, batting_team, runs, wickets).
+
+    With ``strict=False`` matches that cannot be decided yet (a missing
+    innings that may still arrive) are left out instead of failing the job.
+    """
     pairs = pairs_from_arrays(side_arrays_from_totals(totals, INNINGS))
-    return to_report(decide_outcomes(attach_matches(None, matches, pairs=pairs)))
+    return to_report(decide_outcomes(attach_matches(None, matches, pairs=pairs), strict=strict))
 
 
 def start_live_match_results(
-    balls: DataFrame, matches: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    balls: DataFrame,
+    matches: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    totals_output: str | None = None,
 ) -> StreamingQuery:
     """Keep the report at ``output`` current as balls arrive.
 
     The stream keeps innings totals in its state; each micro-batch turns the
-    complete totals into the report against the static match records.
+    complete totals into the report against the static match records. While
+    balls are arriving a match may lack an innings; its rows wait until the
+    innings comes (``finish_live_match_results`` applies the strict rule to
+    the final totals). With ``totals_output`` the totals are stored as well.
     """
     totals = (
         balls.where(F.col("inning").isin(*INNINGS))
@@ -114,12 +126,19 @@ def start_live_match_results(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        report_from_totals(batch, matches).write.mode("overwrite").parquet(output)
+        if totals_output:
+            batch.write.mode("overwrite").parquet(totals_output)
+        report_from_totals(batch, matches, strict=False).write.mode("overwrite").parquet(output)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now, None)
 
 
+def finish_live_match_results(spark: SparkSession, totals_output: str, matches: DataFrame) -> DataFrame:
+    """The report from the stored final totals, failing on a match that cannot be decided."""
+    return report_from_totals(spark.read.parquet(totals_output), matches, strict=True)
+
+
 # --- runs per feed-time window ---------------------------------------------------------------
 
 
