@@ -407,3 +407,30 @@ def match_results_incremental(spark: SparkSession, folder: str) -> DataFrame:
     new_path = scratch_path(spark, "match_report")
     refreshed.write.parquet(new_path)
     return spark.read.parquet(new_path)
+
+
+# --- learned models -------------------------------------------------------------------------
+
+
+def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chasing side's win probability at each second-innings ball (held-out matches marked)."""
+    from crease.operators import models
+
+    d, m = _tables(spark, folder, "deliveries", "matches")
+    return models.win_probability_model(d, m)
+
+
+def projected_total_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast first-innings total after each over (held-out matches marked)."""
+    from crease.operators import models
+
+    d, m = _tables(spark, folder, "deliveries", "matches")
+    return models.projected_total_model(d, m)
+
+
+def player_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Players grouped into roles from their career profiles."""
+    from crease.operators import models
+
+    (d,) = _tables(spark, folder, "deliveries")
+    return models.player_role_clusters(d)

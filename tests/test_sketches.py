@@ -43,4 +43,4 @@ def test_quantiles_are_totals_with_rank_in_band(spark, folder_name):
         ranks = [i + 1 for i, t in enumerate(totals) if t == value]
         assert ranks, f"{value} is not a total"
         lo, hi = (q - 0.01) * n, (q + 0.01) * n
-        assert any(lo <= r <= hi for r in ranks) or min(abs(r - q * n) for r in ranks) <= 1
+        assert any(lo <= r <= hi for r in ranks)
