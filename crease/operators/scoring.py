@@ -372,15 +372,21 @@ def tied_match_super_overs(deliveries: DataFrame, matches: DataFrame) -> DataFra
 
 
 def late_balls(deliveries: DataFrame, matches: DataFrame, hours: int = 48) -> DataFrame:
-    """Balls logged ``hours`` or more after the start of the match day, per match."""
-    # midnight UTC of the earliest recorded date, whatever the session time zone
-    starts = matches.groupBy("match_id").agg(
-        F.timestamp_seconds(F.unix_date(F.min("date")).cast("bigint") * 86400).alias("_start")
-    )
-    joined = deliveries.select("match_id", "logged_at").join(starts, "match_id")
-    late = joined.where(F.col("logged_at") >= F.col("_start") + F.expr(f"INTERVAL {int(hours)} HOURS"))
-    delay_hours = (F.unix_micros(F.max("logged_at")) - F.unix_micros(F.first("_start"))) / F.lit(3.6e9)
+    """Balls logged ``hours`` or more after the start of the match day, per match.
+
+    The day starts at 00:00 UTC, so the cut-off falls on a whole hour: balls
+    are first counted per (match_id, hour of logging), which collapses even a
+    match id holding very many balls before the join with the match dates.
+    """
+    hour_micros = 3_600_000_000
+    per_hour = deliveries.groupBy(
+        "match_id", F.floor(F.unix_micros("logged_at") / F.lit(hour_micros)).alias("_hour")
+    ).agg(F.count(F.lit(1)).alias("_balls"), F.max("logged_at").alias("_last"))
+    # midnight UTC of the earliest recorded date, in whole hours since the epoch
+    starts = matches.groupBy("match_id").agg((F.unix_date(F.min("date")).cast("bigint") * 24).alias("_start_hour"))
+    late = per_hour.join(starts, "match_id").where(F.col("_hour") >= F.col("_start_hour") + F.lit(int(hours)))
+    delay = (F.unix_micros(F.max("_last")) - F.first("_start_hour") * F.lit(hour_micros)) / F.lit(float(hour_micros))
     return late.groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("late_balls"),
-        delay_hours.cast("double").alias("max_delay_hours"),
+        F.sum("_balls").cast("bigint").alias("late_balls"),
+        delay.cast("double").alias("max_delay_hours"),
     )

@@ -66,9 +66,16 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after counting that it holds at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    """``df`` marked for a broadcast join when it holds at most ``limit`` rows, else ``df`` unchanged.
+
+    At most ``limit + 1`` rows are computed and saved to the checkpoint
+    folder; when that is the whole table, the saved copy is what gets
+    broadcast, so the table is not computed a second time.
+    """
+    head = reliable_checkpoint(df.limit(limit + 1))
+    if head.count() <= limit:
+        return F.broadcast(head)
+    return df
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
