@@ -132,21 +132,20 @@ def matches_without_innings(deliveries: DataFrame, matches: DataFrame) -> DataFr
 
 
 def _raw_team_cells(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """(raw_name, cells) per team spelling across the team columns of both tables."""
-    parts = [
-        deliveries.groupBy(F.col("batting_team").alias("raw_name")).agg(F.count(F.lit(1)).alias("cells")),
-        deliveries.groupBy(F.col("bowling_team").alias("raw_name")).agg(F.count(F.lit(1)).alias("cells")),
-    ]
-    for c in ("team1", "team2", "toss_winner", "winner"):
-        parts.append(matches.groupBy(F.col(c).alias("raw_name")).agg(F.count(F.lit(1)).alias("cells")))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    return (
-        cells.where(F.col("raw_name").isNotNull())
-        .groupBy("raw_name")
-        .agg(F.sum("cells").cast("bigint").alias("occurrences"))
+    """(raw_name, occurrences) per team spelling across the team columns of both tables.
+
+    Each table is scanned once: its team columns are unpivoted into one
+    column and counted with a map-side-combined aggregate.
+    """
+
+    def cells(df: DataFrame, columns: list[str]) -> DataFrame:
+        names = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("raw_name"))
+        return names.where(F.col("raw_name").isNotNull()).groupBy("raw_name").agg(F.count(F.lit(1)).alias("cells"))
+
+    both = cells(deliveries, ["batting_team", "bowling_team"]).unionByName(
+        cells(matches, ["team1", "team2", "toss_winner", "winner"])
     )
+    return both.groupBy("raw_name").agg(F.sum("cells").cast("bigint").alias("occurrences"))
 
 
 def alias_keys(team_names: DataFrame) -> DataFrame:
