@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.tables import broadcast_if_small, reliable_checkpoint
+from crease.tables import broadcast_if_small
 
 # Field positions in a ball line: match id, inning, batting team, total runs, dismissal kind.
 DELIVERY_FIELDS = {"match_id": 0, "inning": 1, "batting_team": 2, "total_runs": 17, "dismissal": 19}
@@ -73,7 +73,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text export files as (file_name, line) rows with each file's header lines dropped.
 
     A file's first line is found without reading the file in one task: it is
-    the first row of the split that starts at byte 0 of the file.
+    the earliest row of the split that starts at byte 0 of the file. The row
+    position only orders rows inside that split, within one evaluation, so
+    no ids need to stay stable between jobs.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -81,12 +83,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    raw = reliable_checkpoint(raw)
     heads = (
         raw.where(F.col("_start") == 0)
         .groupBy(F.col("file_name").alias("_hfile"))
         .agg(F.min_by("line", "_pos").alias("_header"))
     )
+    heads = broadcast_if_small(heads)
     joined = raw.join(heads, raw["file_name"] == heads["_hfile"], "left")
     return joined.where(~F.col("line").eqNullSafe(F.col("_header"))).select("file_name", "line")
 

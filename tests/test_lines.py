@@ -114,3 +114,21 @@ def test_text_files_drop_each_files_header(spark, scratch_dir):
     lines = read_text_lines(spark, folder)
     assert sorted(r.line for r in lines.collect()) == sorted([dline(1, 1, "Ash", 4), dline(1, 2, "Birch", 1),
                                                               dline(2, 1, "Ash", 6)])
+
+
+def test_text_files_split_over_many_tasks_keep_every_line(spark, scratch_dir):
+    import os
+
+    folder = scratch_dir + "/big"
+    os.makedirs(folder)
+    body = [dline(m, 1 + m % 2, "Ash", m % 7) for m in range(1, 400)]
+    with open(f"{folder}/big.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join([HEADER, *body[:200], HEADER, *body[200:]]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = read_text_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 1
+        assert sorted(r.line for r in lines.collect()) == sorted(body)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
