@@ -47,6 +47,16 @@ def report_from_exports(delivery_lines: DataFrame, match_lines: DataFrame) -> Da
     return match_results(balls, records)
 
 
+def report_from_text_files(spark: SparkSession, deliveries_path: str, matches_path: str) -> DataFrame:
+    """The match report from folders (or files) of text exports, each file with its header."""
+    from crease.sources.lines import flag_text_header_lines, parse_delivery_lines, parse_match_lines
+
+    # header lines stay flagged, not filtered, so the field checks never see them
+    balls = as_report_deliveries(parse_delivery_lines(flag_text_header_lines(spark, deliveries_path)))
+    records = parse_match_lines(flag_text_header_lines(spark, matches_path)).drop("file_name", "line_no")
+    return match_results(balls, records)
+
+
 def export_report_csv(
     spark: SparkSession, delivery_lines: DataFrame, match_lines: DataFrame, path: str
 ) -> DataFrame:

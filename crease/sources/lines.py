@@ -43,7 +43,8 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 
 
 def _where() -> Column:
-    return F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
+    line_no = F.coalesce(F.col("line_no").cast("string"), F.lit("?"))
+    return F.concat(F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"), line_no)
 
 
 KEEP = "_keep"
@@ -69,13 +70,14 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     return flag_header_lines(lines).where(F.col(KEEP)).drop(KEEP)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text export files as (file_name, line) rows with each file's header lines dropped.
+def flag_text_header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text export files as (file_name, line_no, line, _keep) rows; ``_keep`` is false for header lines.
 
     A file's first line is found without reading the file in one task: it is
     the earliest row of the split that starts at byte 0 of the file. The row
     position only orders rows inside that split, within one evaluation, so
-    no ids need to stay stable between jobs.
+    no ids need to stay stable between jobs. Line numbers are not tracked
+    for files (``line_no`` is null).
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -90,7 +92,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     heads = broadcast_if_small(heads)
     joined = raw.join(heads, raw["file_name"] == heads["_hfile"], "left")
-    return joined.where(~F.col("line").eqNullSafe(F.col("_header"))).select("file_name", "line")
+    return joined.select(
+        "file_name",
+        F.lit(None).cast("bigint").alias("line_no"),
+        "line",
+        (~F.col("line").eqNullSafe(F.col("_header"))).alias(KEEP),
+    )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text export files as (file_name, line_no, line) rows with each file's header lines dropped."""
+    return flag_text_header_lines(spark, path).where(F.col(KEEP)).drop(KEEP)
 
 
 def _fields(trailing_empty: bool) -> Column:
@@ -234,8 +246,9 @@ def write_validated_lines(checked: DataFrame, parse, accepted_path: str, quarant
     ``checked`` comes from ``delivery_line_reasons`` or ``match_line_reasons``;
     ``parse`` is the matching ``parse_*_lines`` function.
     """
-    accepted = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "line")
-    parse(accepted).write.mode("errorifexists").parquet(accepted_path)
+    # rejected lines stay flagged rather than filtered, so the typed reader never checks them
+    flagged = checked.select("file_name", "line_no", "line", F.col("reason").isNull().alias(KEEP))
+    parse(flagged).write.mode("errorifexists").parquet(accepted_path)
     checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(quarantine_path)

@@ -116,6 +116,21 @@ def test_text_files_drop_each_files_header(spark, scratch_dir):
                                                               dline(2, 1, "Ash", 6)])
 
 
+def test_report_from_text_files(spark, scratch_dir):
+    import os
+
+    from crease.plans.report_jobs import report_from_text_files
+
+    os.makedirs(scratch_dir + "/balls")
+    os.makedirs(scratch_dir + "/records")
+    with open(f"{scratch_dir}/balls/2020.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join([HEADER, dline(1, 1, "Ash", 5), dline(1, 2, "Birch", 2, "bowled"), HEADER]) + "\n")
+    with open(f"{scratch_dir}/records/2020.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join([MATCH_HEADER, mline(1, "Ash", "Birch", "normal", 0, "Ash", 3, 0)]) + "\n")
+    got = [tuple(r) for r in report_from_text_files(spark, scratch_dir + "/balls", scratch_dir + "/records").collect()]
+    assert got == [("1", "Ash", "5/0", "Birch", "2/1", "Ash", "3 runs")]
+
+
 def test_text_files_split_over_many_tasks_keep_every_line(spark, scratch_dir):
     import os
 
@@ -132,3 +147,14 @@ def test_text_files_split_over_many_tasks_keep_every_line(spark, scratch_dir):
         assert sorted(r.line for r in lines.collect()) == sorted(body)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_validated_lines_are_written_as_typed_and_quarantined(spark, scratch_dir):
+    from crease.sources.lines import delivery_line_reasons, parse_delivery_lines, write_validated_lines
+
+    d = table(spark, {"a.csv": [HEADER, "1,1,Ash", dline(1, 7, "Ash", 1), dline(1, 1, "Ash", 3)]})
+    write_validated_lines(delivery_line_reasons(d), parse_delivery_lines, scratch_dir + "/ok", scratch_dir + "/bad")
+    ok = [(r.line_no, r.total_runs) for r in spark.read.parquet(scratch_dir + "/ok").collect()]
+    bad = sorted((r.line_no, r.reason) for r in spark.read.parquet(scratch_dir + "/bad").collect())
+    assert ok == [(4, 3)]
+    assert bad == [(2, "too_few_fields"), (3, "bad_inning")]
