@@ -390,3 +390,21 @@ def late_balls(deliveries: DataFrame, matches: DataFrame, hours: int = 48) -> Da
         F.sum("_balls").cast("bigint").alias("late_balls"),
         delay.cast("double").alias("max_delay_hours"),
     )
+
+
+def batsman_bowler_matchups(deliveries: DataFrame) -> DataFrame:
+    """Every batsman against every bowler who bowled to him: balls, runs, dots, boundaries, dismissals.
+
+    balls counts balls faced (wides left out); runs are the batsman's runs;
+    dismissals count balls where this batsman was out to a bowler's wicket.
+    One row per (batsman, bowler) pair that met, names exact.
+    """
+    faced = F.col("wide_runs") == 0
+    out = bowler_wicket() & (F.col("player_dismissed") == F.col("batsman"))
+    return deliveries.groupBy("batsman", "bowler").agg(
+        _count_if(faced).alias("balls"),
+        F.sum("batsman_runs").cast("bigint").alias("runs"),
+        _count_if(faced & (F.col("total_runs") == 0)).alias("dot_balls"),
+        _count_if(F.col("batsman_runs").isin(4, 6)).alias("boundaries"),
+        _count_if(F.coalesce(out, F.lit(False))).alias("dismissals"),
+    )

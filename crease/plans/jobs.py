@@ -434,3 +434,9 @@ def player_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     (d,) = _tables(spark, folder, "deliveries")
     return models.player_role_clusters(d)
+
+
+def batsman_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every batsman against every bowler who bowled to him."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return scoring.batsman_bowler_matchups(d)
