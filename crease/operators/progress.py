@@ -54,40 +54,47 @@ def chase_states(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
     target = first-innings runs + 1. runs_so_far, wickets_down and the legal
     balls bowled count this ball, every earlier ball and every simultaneous
     ball of the second innings. Only matches with first-innings balls appear.
+    Running totals are taken over instants (balls with equal match, over,
+    ball and log time) and joined back to every ball of the instant.
     """
     targets = (
         deliveries.where(F.col("inning") == 1)
         .groupBy("match_id")
         .agg((F.sum("total_runs") + 1).cast("bigint").alias("target"))
     )
-    chase = deliveries.where(F.col("inning") == 2).select(
-        "match_id",
-        "batting_team",
-        *BALL_ORDER,
-        F.col("total_runs").cast("bigint").alias("_runs"),
-        legal_ball().cast("bigint").alias("_legal"),
-        is_wicket_ball().cast("bigint").alias("_wicket"),
+    chase = deliveries.where(F.col("inning") == 2).join(targets, "match_id", "left_semi")
+    # one row per instant, so repeated copies of a ball never pile up in one block
+    instants = chase.groupBy("match_id", *BALL_ORDER).agg(
+        F.sum("total_runs").cast("bigint").alias("_runs"),
+        F.count(F.when(legal_ball(), True)).alias("_legal"),
+        F.count(F.when(is_wicket_ball(), True)).alias("_wicket"),
     )
-    chase = chase.join(targets, "match_id", "left_semi")
     running = running_sums(
-        chase,
+        instants,
         ["match_id"],
         BALL_ORDER,
         {"runs_so_far": "_runs", "_legal_so_far": "_legal", "wickets_down": "_wicket"},
         blocks=blocks,
     )
-    return running.join(targets, "match_id").select(
+    per_instant = running.join(targets, "match_id").select(
         "match_id",
-        "batting_team",
-        "over",
-        "ball",
-        "logged_at",
+        *BALL_ORDER,
         "target",
         F.col("runs_so_far").cast("bigint").alias("runs_so_far"),
         (F.col("target") - F.col("runs_so_far")).cast("bigint").alias("runs_needed"),
         (F.lit(BALLS_PER_INNINGS) - F.col("_legal_so_far")).cast("bigint").alias("legal_balls_left"),
         F.col("wickets_down").cast("bigint").alias("wickets_down"),
     )
+    return chase.select("match_id", "batting_team", *BALL_ORDER).join(per_instant, ["match_id", *BALL_ORDER]).select(
+        "match_id",
+        "batting_team",
+        *BALL_ORDER,
+        "target",
+        "runs_so_far",
+        "runs_needed",
+        "legal_balls_left",
+        "wickets_down",
+    )
 
 
 def chase_tracker(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
