@@ -1,7 +1,7 @@
 -- batting card of every innings
 WITH outs AS (
   SELECT DISTINCT match_id, inning, player_dismissed AS batsman FROM deliveries
-  WHERE player_dismissed IS NOT NULL AND dismissal_kind IS NOT NULL AND trim(dismissal_kind) <> ''
+  WHERE player_dismissed IS NOT NULL AND dismissal_kind IS NOT NULL AND NOT regexp_full_match(dismissal_kind, '\s*')
 )
 SELECT c.match_id, c.inning, c.batsman, c.runs, c.balls, c.fours, c.sixes, (o.batsman IS NOT NULL) AS "out"
 FROM (

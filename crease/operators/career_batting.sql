@@ -6,7 +6,7 @@ WITH c AS (
 ),
 o AS (
   SELECT player_dismissed AS batsman, COUNT(DISTINCT (match_id, inning)) AS dismissals FROM deliveries
-  WHERE player_dismissed IS NOT NULL AND dismissal_kind IS NOT NULL AND trim(dismissal_kind) <> ''
+  WHERE player_dismissed IS NOT NULL AND dismissal_kind IS NOT NULL AND NOT regexp_full_match(dismissal_kind, '\s*')
   GROUP BY 1
 )
 SELECT c.batsman, c.innings, c.runs, c.balls, CAST(COALESCE(o.dismissals, 0) AS BIGINT) AS dismissals,

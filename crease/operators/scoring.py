@@ -123,7 +123,7 @@ def phase_totals(deliveries: DataFrame) -> DataFrame:
 
 def _dismissed(deliveries: DataFrame) -> DataFrame:
     """Distinct (match_id, inning, player) out in that innings (non-blank dismissal)."""
-    blank = F.coalesce(F.trim(F.col("dismissal_kind")) == "", F.lit(True))
+    blank = F.coalesce(F.col("dismissal_kind").rlike(r"^\s*$"), F.lit(True))
     return (
         deliveries.where(F.col("player_dismissed").isNotNull() & ~blank)
         .select("match_id", "inning", F.col("player_dismissed").alias("batsman"))
