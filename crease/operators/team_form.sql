@@ -1,8 +1,9 @@
 -- wins in each team's previous five decided matches, before every match
+-- (one record per match: smallest venue, ties broken on the other columns in table order)
 WITH d AS (SELECT DISTINCT * FROM matches),
 one AS (
   SELECT * FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY venue) AS rn FROM d
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY venue NULLS FIRST, season NULLS FIRST, city NULLS FIRST, date NULLS FIRST, team1 NULLS FIRST, team2 NULLS FIRST, toss_winner NULLS FIRST, toss_decision NULLS FIRST, result NULLS FIRST, dl_applied NULLS FIRST, winner NULLS FIRST, win_by_runs NULLS FIRST, win_by_wickets NULLS FIRST, player_of_match NULLS FIRST, umpire1 NULLS FIRST, umpire2 NULLS FIRST, umpire3 NULLS FIRST) AS rn FROM d
   ) WHERE rn = 1 AND NOT coalesce(lower(trim(result)) = 'no result', false)
 ),
 t AS (
