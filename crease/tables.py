@@ -66,16 +66,18 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for a broadcast join when it holds at most ``limit`` rows, else ``df`` unchanged.
+    """``df`` marked for a broadcast join when it holds at most ``limit`` rows.
 
-    At most ``limit + 1`` rows are computed and saved to the checkpoint
-    folder; when that is the whole table, the saved copy is what gets
-    broadcast, so the table is not computed a second time.
+    The table is saved once to the checkpoint folder and counted there with
+    an ordinary distributed count; the saved copy is what the join reads,
+    broadcast when small and shuffled otherwise, so the table is never
+    computed twice. Meant for lookup tables (one row per match, file or
+    spelling), never for the ball feed itself.
     """
-    head = reliable_checkpoint(df.limit(limit + 1))
-    if head.count() <= limit:
-        return F.broadcast(head)
-    return df
+    saved = reliable_checkpoint(df)
+    if saved.count() <= limit:
+        return F.broadcast(saved)
+    return saved
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
