@@ -91,11 +91,20 @@ def dedupe_deliveries(deliveries: DataFrame) -> DataFrame:
 
     The latest time per ball key comes from a map-side-combined aggregate;
     rows are then matched on (ball key, logged_at), so even a ball key with
-    very many versions is spread over tasks by its log times.
+    very many versions is spread over tasks by its log times. Nullable key
+    columns are compared through a (value-or-blank, is-null) pair of plain
+    columns, so the join output is partitioned on columns the row set keeps,
+    and removing exact repeats afterwards needs no further shuffle.
     """
-    latest = deliveries.groupBy(*BALL_KEY).agg(F.max("logged_at").alias("logged_at"))
-    kept = deliveries.join(latest, _null_safe_on(deliveries, latest, [*BALL_KEY, "logged_at"]), "left_semi")
-    return kept.distinct()
+    keyed = deliveries
+    key_cols = []
+    for c in BALL_KEY:
+        blank = F.lit(0) if dict(deliveries.dtypes)[c] in ("bigint", "int") else F.lit("")
+        keyed = keyed.withColumn(f"_v_{c}", F.coalesce(F.col(c), blank)).withColumn(f"_n_{c}", F.col(c).isNull())
+        key_cols += [f"_v_{c}", f"_n_{c}"]
+    latest = keyed.groupBy(*key_cols).agg(F.max("logged_at").alias("logged_at"))
+    kept = keyed.join(latest, [*key_cols, "logged_at"], "left_semi")
+    return kept.distinct().select(*deliveries.columns)
 
 
 def orphan_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
