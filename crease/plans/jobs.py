@@ -205,111 +205,133 @@ def write_match_results_by_season(spark: SparkSession, folder: str) -> DataFrame
 
 
 def extras_by_bowling_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Extras conceded per (season, bowling_team)."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.extras_by_bowling_team(d, m)
 
 
 def dismissal_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dismissals per kind, with case and surrounding spaces ignored."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.dismissal_kind_counts(d)
 
 
 def boundary_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fours and sixes per (match_id, inning, batting_team)."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.boundary_counts(d)
 
 
 def dot_ball_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of legal balls without a run, per bowler."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.dot_ball_share(d)
 
 
 def over_by_over_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and wickets of every over with running totals within the innings."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.over_by_over_progression(d)
 
 
 def phase_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, wickets and balls per (match_id, inning, phase)."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.phase_totals(d)
 
 
 def partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and balls of each partnership (the balls between consecutive wickets)."""
     (d,) = _tables(spark, folder, "deliveries")
     return progress.partnerships(d)
 
 
 def chase_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs so far, runs still needed and legal balls left at each second-innings ball."""
     (d,) = _tables(spark, folder, "deliveries")
     return progress.chase_tracker(d)
 
 
 def late_balls(spark: SparkSession, folder: str) -> DataFrame:
+    """Balls logged ``hours`` or more after the start of the match day, per match."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.late_balls(d, m)
 
 
 def batting_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Batting card per (match_id, inning, batsman)."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.batting_scorecard(d)
 
 
 def bowling_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Bowling figures per (match_id, inning, bowler)."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.bowling_figures(d)
 
 
 def career_batting(spark: SparkSession, folder: str) -> DataFrame:
+    """Career batting per batsman: innings, runs, balls, dismissals, average, strike rate."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.career_batting(d)
 
 
 def career_bowling(spark: SparkSession, folder: str) -> DataFrame:
+    """Career bowling per bowler: balls, runs conceded, wickets, economy, average."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.career_bowling(d)
 
 
 def top_run_scorers_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading run scorers of each season (ties at the cut kept)."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.top_run_scorers_by_season(d, m)
 
 
 def top_wicket_takers_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading wicket takers of each season (ties at the cut kept, zero wickets left out)."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.top_wicket_takers_by_season(d, m)
 
 
 def batting_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifties, hundreds and highest innings score per batsman."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.batting_milestones(d)
 
 
 def tied_match_super_overs(spark: SparkSession, folder: str) -> DataFrame:
+    """Both super-over totals of every match with super-over balls, with the recorded winner."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.tied_match_super_overs(d, m)
 
 
 def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, balls, runs, wickets, fours and sixes per season."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.season_summary(d, m)
 
 
 def highest_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest regulation innings totals among recorded matches (ties at the cut kept)."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.highest_innings_totals(d, m)
 
 
 def venue_first_innings_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and highest first-innings total per venue."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.venue_first_innings_scores(d, m)
 
 
 def approx_distinct_batsmen(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of different batsmen per season."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return sketches.approx_distinct_batsmen(d, m)
 
 
 def approx_innings_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of first-innings totals; each value is one of the totals."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return sketches.approx_innings_total_quantiles(d, m)
 
@@ -318,31 +340,37 @@ def approx_innings_total_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 
 def player_of_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct matches naming each player as player of the match."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.player_of_match_counts(m)
 
 
 def team_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins in each team's previous ``window`` decided matches, before every match."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.team_form(m)
 
 
 def team_season_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Played, won, lost and no-result records per (season, team)."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.team_season_record(m)
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Record between every two teams that met: matches, wins of each, no-results."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.head_to_head(m)
 
 
 def toss_decision_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the toss winner won the match, per toss decision."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.toss_decision_outcomes(m)
 
 
 def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Match ids on more than one record, with record and distinct-version counts."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.duplicate_match_ids(m)
 
@@ -351,36 +379,43 @@ def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (ball, broken rule), identified by match, inning, over, ball and log time."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return quality.validate_deliveries(d, m)
 
 
 def dedupe_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per ball: the latest logged version(s), exact repeats once."""
     (d,) = _tables(spark, folder, "deliveries")
     return quality.dedupe_deliveries(d)
 
 
 def orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Balls, runs and log-time span per match_id that has no match record."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return quality.orphan_deliveries(d, m)
 
 
 def matches_without_innings(spark: SparkSession, folder: str) -> DataFrame:
+    """Match records lacking inning 1 or inning 2, and whether the report would fail on them."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return quality.matches_without_innings(d, m)
 
 
 def normalize_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical team name (or null) for every team spelling found in the data."""
     d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
     return quality.normalize_team_names(d, m, t)
 
 
 def unknown_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Team spellings the alias list cannot resolve, with how many cells hold each."""
     d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
     return quality.unknown_team_names(d, m, t)
 
 
 def match_results_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The match report over cleaned inputs."""
     d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
     return report_jobs.clean_match_results(d, m, t)
 
