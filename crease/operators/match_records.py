@@ -124,3 +124,87 @@ def team_form(matches: DataFrame, window: int = FORM_WINDOW, blocks: int | None
         F.coalesce(F.col("prior_matches"), F.lit(0)).cast("int").alias("prior_matches"),
         F.coalesce(F.col("prior_wins"), F.lit(0)).cast("int").alias("prior_wins"),
     )
+
+
+# Elo rule: every team starts at this rating; a win moves at most this many points.
+ELO_START = 1500.0
+ELO_K = 20.0
+# Largest number of matches one task replays in order.
+ELO_BLOCK_ROWS = 250_000
+
+
+def elo_matches(matches: DataFrame) -> DataFrame:
+    """Matches that move ratings: one record per match, a result, and a winner who played."""
+    recs = one_record_per_match(distinct_records(matches))
+    won = (F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2"))
+    return recs.where(~is_no_result("result") & F.coalesce(won, F.lit(False))).select(
+        "match_id",
+        "date",
+        "winner",
+        F.when(F.col("winner") == F.col("team1"), F.col("team2")).otherwise(F.col("team1")).alias("loser"),
+    )
+
+
+def _replay_block(start: dict, k: float, base: float):
+    """A mapInPandas function replaying one block of matches in (date, match_id) order."""
+    import pandas as pd
+
+    def run(frames):
+        parts = list(frames)
+        batch = pd.concat(parts, ignore_index=True) if parts else None
+        ratings = {t: r for t, (r, _) in start.items()}
+        played = {t: n for t, (_, n) in start.items()}
+        if batch is not None and len(batch):
+            batch = batch.sort_values(["date", "match_id"], kind="mergesort")
+            for w, l in zip(batch["winner"], batch["loser"]):
+                rw, rl = ratings.get(w, base), ratings.get(l, base)
+                gain = k * (1.0 - 1.0 / (1.0 + 10.0 ** ((rl - rw) / 400.0)))
+                ratings[w], ratings[l] = rw + gain, rl - gain
+                played[w] = played.get(w, 0) + 1
+                played[l] = played.get(l, 0) + 1
+        yield pd.DataFrame(
+            {"team": list(ratings), "rating": [ratings[t] for t in ratings], "matches": [played[t] for t in ratings]}
+        )
+
+    return run
+
+
+def team_elo_ratings(
+    matches: DataFrame, k: float = ELO_K, start: float = ELO_START, block_rows: int = ELO_BLOCK_ROWS
+) -> DataFrame:
+    """Final Elo rating and number of rated matches per team.
+
+    Each match's update depends on the ratings every earlier match left, so
+    the matches form one ordered sequence. They are range-partitioned by
+    (date, match_id) into blocks of at most ``block_rows`` matches, saved
+    once, and replayed block after block: one task per block, carrying only
+    the rating of each team (one row per team) from block to block. No task
+    holds more than one block and the driver never sees the matches.
+    """
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from crease.tables import scratch_path
+
+    spark = matches.sparkSession
+    used = elo_matches(matches)
+    total = used.count()
+    blocks = max(1, -(-total // int(block_rows)))
+    path = scratch_path(spark, "elo-blocks")
+    (
+        used.repartitionByRange(blocks, "date", "match_id")
+        .withColumn("_block", F.spark_partition_id())
+        .write.partitionBy("_block")
+        .parquet(path)
+    )
+    schema = StructType(
+        [StructField("team", StringType()), StructField("rating", DoubleType()), StructField("matches", LongType())]
+    )
+    state: dict = {}
+    if total:
+        stored = spark.read.parquet(path)
+        present = sorted(r[0] for r in stored.select("_block").distinct().collect())
+        for b in present:
+            block = stored.where(F.col("_block") == b).drop("_block").coalesce(1)
+            rows = block.mapInPandas(_replay_block(state, k, start), schema).collect()
+            state = {r.team: (r.rating, r.matches) for r in rows}
+    return spark.createDataFrame([(t, float(r), int(n)) for t, (r, n) in state.items()], schema)

@@ -351,6 +351,12 @@ def team_form(spark: SparkSession, folder: str) -> DataFrame:
     return match_records.team_form(m)
 
 
+def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Final Elo rating and number of rated matches per team."""
+    (m,) = _tables(spark, folder, "matches")
+    return match_records.team_elo_ratings(m)
+
+
 def team_season_record(spark: SparkSession, folder: str) -> DataFrame:
     """Played, won, lost and no-result records per (season, team)."""
     (m,) = _tables(spark, folder, "matches")
