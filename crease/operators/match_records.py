@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import is_no_result
-from crease.operators.running import running_sums
+from crease.operators.running import MAX_GROUP_ROWS, running_sums
 
 FORM_WINDOW = 5
 
@@ -96,7 +96,9 @@ def duplicate_match_ids(matches: DataFrame) -> DataFrame:
     return out.where(F.col("records") > 1)
 
 
-def team_form(matches: DataFrame, window: int = FORM_WINDOW, blocks: int | None = None) -> DataFrame:
+def team_form(
+    matches: DataFrame, window: int = FORM_WINDOW, blocks: int | None = None, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Wins in each team's previous ``window`` decided matches, before every match.
 
     Each team's matches are numbered in (date, match_id) order with a
@@ -110,7 +112,9 @@ def team_form(matches: DataFrame, window: int = FORM_WINDOW, blocks: int | None
         F.coalesce(F.col("winner") == F.col("team"), F.lit(False)).cast("int").alias("_won"),
         F.lit(1).alias("_one"),
     )
-    numbered = running_sums(rows, ["team"], ["date", "match_id"], {"_seq": "_one"}, blocks=blocks)
+    numbered = running_sums(
+        rows, ["team"], ["date", "match_id"], {"_seq": "_one"}, blocks=blocks, max_group_rows=max_group_rows
+    )
     following = numbered.select(
         "team", "_seq", "_won", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_step")
     ).select("team", (F.col("_seq") + F.col("_step")).alias("_seq"), "_won")

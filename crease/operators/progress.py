@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import is_wicket_ball, legal_ball
-from crease.operators.running import running_sums
+from crease.operators.running import MAX_GROUP_ROWS, running_sums
 
 BALL_ORDER = ["over", "ball", "logged_at"]
 
@@ -19,7 +19,9 @@ BALL_ORDER = ["over", "ball", "logged_at"]
 BALLS_PER_INNINGS = 120
 
 
-def partnerships(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
+def partnerships(
+    deliveries: DataFrame, blocks: int | None = None, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Runs and balls of each partnership (the balls between consecutive wickets).
 
     A ball's partnership number is one more than the wicket balls strictly
@@ -38,6 +40,7 @@ def partnerships(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
         {"wickets_before": "wickets"},
         blocks=blocks,
         include_ties=False,
+        max_group_rows=max_group_rows,
     )
     return numbered.groupBy(
         "match_id", "inning", (F.col("wickets_before") + 1).cast("int").alias("partnership")
@@ -48,7 +51,9 @@ def partnerships(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
     )
 
 
-def chase_states(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
+def chase_states(
+    deliveries: DataFrame, blocks: int | None = None, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """State of every run chase at each second-innings ball.
 
     target = first-innings runs + 1. runs_so_far, wickets_down and the legal
@@ -75,6 +80,7 @@ def chase_states(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
         BALL_ORDER,
         {"runs_so_far": "_runs", "_legal_so_far": "_legal", "wickets_down": "_wicket"},
         blocks=blocks,
+        max_group_rows=max_group_rows,
     )
     per_instant = running.join(targets, "match_id").select(
         "match_id",
@@ -97,8 +103,10 @@ def chase_states(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
     )
 
 
-def chase_tracker(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
+def chase_tracker(
+    deliveries: DataFrame, blocks: int | None = None, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Runs so far, runs still needed and legal balls left at each second-innings ball."""
-    return chase_states(deliveries, blocks).select(
+    return chase_states(deliveries, blocks, max_group_rows).select(
         "match_id", "over", "ball", "logged_at", "target", "runs_so_far", "runs_needed", "legal_balls_left"
     )

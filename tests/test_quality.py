@@ -82,12 +82,14 @@ def test_partnerships_and_chase_with_simultaneous_balls(spark):
         ball(1, 2, "B", 1, number=2, over=2),
     ]
     d = deliveries_df(spark, rows)
-    parts = sorted((r.inning, r.partnership, r.runs, r.balls, r.ended_by_wicket) for r in partnerships(d, blocks=3).collect())
-    assert parts == [(1, 1, 100, 1, False), (2, 1, 6, 3, True), (2, 2, 10, 2, True), (2, 3, 1, 1, False)]
-    chase = sorted((r.over, r.ball, r.runs_so_far, r.runs_needed, r.legal_balls_left)
-                   for r in chase_tracker(d, blocks=3).collect())
-    assert chase == [(1, 1, 1, 100, 119), (1, 2, 6, 95, 117), (1, 2, 6, 95, 117), (1, 3, 10, 91, 117),
-                     (2, 1, 16, 85, 116), (2, 2, 17, 84, 115)]
+    for limit in (1, 1000):  # 1 forces every innings through the blocked path
+        parts = sorted((r.inning, r.partnership, r.runs, r.balls, r.ended_by_wicket)
+                       for r in partnerships(d, blocks=3, max_group_rows=limit).collect())
+        assert parts == [(1, 1, 100, 1, False), (2, 1, 6, 3, True), (2, 2, 10, 2, True), (2, 3, 1, 1, False)]
+        chase = sorted((r.over, r.ball, r.runs_so_far, r.runs_needed, r.legal_balls_left)
+                       for r in chase_tracker(d, blocks=3, max_group_rows=limit).collect())
+        assert chase == [(1, 1, 1, 100, 119), (1, 2, 6, 95, 117), (1, 2, 6, 95, 117), (1, 3, 10, 91, 117),
+                         (2, 1, 16, 85, 116), (2, 2, 17, 84, 115)]
 
 
 def test_team_form_counts_previous_five_decided_matches(spark):
@@ -97,9 +99,11 @@ def test_team_form_counts_previous_five_decided_matches(spark):
         rows.append(match(i, "A", "B", "normal", 0, winner, 1, 0, date=dt.date(2020, 4, i)))
     rows.append(match(20, "A", "B", "No Result ", 0, None, 0, 0, date=dt.date(2020, 4, 3)))
     rows.append(match(5, "A", "B", "normal", 0, "A", 1, 0, venue="Ground ", date=dt.date(2020, 4, 5)))
-    form = {(r.team, r.match_id): (r.prior_matches, r.prior_wins) for r in team_form(matches_df(spark, rows), blocks=3).collect()}
-    assert (20 not in {m for _, m in form})
-    assert form[("A", 1)] == (0, 0)
-    assert form[("A", 6)] == (5, 3)
-    assert form[("B", 8)] == (5, 2)
-    assert len(form) == 16
+    for limit in (2, 1000):  # 2 sends both teams through the blocked path
+        form = {(r.team, r.match_id): (r.prior_matches, r.prior_wins)
+                for r in team_form(matches_df(spark, rows), blocks=3, max_group_rows=limit).collect()}
+        assert 20 not in {m for _, m in form}
+        assert form[("A", 1)] == (0, 0)
+        assert form[("A", 6)] == (5, 3)
+        assert form[("B", 8)] == (5, 2)
+        assert len(form) == 16

@@ -32,7 +32,10 @@ def test_running_sums_match_brute_force(spark):
     data = [(i, *r) for i, r in enumerate(rows)]
     df = spark.createDataFrame(data, "id int, g int, k1 int, k2 int, v int")
     for ties in (True, False):
-        got = running_sums(df, ["g"], ["k1", "k2"], {"s": "v"}, blocks=7, include_ties=ties)
-        assert set(got.columns) == {"id", "g", "k1", "k2", "v", "s"}
-        result = {r.id: r.s for r in got.collect()}
-        assert result == _brute(rows, ties)
+        want = _brute(rows, ties)
+        # 50 rows at most per plain window: the big group goes through the blocked path
+        for limit in (50, 10_000):
+            got = running_sums(df, ["g"], ["k1", "k2"], {"s": "v"}, blocks=7, include_ties=ties, max_group_rows=limit)
+            assert set(got.columns) == {"id", "g", "k1", "k2", "v", "s"}
+            result = {r.id: r.s for r in got.collect()}
+            assert result == want
