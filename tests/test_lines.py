@@ -89,6 +89,8 @@ def test_validation_reasons(spark):
 
 
 def test_exports_to_single_csv_and_back(spark, scratch_dir):
+    import os
+
     d = table(spark, {"d.csv": [HEADER, dline(1, 1, " Ash ", 5), dline(1, 2, "Birch", 2, "bowled")]})
     m = table(spark, {"m.csv": [MATCH_HEADER, mline(1, "Ash", "Birch", "normal", 0, "Ash", 3, 0)]})
     path = scratch_dir + "/report"
@@ -97,8 +99,10 @@ def test_exports_to_single_csv_and_back(spark, scratch_dir):
     assert [tuple(r) for r in back.collect()] == [("1", " Ash ", "5/0", "Birch", "2/1", " Ash ", "3 runs")]
     with open(f"{path}/{data_files(spark, path)[0]}", encoding="utf-8") as f:
         assert f.readline().strip() == "match_id,team_1,score_team_1,team_2,score_team_2,Winning_Team,Win_by"
+    before = {n: os.path.getmtime(f"{path}/{n}") for n in os.listdir(path)}
     with pytest.raises(Exception):
         write_report_csv(report_from_exports(d, m), path)
+    assert {n: os.path.getmtime(f"{path}/{n}") for n in os.listdir(path)} == before
     assert read_report_csv(spark, path, ["match_id"]).count() == 1
 
 
