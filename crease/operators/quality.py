@@ -89,21 +89,16 @@ def write_validated_deliveries(deliveries: DataFrame, matches: DataFrame, clean_
 def dedupe_deliveries(deliveries: DataFrame) -> DataFrame:
     """One current row per ball: the latest logged version(s), exact repeats once.
 
-    The latest time per ball key comes from a map-side-combined aggregate;
-    rows are then matched on (ball key, logged_at), so even a ball key with
-    very many versions is spread over tasks by its log times. Nullable key
-    columns are compared through a (value-or-blank, is-null) pair of plain
-    columns, so the join output is partitioned on columns the row set keeps,
-    and removing exact repeats afterwards needs no further shuffle.
+    The ball key is packed into one struct column (struct equality treats
+    null fields as equal, so a missing non-striker still matches). The
+    latest time per key comes from a map-side-combined aggregate; rows are
+    then matched on (key, logged_at), so even a ball with very many versions
+    is spread over tasks by its log times, and removing exact repeats
+    afterwards reuses the join's partitioning instead of shuffling again.
     """
-    keyed = deliveries
-    key_cols = []
-    for c in BALL_KEY:
-        blank = F.lit(0) if dict(deliveries.dtypes)[c] in ("bigint", "int") else F.lit("")
-        keyed = keyed.withColumn(f"_v_{c}", F.coalesce(F.col(c), blank)).withColumn(f"_n_{c}", F.col(c).isNull())
-        key_cols += [f"_v_{c}", f"_n_{c}"]
-    latest = keyed.groupBy(*key_cols).agg(F.max("logged_at").alias("logged_at"))
-    kept = keyed.join(latest, [*key_cols, "logged_at"], "left_semi")
+    keyed = deliveries.withColumn("_ball", F.struct(*BALL_KEY))
+    latest = keyed.groupBy("_ball").agg(F.max("logged_at").alias("logged_at"))
+    kept = keyed.join(latest, ["_ball", "logged_at"], "left_semi")
     return kept.distinct().select(*deliveries.columns)
 
 
