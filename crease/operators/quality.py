@@ -192,10 +192,11 @@ def team_name_map(deliveries: DataFrame, matches: DataFrame, team_names: DataFra
 def apply_team_names(df: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
     """Replace the team spellings in ``columns`` using a (raw_name, clean_name) map.
 
-    Spellings absent from the map are trimmed. The map has one row per
-    distinct spelling and is broadcast only after its size is checked.
+    Spellings absent from the map are trimmed. Pass the map through
+    ``broadcast_if_small`` first (once, when it serves several tables) so it
+    is computed once and broadcast only when its size allows.
     """
-    mapping = broadcast_if_small(names)
+    mapping = names
     out = df
     for c in columns:
         m = mapping.select(F.col("raw_name").alias(f"_raw_{c}"), F.col("clean_name").alias(f"_clean_{c}"))

@@ -138,7 +138,7 @@ def clean_inputs(
     Team spellings in batting_team, team1, team2 and winner: canonical name
     when the alias list knows it, else trimmed. Match records: distinct.
     """
-    names = team_name_map(deliveries, matches, team_names)
+    names = broadcast_if_small(team_name_map(deliveries, matches, team_names))
     balls = dedupe_deliveries(deliveries).where(F.col("match_id") != 0)
     balls = apply_team_names(balls, ["batting_team"], names)
     records = apply_team_names(matches, ["team1", "team2", "winner"], names).distinct()
