@@ -168,15 +168,31 @@ def start_runs_per_window(
 # --- de-duplicated ball stream ---------------------------------------------------------------
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """SHA-256 of a canonical JSON encoding of every column of the row.
+
+    Timestamps enter as whole microseconds so no precision is lost; null
+    fields are written explicitly. Equal rows share a fingerprint, and two
+    different rows share one only with the chance of a SHA-256 collision.
+    """
+    parts = []
+    for name, kind in df.dtypes:
+        value = F.unix_micros(F.col(name)) if kind.startswith("timestamp") else F.col(name)
+        parts.append(value.alias(name))
+    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)
+
+
 def start_dedupe_deliveries(
     balls: DataFrame, output: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Append each distinct ball row once to the Parquet table at ``output``.
 
-    Rows equal in every column to one already passed on are dropped; the
-    rows seen so far live in the state store (no watermark, so none expire).
+    Rows equal in every column to one already passed on are dropped. The
+    state store keeps one 32-byte fingerprint per distinct row seen (no
+    watermark, so none expire) instead of the whole row.
     """
-    distinct = balls.dropDuplicates()
+    fingerprinted = balls.withColumn("_row", row_fingerprint(balls))
+    distinct = fingerprinted.dropDuplicates(["_row"]).drop("_row")
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", output)
     return _start(writer, checkpoint, available_now, None)
 

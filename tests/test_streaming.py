@@ -105,3 +105,19 @@ def test_runs_per_window_and_scores_equal_batch(spark, sf001, scratch_dir):
         ckpt = os.path.join(scratch_dir, f"ckpt-{start.__name__}")
         _run_in_two_halves(start, src, balls.schema, spark, ckpt, out)
         assert _bag(spark.read.parquet(out)) == _bag(batch)
+
+
+def test_row_fingerprint_separates_near_rows(spark):
+    import datetime as dt
+
+    rows = [
+        (1, "a", None, dt.datetime(2020, 1, 1, 0, 0, 0, 1)),
+        (1, "a", None, dt.datetime(2020, 1, 1, 0, 0, 0, 1)),
+        (1, "a", "", dt.datetime(2020, 1, 1, 0, 0, 0, 1)),
+        (1, "a", None, dt.datetime(2020, 1, 1, 0, 0, 0, 2)),  # one microsecond later
+        (1, None, "a", dt.datetime(2020, 1, 1, 0, 0, 0, 1)),
+    ]
+    df = spark.createDataFrame(rows, "k int, a string, b string, t timestamp")
+    prints = [r[0] for r in df.select(live.row_fingerprint(df)).collect()]
+    assert prints[0] == prints[1]
+    assert len(set(prints)) == 4
