@@ -146,3 +146,13 @@ def test_match_without_pair_fails_naming_it(spark):
     with pytest.raises((Py4JJavaError, PySparkException)) as err:
         match_results(d, m).collect()
     assert "match 21" in str(err.value)
+
+
+def test_join_form_pairs_equal_single_scan_pairs(spark):
+    from crease.operators.innings import pair_innings, super_over_pairs
+
+    d, _ = _inputs(spark)
+    joined_reg = pair_innings(side_totals(d, 1), side_totals(d, 2))
+    joined_sup = pair_innings(side_totals(d, 3), side_totals(d, 4))
+    assert Counter(tuple(r) for r in joined_reg.collect()) == Counter(tuple(r) for r in regulation_pairs(d).collect())
+    assert Counter(tuple(r) for r in joined_sup.collect()) == Counter(tuple(r) for r in super_over_pairs(d).collect())
