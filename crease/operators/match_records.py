@@ -134,7 +134,7 @@ def team_form(
 ELO_START = 1500.0
 ELO_K = 20.0
 # Largest number of matches one task replays in order.
-ELO_BLOCK_ROWS = 250_000
+ELO_BLOCK_ROWS = 2_000_000
 
 
 def elo_matches(matches: DataFrame) -> DataFrame:
