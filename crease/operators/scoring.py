@@ -408,3 +408,22 @@ def batsman_bowler_matchups(deliveries: DataFrame) -> DataFrame:
         _count_if(F.col("batsman_runs").isin(4, 6)).alias("boundaries"),
         _count_if(F.coalesce(out, F.lit(False))).alias("dismissals"),
     )
+
+
+def fielding_dismissals(deliveries: DataFrame) -> DataFrame:
+    """Dismissals each fielder took part in: catches, run-outs and stumpings.
+
+    A fielder is the non-blank ``fielder`` text of a wicket ball, exact (a
+    substitute stays ``sub (Name)``); kinds compare lower-cased and trimmed.
+    Repeated rows count each time.
+    """
+    kind = F.lower(F.trim(F.col("dismissal_kind")))
+    named = deliveries.where(
+        F.col("fielder").isNotNull() & ~F.col("fielder").rlike(r"^\s*$") & is_wicket_ball()
+    )
+    return named.groupBy("fielder").agg(
+        _count_if(kind == "caught").alias("catches"),
+        _count_if(kind == "run out").alias("run_outs"),
+        _count_if(kind == "stumped").alias("stumpings"),
+        F.count(F.lit(1)).alias("dismissals"),
+    )

@@ -481,3 +481,9 @@ def batsman_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """Every batsman against every bowler who bowled to him."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.batsman_bowler_matchups(d)
+
+
+def fielding_dismissals(spark: SparkSession, folder: str) -> DataFrame:
+    """Dismissals each fielder took part in: catches, run-outs and stumpings."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return scoring.fielding_dismissals(d)
