@@ -33,6 +33,8 @@ def partnerships(
         F.count(F.lit(1)).alias("balls"),
         F.count(F.when(is_wicket_ball(), True)).alias("wickets"),
     )
+    # rows per innings straight from the balls: a light two-column count
+    sizes = deliveries.groupBy("match_id", "inning").agg(F.count(F.lit(1)).alias("_rows"))
     numbered = running_sums(
         instants,
         ["match_id", "inning"],
@@ -41,6 +43,7 @@ def partnerships(
         blocks=blocks,
         include_ties=False,
         max_group_rows=max_group_rows,
+        sizes=sizes,
     )
     return numbered.groupBy(
         "match_id", "inning", (F.col("wickets_before") + 1).cast("int").alias("partnership")
@@ -74,6 +77,7 @@ def chase_states(
         F.count(F.when(legal_ball(), True)).alias("_legal"),
         F.count(F.when(is_wicket_ball(), True)).alias("_wicket"),
     )
+    sizes = deliveries.where(F.col("inning") == 2).groupBy("match_id").agg(F.count(F.lit(1)).alias("_rows"))
     running = running_sums(
         instants,
         ["match_id"],
@@ -81,6 +85,7 @@ def chase_states(
         {"runs_so_far": "_runs", "_legal_so_far": "_legal", "wickets_down": "_wicket"},
         blocks=blocks,
         max_group_rows=max_group_rows,
+        sizes=sizes,
     )
     per_instant = running.join(targets, "match_id").select(
         "match_id",

@@ -94,6 +94,7 @@ def running_sums(
     blocks: int | None = None,
     include_ties: bool = True,
     max_group_rows: int = MAX_GROUP_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums of columns along ``order`` within each ``by`` group.
 
@@ -102,8 +103,13 @@ def running_sums(
     before it or ties with it on all ``order`` columns (SQL's default RANGE
     frame); without, only rows strictly before it. Groups larger than
     ``max_group_rows`` are split over ``blocks`` tasks.
+
+    ``sizes`` may give (by..., _rows) with an upper bound of each group's
+    rows taken from a cheaper source (for example a count over the raw
+    table); otherwise ``df`` is counted, which computes it once more.
     """
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    if sizes is None:
+        sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
     large = broadcast_if_small(sizes.where(F.col("_rows") > int(max_group_rows)).select(*by))
     if large.count() == 0:
         return _windowed(df, by, order, values, include_ties)
