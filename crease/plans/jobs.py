@@ -487,3 +487,14 @@ def fielding_dismissals(spark: SparkSession, folder: str) -> DataFrame:
     """Dismissals each fielder took part in: catches, run-outs and stumpings."""
     (d,) = _tables(spark, folder, "deliveries")
     return scoring.fielding_dismissals(d)
+
+
+def match_results_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over copies of the inputs bucketed by match_id (a plan without any shuffle)."""
+    import uuid
+
+    d, m = _tables(spark, folder, "deliveries", "matches")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    prefix = f"crease_{uuid.uuid4().hex[:12]}_"
+    balls, records = report_jobs.write_bucketed_inputs(d, m, prefix, buckets, scratch_path(spark, "bucketed"))
+    return report(spark.table(balls), spark.table(records))

@@ -149,3 +149,29 @@ def clean_match_results(deliveries: DataFrame, matches: DataFrame, team_names: D
     """The match report over cleaned inputs."""
     balls, records = clean_inputs(deliveries, matches, team_names)
     return match_results(balls, records)
+
+
+def write_bucketed_inputs(
+    deliveries: DataFrame, matches: DataFrame, prefix: str, buckets: int, location: str | None = None
+) -> tuple[str, str]:
+    """Save balls and match records as tables bucketed and sorted by match_id.
+
+    Both tables get the same number of buckets, so a report over them needs
+    no shuffle at all: the innings totals, the per-match pair arrays and the
+    join with the records all find their rows already co-located. Worth it
+    when the report (or any per-match job) runs repeatedly over the same
+    data. A bucket holds all rows of its ids, so when one id carries a large
+    share of the balls (such as the id of unassigned balls) its bucket is one
+    large task; keep the shuffled plan, which combines such an id map-side,
+    for that data. Returns the two table names; ``location`` keeps the files in a
+    chosen folder (one sub-folder per table).
+    """
+    names = (f"{prefix}deliveries", f"{prefix}matches")
+    for df, name in zip((deliveries, matches), names):
+        # one shuffle into the bucket layout, so each task writes one file of one bucket
+        laid_out = df.repartition(int(buckets), "match_id")
+        writer = laid_out.write.bucketBy(int(buckets), "match_id").sortBy("match_id").mode("errorifexists")
+        if location:
+            writer = writer.option("path", f"{location.rstrip('/')}/{name}")
+        writer.saveAsTable(name)
+    return names

@@ -24,3 +24,20 @@ def test_report_reads_only_the_columns_it_needs(spark, sf001):
     scan = next(line for line in plan.splitlines() if "deliveries.parquet" in line)
     for unused in ("bowler", "batsman_runs", "logged_at", "fielder"):
         assert unused not in scan
+
+
+def test_report_over_bucketed_inputs_needs_no_shuffle(spark, sf001, scratch_dir):
+    from collections import Counter
+
+    from crease.plans.report_jobs import write_bucketed_inputs
+
+    d, m = load(spark, sf001, "deliveries"), load(spark, sf001, "matches")
+    balls, records = write_bucketed_inputs(d, m, "bucket_test_", 8, scratch_dir)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = match_results(spark.table(balls), spark.table(records))
+        assert "Exchange" not in _plan(report)
+        assert Counter(map(tuple, report.collect())) == Counter(map(tuple, match_results(d, m).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
