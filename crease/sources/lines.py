@@ -59,7 +59,8 @@ def flag_header_lines(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hfile"), F.col("line").alias("_header")
     )
-    headers = broadcast_if_small(headers)
+    # line 1 of each file: a filter the Parquet statistics answer cheaply, so no saved copy
+    headers = broadcast_if_small(headers, save=False)
     joined = lines.join(headers, lines["file_name"] == headers["_hfile"], "left")
     keep = ~F.col("line").eqNullSafe(F.col("_header"))
     return joined.select(*lines.columns, keep.alias(KEEP))

@@ -65,19 +65,21 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, save: bool = True) -> DataFrame:
     """``df`` marked for a broadcast join when it holds at most ``limit`` rows.
 
-    The table is saved once to the checkpoint folder and counted there with
-    an ordinary distributed count; the saved copy is what the join reads,
-    broadcast when small and shuffled otherwise, so the table is never
-    computed twice. Meant for lookup tables (one row per match, file or
-    spelling), never for the ball feed itself.
+    With ``save`` the table is written once to the checkpoint folder and
+    counted there with an ordinary distributed count; the saved copy is what
+    the join reads, broadcast when small and shuffled otherwise, so the table
+    is never computed twice. Without ``save`` (for lookups that are cheap to
+    recompute, such as a pushed-down filter) it is simply counted. Meant for
+    lookup tables (one row per match, file or spelling), never for the ball
+    feed itself.
     """
-    saved = reliable_checkpoint(df)
-    if saved.count() <= limit:
-        return F.broadcast(saved)
-    return saved
+    table = reliable_checkpoint(df) if save else df
+    if table.count() <= limit:
+        return F.broadcast(table)
+    return table
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
