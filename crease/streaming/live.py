@@ -50,12 +50,19 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
+def _start(
+    writer, checkpoint: str, available_now: bool, name: str | None, interval: str | None = None
+) -> StreamingQuery:
+    """Start with progress in ``checkpoint``: process what is there and stop
+    (``available_now``), run a micro-batch every ``interval`` (such as
+    "1 minute"), or by default start each batch as soon as the last ends."""
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -80,11 +87,12 @@ def innings_scores(balls: DataFrame) -> DataFrame:
 
 
 def start_live_innings_scores(
-    balls: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    balls: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the table at ``output`` equal to the running innings scores."""
     writer = innings_scores(balls).writeStream.outputMode("complete").foreachBatch(_replace_table(output))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, None, interval)
 
 
 # --- live match report -----------------------------------------------------------------------
@@ -107,6 +115,7 @@ def start_live_match_results(
     checkpoint: str,
     available_now: bool = False,
     totals_output: str | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the report at ``output`` current as balls arrive.
 
@@ -131,7 +140,7 @@ def start_live_match_results(
         report_from_totals(batch, matches, strict=False).write.mode("overwrite").parquet(output)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, None, interval)
 
 
 def finish_live_match_results(spark: SparkSession, totals_output: str, matches: DataFrame) -> DataFrame:
@@ -158,11 +167,12 @@ def runs_per_window(balls: DataFrame, width: str = WINDOW) -> DataFrame:
 
 
 def start_runs_per_window(
-    balls: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    balls: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the table at ``output`` equal to the runs per ten-minute window."""
     writer = runs_per_window(balls).writeStream.outputMode("complete").foreachBatch(_replace_table(output))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, None, interval)
 
 
 # --- de-duplicated ball stream ---------------------------------------------------------------
@@ -183,7 +193,8 @@ def row_fingerprint(df: DataFrame) -> F.Column:
 
 
 def start_dedupe_deliveries(
-    balls: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    balls: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each distinct ball row once to the Parquet table at ``output``.
 
@@ -194,14 +205,15 @@ def start_dedupe_deliveries(
     fingerprinted = balls.withColumn("_row", row_fingerprint(balls))
     distinct = fingerprinted.dropDuplicates(["_row"]).drop("_row")
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", output)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, None, interval)
 
 
 # --- match change feed ---------------------------------------------------------------------
 
 
 def start_match_updates_upsert(
-    updates: DataFrame, matches: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    updates: DataFrame, matches: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the current match table at ``output`` as changes stream in.
 
@@ -220,14 +232,15 @@ def start_match_updates_upsert(
         apply_changes(matches, changes).write.mode("overwrite").parquet(output)
 
     writer = latest.writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, None, interval)
 
 
 # --- export files as they arrive -------------------------------------------------------------
 
 
 def start_ingest_delivery_lines(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Type ball export lines as their files arrive and append them below ``output``.
 
@@ -241,4 +254,4 @@ def start_ingest_delivery_lines(
         typed.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
 
     writer = lines.writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, None, interval)

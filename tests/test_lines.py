@@ -162,3 +162,13 @@ def test_validated_lines_are_written_as_typed_and_quarantined(spark, scratch_dir
     bad = sorted((r.line_no, r.reason) for r in spark.read.parquet(scratch_dir + "/bad").collect())
     assert ok == [(4, 3)]
     assert bad == [(2, "too_few_fields"), (3, "bad_inning")]
+
+
+def test_dirty_export_lines_as_delivered(spark):
+    """Header repeated with carriage returns, a 22nd field, a quoted comma in the fielder, a blank dismissal."""
+    crlf = {"d.csv": [HEADER + "\r", dline(1, 1, "Ash", 4) + ",v2\r", HEADER + "\r",
+                      dline(1, 2, "Birch", 1, " ", '"sub (X, Name)"') + "\r", dline(1, 2, "Birch", 1) + "\r"]}
+    rows = sorted((r.line_no, r.inning, r.batting_team, r.total_runs, r.dismissal)
+                  for r in load_delivery_lines(table(spark, crlf)).collect())
+    assert rows == [(2, 1, "Ash", 4, 0), (4, 2, "Birch", 1, 1), (5, 2, "Birch", 1, 0)]
+    assert validate_delivery_lines(table(spark, crlf)).count() == 0

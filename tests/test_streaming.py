@@ -121,3 +121,18 @@ def test_row_fingerprint_separates_near_rows(spark):
     prints = [r[0] for r in df.select(live.row_fingerprint(df)).collect()]
     assert prints[0] == prints[1]
     assert len(set(prints)) == 4
+
+
+def test_interval_trigger_keeps_running_until_stopped(spark, sf001, scratch_dir):
+    balls = load(spark, sf001, "deliveries")
+    src = os.path.join(scratch_dir, "balls")
+    _split_into_files(balls, src, 2, "match_id")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    stream = live.read_stream(spark, src, balls.schema)
+    q = live.start_live_innings_scores(stream, out, ckpt, interval="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert _bag(spark.read.parquet(out)) == _bag(live.innings_scores(balls))
