@@ -119,8 +119,13 @@ def refresh_report(
 def write_report_by_season(
     deliveries: DataFrame, matches: DataFrame, path: str, mode: str = "overwrite"
 ) -> None:
-    """Write the report partitioned by season; an overwrite replaces only the seasons written."""
-    rows = match_outcomes(deliveries, matches, keep=["season"]).drop("rule")
+    """Write the report partitioned by season; an overwrite replaces only the seasons written.
+
+    Rows are rebalanced by season before the write: each season's rows go to
+    few tasks (few files per season folder), while adaptive execution splits
+    a season too large for one task.
+    """
+    rows = match_outcomes(deliveries, matches, keep=["season"]).drop("rule").hint("rebalance", "season")
     (
         rows.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
