@@ -9,6 +9,8 @@ on a cluster. The modules are grouped as:
 - ``crease.operators``: innings totals, pairing, outcome rules, statistics.
 - ``crease.plans``: end-to-end jobs that read, compute and write.
 - ``crease.streaming``: Structured Streaming versions of the live jobs.
+- ``crease.tables`` and ``crease.session``: table loading, the shared
+  checkpoint folder, size-checked broadcasts and cluster settings.
 """
 
-__all__ = ["tables"]
+__version__ = "0.1.0"
