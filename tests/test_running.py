@@ -39,3 +39,22 @@ def test_running_sums_match_brute_force(spark):
             assert set(got.columns) == {"id", "g", "k1", "k2", "v", "s"}
             result = {r.id: r.s for r in got.collect()}
             assert result == want
+
+
+def test_blocked_path_on_sample_tables_matches_sql(spark):
+    """Every innings above 100 balls goes through the blocked prefix sum; results equal the checking SQL."""
+    import os
+
+    from crease.operators import checking_sql
+    from crease.operators.progress import chase_tracker, partnerships
+    from crease.tables import load
+    from tests.compare import duckdb_rows, rows_of_spark
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    d = load(spark, folder, "deliveries")
+    for name, df in (
+        ("partnerships", partnerships(d, blocks=5, max_group_rows=100)),
+        ("chase_tracker", chase_tracker(d, blocks=5, max_group_rows=100)),
+    ):
+        _, want = duckdb_rows(folder, checking_sql()[name])
+        assert rows_of_spark(df) == want, name
