@@ -172,3 +172,10 @@ def test_dirty_export_lines_as_delivered(spark):
                   for r in load_delivery_lines(table(spark, crlf)).collect())
     assert rows == [(2, 1, "Ash", 4, 0), (4, 2, "Birch", 1, 1), (5, 2, "Birch", 1, 0)]
     assert validate_delivery_lines(table(spark, crlf)).count() == 0
+
+
+def test_file_without_header_loses_its_first_line_and_its_copies(spark):
+    first = dline(1, 1, "Ash", 4)
+    lines = table(spark, {"a.csv": [first, dline(1, 2, "Birch", 2), first]})
+    rows = [(r.line_no, r.total_runs) for r in load_delivery_lines(lines).collect()]
+    assert rows == [(2, 2)]
