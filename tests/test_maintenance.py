@@ -77,3 +77,16 @@ def test_season_overwrite_replaces_only_written_seasons(spark, scratch_dir):
     back = {r.season: r.Win_by for r in spark.read.parquet(path).collect()}
     assert back == {2019: "2 runs", 2020: "4 wickets"}
     assert spark.read.parquet(path).where(F.col("season") == 2019).count() == 1
+
+
+def test_current_match_table_rerun_writes_the_same_rows(spark, sf001, scratch_dir):
+    from crease.plans.report_jobs import write_current_matches
+    from crease.tables import load
+
+    m, u = load(spark, sf001, "matches"), load(spark, sf001, "match_updates")
+    path = scratch_dir + "/current"
+    write_current_matches(m, u, path)
+    first = _bag(spark.read.parquet(path))
+    write_current_matches(m, u, path + "_again")
+    assert _bag(spark.read.parquet(path + "_again")) == first
+    assert first == _bag(merge_match_updates(m, u))

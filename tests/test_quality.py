@@ -107,3 +107,36 @@ def test_team_form_counts_previous_five_decided_matches(spark):
         assert form[("A", 6)] == (5, 3)
         assert form[("B", 8)] == (5, 2)
         assert len(form) == 16
+
+
+def test_validated_balls_split_into_clean_and_quarantine_tables(spark, sf001, scratch_dir):
+    from crease.operators.quality import write_validated_deliveries
+    from crease.tables import load
+
+    d, m = load(spark, sf001, "deliveries"), load(spark, sf001, "matches")
+    write_validated_deliveries(d, m, scratch_dir + "/clean", scratch_dir + "/quarantine")
+    clean = spark.read.parquet(scratch_dir + "/clean")
+    quarantine = spark.read.parquet(scratch_dir + "/quarantine")
+    assert clean.columns == d.columns
+    assert quarantine.columns == [*d.columns, "rule"]
+    from pyspark.sql import functions as F
+
+    from crease.operators.quality import delivery_rule_checks
+
+    checked = delivery_rule_checks(d, m)
+    breaking = checked.where(F.size("broken") > 0).count()
+    assert breaking > 0
+    assert clean.count() == d.count() - breaking
+    assert quarantine.count() == checked.agg(F.sum(F.size("broken"))).first()[0]
+    assert quarantine.count() == validate_deliveries(d, m).count()
+
+
+def test_innings_totals_sql_registers_one_view_per_inning(spark, sf001):
+    from crease.operators.innings import innings_totals, innings_totals_sql
+    from crease.tables import load
+
+    d = load(spark, sf001, "deliveries")
+    got = innings_totals_sql(spark, d, prefix="check_")
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    assert {"check_inning_1", "check_inning_2", "check_inning_3", "check_inning_4"} <= views
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, innings_totals(d).collect()))
