@@ -115,3 +115,13 @@ def chase_tracker(
     return chase_states(deliveries, blocks, max_group_rows).select(
         "match_id", "over", "ball", "logged_at", "target", "runs_so_far", "runs_needed", "legal_balls_left"
     )
+
+
+def highest_partnerships(deliveries: DataFrame, limit: int = 10, blocks: int | None = None) -> DataFrame:
+    """The partnerships with the most runs over all innings (ties at the cut kept)."""
+    from crease.operators.scoring import top_with_ties
+
+    parts = partnerships(deliveries, blocks=blocks)
+    return top_with_ties(parts, "runs", limit).select(
+        "rank", "match_id", "inning", "partnership", "runs", "balls", "ended_by_wicket"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import (
+    MIDDLE_LAST_OVER,
     bowler_wicket,
     is_wicket_ball,
     legal_ball,
@@ -427,3 +428,13 @@ def fielding_dismissals(deliveries: DataFrame) -> DataFrame:
         _count_if(kind == "stumped").alias("stumpings"),
         F.count(F.lit(1)).alias("dismissals"),
     )
+
+
+def death_over_bowling(deliveries: DataFrame, first_over: int = MIDDLE_LAST_OVER + 1) -> DataFrame:
+    """Bowling in the closing overs per bowler: legal balls, runs conceded, wickets, economy."""
+    return (
+        deliveries.where(F.col("over") >= int(first_over))
+        .groupBy("bowler")
+        .agg(*_bowling_aggs())
+        .withColumn("economy", _ratio("runs_conceded", "legal_balls", 6.0))
+    )

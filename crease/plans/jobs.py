@@ -498,3 +498,15 @@ def match_results_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     prefix = f"crease_{uuid.uuid4().hex[:12]}_"
     balls, records = report_jobs.write_bucketed_inputs(d, m, prefix, buckets, scratch_path(spark, "bucketed"))
     return report(spark.table(balls), spark.table(records))
+
+
+def death_over_bowling(spark: SparkSession, folder: str) -> DataFrame:
+    """Bowling in the closing overs per bowler: legal balls, runs conceded, wickets, economy."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return scoring.death_over_bowling(d)
+
+
+def highest_partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    """The partnerships with the most runs over all innings (ties at the cut kept)."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return progress.highest_partnerships(d)
