@@ -30,7 +30,8 @@ def expected_report(balls, records):
     rows = []
     for m, t1, t2, result, dl, winner, by_runs, by_wkts in records:
         if result == "no result":
-            rows.append((str(m), t1, "no result", t2, "no result", "no result", "no result"))
+            # one row per pair of the match (or one row without pairs), all 'no result'
+            rows += [(str(m), t1, "no result", t2, "no result", "no result", "no result")] * max(1, len(pairs[m]))
             continue
         assert pairs[m], "generated inputs always pair decided matches"
         for a, r1, w1, b, r2, w2 in pairs[m]:
@@ -64,7 +65,7 @@ record_st = st.tuples(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ball_st, min_size=1, max_size=25), st.lists(record_st, min_size=1, max_size=6))
 def test_report_matches_python_reading(spark, balls, recs):
     # every match with a record that is not exactly 'no result' gets innings 1 and 2
