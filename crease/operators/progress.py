@@ -70,7 +70,8 @@ def chase_states(
         .groupBy("match_id")
         .agg((F.sum("total_runs") + 1).cast("bigint").alias("target"))
     )
-    chase = deliveries.where(F.col("inning") == 2).join(targets, "match_id", "left_semi")
+    # balls of matches without a first innings drop out at the join with the targets below
+    chase = deliveries.where(F.col("inning") == 2)
     # one row per instant, so repeated copies of a ball never pile up in one block
     instants = chase.groupBy("match_id", *BALL_ORDER).agg(
         F.sum("total_runs").cast("bigint").alias("_runs"),

@@ -291,15 +291,14 @@ def highest_innings_totals(deliveries: DataFrame, matches: DataFrame, limit: int
 def top_with_ties(df: DataFrame, value: str, limit: int) -> DataFrame:
     """Rows whose rank by ``value`` (descending, ties sharing a rank) is at most ``limit``.
 
-    The cut-off is the ``limit``-th largest value, found with a top-k that
-    keeps ``limit`` rows per partition and merges them (no full sort). A row
-    ranks within ``limit`` exactly when its value reaches the cut-off, so only
-    those rows are ranked together.
+    Spark plans this rank filter as a window group limit: every partition
+    first keeps only its own leading rows (ties included), and only those
+    survivors move to the single task that ranks them overall, so the data
+    is read once and never gathered whole.
     """
-    cut = df.select(value).orderBy(F.col(value).desc()).limit(limit).agg(F.min(value))
-    kept = df.where(F.col(value) >= cut.scalar())
     overall = Window.orderBy(F.col(value).desc())
-    return kept.withColumn("rank", F.rank().over(overall).cast("int"))
+    ranked = df.withColumn("rank", F.rank().over(overall).cast("int"))
+    return ranked.where(F.col("rank") <= int(limit))
 
 
 def venue_first_innings_scores(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
