@@ -97,7 +97,9 @@ def chase_states(
         (F.lit(BALLS_PER_INNINGS) - F.col("_legal_so_far")).cast("bigint").alias("legal_balls_left"),
         F.col("wickets_down").cast("bigint").alias("wickets_down"),
     )
-    return chase.select("match_id", "batting_team", *BALL_ORDER).join(per_instant, ["match_id", *BALL_ORDER]).select(
+    # one row per instant on both sides, as large as the feed: a sort-merge join, never a broadcast
+    balls = chase.select("match_id", "batting_team", *BALL_ORDER)
+    return balls.join(per_instant.hint("merge"), ["match_id", *BALL_ORDER]).select(
         "match_id",
         "batting_team",
         *BALL_ORDER,

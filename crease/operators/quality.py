@@ -98,7 +98,8 @@ def dedupe_deliveries(deliveries: DataFrame) -> DataFrame:
     """
     keyed = deliveries.withColumn("_ball", F.struct(*BALL_KEY))
     latest = keyed.groupBy("_ball").agg(F.max("logged_at").alias("logged_at"))
-    kept = keyed.join(latest, ["_ball", "logged_at"], "left_semi")
+    # the latest-version table has one row per ball, as large as the feed: never broadcast it
+    kept = keyed.join(latest.hint("merge"), ["_ball", "logged_at"], "left_semi")
     return kept.distinct().select(*deliveries.columns)
 
 
