@@ -38,7 +38,8 @@ def delivery_rule_checks(deliveries: DataFrame, matches: DataFrame) -> DataFrame
     any run column below 0; super_over_flag: is_super_over is not 1 exactly
     for innings 3 and 4; unknown_match: no match record has the id.
     """
-    ids = broadcast_if_small(matches.select("match_id").distinct().withColumn("_known", F.lit(True)))
+    # distinct match ids: cheap to recompute from the records, so counted without a saved copy
+    ids = broadcast_if_small(matches.select("match_id").distinct().withColumn("_known", F.lit(True)), save=False)
     balls = deliveries.join(ids, "match_id", "left")
     extras = sum(F.col(c) for c in ("wide_runs", "bye_runs", "legbye_runs", "noball_runs", "penalty_runs"))
     negative = None
