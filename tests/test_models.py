@@ -40,3 +40,16 @@ def test_every_player_gets_a_named_role(spark, sf001):
     assert None not in names
     players = d.select(F.col("batsman").alias("p")).union(d.select("bowler")).distinct().count()
     assert roles.count() == players
+
+
+def test_role_names_follow_the_profiles(spark, sf001):
+    d = load(spark, sf001, "deliveries")
+    roles = player_role_clusters(d)
+    bowlers = F.col("role").isin("strike bowler", "economy bowler")
+    means = roles.groupBy(bowlers.alias("bowling_role")).agg(
+        F.avg("bowl_balls").alias("bowl"), F.avg("bat_balls").alias("bat")
+    ).collect()
+    by = {r.bowling_role: r for r in means}
+    assert set(by) == {True, False}
+    assert by[True].bowl > by[False].bowl
+    assert by[True].bat < by[False].bat
