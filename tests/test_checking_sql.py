@@ -13,7 +13,7 @@ from tests.compare import diff, duckdb_rows, rows_of_spark
 STATEMENTS = checking_sql()
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_checking_sql(spark, name, folder_name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
