@@ -253,7 +253,7 @@ def chase_tracker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_balls(spark: SparkSession, folder: str) -> DataFrame:
-    """Balls logged ``hours`` or more after the start of the match day, per match."""
+    """Balls logged 48 hours or more after the start of the match day, per match."""
     d, m = _tables(spark, folder, "deliveries", "matches")
     return scoring.late_balls(d, m)
 
@@ -346,7 +346,7 @@ def player_of_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_form(spark: SparkSession, folder: str) -> DataFrame:
-    """Wins in each team's previous ``window`` decided matches, before every match."""
+    """Wins in each team's previous five decided matches, before every match."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.team_form(m)
 
