@@ -32,6 +32,7 @@ def test_dedupe_keeps_latest_version_and_treats_null_players_as_equal(spark):
 
 
 def test_team_names_compare_trimmed_collapsed_and_case_folded(spark):
+    # team names and aliases are invented for the test
     aliases = spark.createDataFrame(
         [("Harbor Hawks", "Harbor Hawks", "HH"), ("Port Hawks", "Harbor Hawks", "HH"), ("HH", "Harbor Hawks", "HH")],
         "alias string, team_name string, short_code string",
