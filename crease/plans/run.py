@@ -38,12 +38,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--cluster-settings", action="store_true", help="fill in the large-cluster settings")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"crease-{args.job}").getOrCreate()
     if args.cluster_settings:
         apply_cluster_settings(spark)
     result = known[args.job](spark, args.input)
+    if args.explain:
+        result.explain("formatted")
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(

@@ -15,7 +15,7 @@ def test_every_job_is_available():
 
 def test_run_writes_the_report(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "report")
-    main(["match_results", sf0001, out, "--format", "csv"])
+    main(["match_results", sf0001, out, "--format", "csv", "--explain"])
     back = spark.read.option("header", "true").csv(out)
     assert back.columns[:2] == ["match_id", "team_1"]
     from crease.plans.jobs import match_results
