@@ -2,9 +2,10 @@
 
 The model is interpolated modified Kneser-Ney over characters (UTF-16 units):
 three discounts per order, lower orders built from the number of different
-characters that precede an n-gram. It is trained on all trusted text.
-Documents whose perplexity lies above a quantile of the trusted texts in their
-language are marked as poor.
+characters that precede an n-gram. It is trained on trusted text.
+Documents whose perplexity lies clearly above a quantile of trusted texts in
+their language are marked as poor; those texts are left out of the model, which
+would find them too familiar.
 
 An n-gram of four characters is one 64-bit number, so its beginning and its
 end are bit operations, and counts, discounts and probabilities are joins and
@@ -30,8 +31,13 @@ ORDER = 4
 UNIT_BITS = 16
 # n-grams whose probabilities a task holds at once
 SHARD_ROWS = 2_000_000
-# the limit of a language: this quantile of the perplexities of its trusted texts
-QUANTILE = 0.995
+# one in so many trusted texts is left out of the model and sets the limits instead
+HELD_OUT = 5
+# the limit of a language: this quantile of the perplexities of those texts, and some room above it for other topics
+QUANTILE = 0.99
+TOLERANCE = 1.25
+# short texts vary more: their limit grows by a factor of exp(SHORT_TEXTS / sqrt(characters))
+SHORT_TEXTS = 4.0
 
 
 def ngrams_of(text: str | None) -> np.ndarray:
@@ -143,17 +149,20 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), "lang")
     ids = broadcast_if_small(trusted_ids.select(F.col("doc_id").alias("trusted_id")).dropna().distinct())
-    marked = docs.join(ids, docs["doc_id"] == ids["trusted_id"], "left").withColumn("trusted", F.col("trusted_id").isNotNull())
+    marked = docs.join(ids, docs["doc_id"] == ids["trusted_id"], "left")
+    marked = marked.withColumn("trusted", F.coalesce(F.pmod(F.xxhash64("trusted_id"), F.lit(HELD_OUT)) != 0, F.lit(False)) & F.col("trusted_id").isNotNull())
     grams = reliable_checkpoint(count_ngrams(marked))
     scores = log_probabilities(docs.select(F.struct("doc_id", "lang").alias("doc_id"), "text"), probabilities(grams))
     scored = reliable_checkpoint(
         scores.select("doc_id.doc_id", "doc_id.lang", "n_symbols", F.when(F.col("n_symbols") > 0, F.exp(-F.col("logp") / F.col("n_symbols"))).alias("perplexity"))
     )
-    known = scored.join(ids, scored["doc_id"] == ids["trusted_id"], "left_semi").where("perplexity IS NOT NULL")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
+    known = scored.join(ids, scored["doc_id"] == ids["trusted_id"], "left_semi").where(
+        F.col("perplexity").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
+    )
+    limit = F.percentile_approx("perplexity", quantile, 10_000) * TOLERANCE
     overall = known.agg(limit).first()[0]
     limits = broadcast_if_small(known.groupBy(F.col("lang").alias("limit_lang")).agg(limit.alias("own_limit")))
     joined = scored.join(limits, scored["lang"] == limits["limit_lang"], "left")
-    bound = F.coalesce("own_limit", F.lit(overall).cast("double"))
+    bound = F.coalesce("own_limit", F.lit(overall).cast("double")) * F.exp(SHORT_TEXTS / F.sqrt(F.greatest("n_symbols", F.lit(1))))
     keep = F.coalesce(F.col("perplexity") <= F.coalesce(bound, F.lit(float("inf"))), F.lit(False))
     return joined.select("doc_id", "lang", "n_symbols", "perplexity", bound.alias("perplexity_limit"), keep.alias("keep"))

@@ -17,6 +17,7 @@ from crease.llm import (
     language_id,
     merge_replay,
     packing,
+    repeated_passages,
     secret_scan,
     simhash,
 )
@@ -48,6 +49,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that earlier documents have too."""
+    left = repeated_passages.remove_repeated_passages(load(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
     pieces = packing.pack_documents(load(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
