@@ -12,10 +12,11 @@ smaller id. The result is exact; it takes four steps:
    Aho-Corasick automaton, and all texts of the batch are streamed through it
    to locate every occurrence. Batches are the shards: an automaton is never
    larger than the texts it is for.
-3. Confirmation. The windows around the occurrences are compared by 128-bit
-   hashes. Neighbouring windows first travel together as one stretch of words;
-   a stretch that a smaller document has too is settled. Only the first owner
-   of a stretch has its windows compared one by one.
+3. Confirmation. The windows whose landmark is a repeated phrase are compared by
+   128-bit hashes. Neighbouring windows with the same landmark first travel
+   together as one stretch of words; a stretch that a smaller document has too
+   is settled. Windows are compared one by one only where a landmark stands in
+   different stretches, that is, at the ends of passages.
 4. Removal. The confirmed ranges are cut from the texts.
 """
 
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.tables import reliable_checkpoint
+from crease.tables import broadcast_if_small, reliable_checkpoint
 
 WINDOW_WORDS = 50
 PHRASE_WORDS = 8
@@ -70,15 +71,14 @@ class RangeHashes:
         return (first ^ (first >> np.uint64(32))).view(np.int64), (second ^ (second >> np.uint64(32))).view(np.int64)
 
 
-def landmarks(words: list[bytes], window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, hashes) of the phrases with the smallest hash in any window."""
-    if len(words) < window:
+def landmarks(hashes: RangeHashes, n_words: int, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, where the phrase with the smallest hash in it starts; and the hashes of all phrases."""
+    if n_words < window:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    starts = np.arange(len(words) - phrase + 1)
-    hashes = RangeHashes(words).of(starts, starts + phrase)[0]
-    within = np.lib.stride_tricks.sliding_window_view(hashes, window - phrase + 1)
-    positions = np.unique(np.arange(len(within)) + within.argmin(axis=1))
-    return positions, hashes[positions]
+    starts = np.arange(n_words - phrase + 1)
+    phrases = hashes.of(starts, starts + phrase)[0]
+    within = np.lib.stride_tricks.sliding_window_view(phrases, window - phrase + 1)
+    return np.arange(len(within)) + within.argmin(axis=1), phrases
 
 
 def _documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -94,7 +94,10 @@ def _landmark_table(docs: DataFrame, window: int, phrase: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 part = batch.iloc[at : at + BATCH_ROWS]
-                found = [landmarks(words_of(text), window, phrase) for text in part["text"]]
+                found = []
+                for words in map(words_of, part["text"]):
+                    leads, phrases = landmarks(RangeHashes(words), len(words), window, phrase)
+                    found.append((np.unique(leads), phrases[np.unique(leads)]))
                 sizes = [len(positions) for positions, _ in found]
                 yield pd.DataFrame(
                     {
@@ -123,9 +126,11 @@ def _locate(texts: list[list[bytes]], positions: list[np.ndarray], phrase: int)
 
 
 def _stretches(docs: DataFrame, window: int, phrase: int) -> DataFrame:
-    """The windows around repeated phrases, those with the same first phrase together.
+    """The windows whose landmark is a repeated phrase, those with the same one together.
 
     ``docs`` has the positions of the repeated landmarks of each document.
+    ``w1`` and ``w2`` are the hashes of the windows, ``h1`` and ``h2`` that of
+    all ``size`` windows together.
     """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,27 +138,29 @@ def _stretches(docs: DataFrame, window: int, phrase: int) -> DataFrame:
             for first in range(0, len(batch), BATCH_ROWS):
                 part = batch.iloc[first : first + BATCH_ROWS]
                 texts = [words_of(text) for text in part["text"]]
+                located = _locate(texts, list(part["positions"]), phrase)
                 rows = []
-                for key, words, found in zip(
-                    zip(part["id"], part["version"], strict=True), texts, _locate(texts, list(part["positions"]), phrase), strict=True
-                ):
-                    hashes, windows = RangeHashes(words), len(words) - window + 1
-                    found = np.unique(found)
-                    starts = np.maximum(np.append(0, found[:-1] + 1), found - (window - phrase))
-                    stops = np.minimum(found + 1, windows)
-                    some = starts < stops
-                    starts, stops = starts[some], stops[some]
+                for key, words, found in zip(zip(part["id"], part["version"], strict=True), texts, located, strict=True):
+                    hashes = RangeHashes(words)
+                    leads, phrases = landmarks(hashes, len(words), window, phrase)
+                    starts = np.flatnonzero(np.append(True, leads[1:] != leads[:-1]))
+                    stops = np.append(starts[1:], len(leads))
+                    repeated = np.isin(leads[starts], found)
+                    starts, stops = starts[repeated], stops[repeated]
                     h1, h2 = hashes.of(starts, stops - 1 + window)
-                    every = np.arange(max(0, windows))
+                    every = np.arange(len(leads))
                     w1, w2 = hashes.of(every, every + window)
                     rows += [
-                        (*key, a, b, x, y, w1[a:b], w2[a:b])
-                        for a, b, x, y in zip(starts.tolist(), stops.tolist(), h1.tolist(), h2.tolist(), strict=True)
+                        (*key, a, b - a, p, x, y, w1[a:b], w2[a:b])
+                        for a, b, p, x, y in zip(
+                            starts.tolist(), stops.tolist(), phrases[leads[starts]].tolist(), h1.tolist(), h2.tolist(), strict=True
+                        )
                     ]
-                yield pd.DataFrame(rows, columns=["id", "version", "start", "stop", "h1", "h2", "w1", "w2"])
+                yield pd.DataFrame(rows, columns=["id", "version", "start", "size", "phrase", "h1", "h2", "w1", "w2"])
 
     return docs.mapInPandas(
-        find, "id bigint, version bigint, start int, stop int, h1 bigint, h2 bigint, w1 array<bigint>, w2 array<bigint>"
+        find,
+        "id bigint, version bigint, start int, size int, phrase bigint, h1 bigint, h2 bigint, w1 array<bigint>, w2 array<bigint>",
     )
 
 
@@ -166,17 +173,19 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS, phrase: int = P
     positions = marks.join(repeated, "phrase").groupBy("id", "version").agg(F.collect_set("position").alias("positions"))
     found = reliable_checkpoint(_stretches(docs.join(positions, ["id", "version"]), window, phrase))
 
-    plain = found.select("id", "version", "start", "stop", "h1", "h2")
-    owners = reliable_checkpoint(plain.groupBy("h1", "h2", (F.col("stop") - F.col("start")).alias("size")).agg(F.min("id").alias("owner")))
-    same = ["h1", "h2", "size"]
-    settled = plain.withColumn("size", F.col("stop") - F.col("start")).join(owners, same).where("id > owner")
-    own = found.withColumn("size", F.col("stop") - F.col("start")).join(owners, same).where("id = owner")
+    stretch = ["phrase", "h1", "h2", "size"]
+    owners = reliable_checkpoint(found.groupBy(*stretch).agg(F.min("id").alias("owner"), F.max("id").alias("last")))
+    settled = found.select("id", "version", "start", *stretch).join(owners.where("owner < last"), stretch).where("id > owner")
+
+    several = owners.groupBy("phrase").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high")
+    open_stretches = broadcast_if_small(owners.join(several, "phrase", "left_semi").select(*stretch, "owner"))
+    own = found.join(open_stretches, stretch).where("id = owner")
     windows = own.select("id", "version", "start", F.posexplode(F.arrays_zip("w1", "w2"))).select(
         "id", "version", (F.col("start") + F.col("pos")).alias("start"), "col.w1", "col.w2"
     )
     first = windows.groupBy("w1", "w2").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     later = windows.join(first.select("w1", "w2", "low"), ["w1", "w2"]).where("id > low")
-    return settled.select("id", "version", "start", (F.col("stop") - 1 + window).alias("end")).unionByName(
+    return settled.select("id", "version", "start", (F.col("start") + F.col("size") - 1 + window).alias("end")).unionByName(
         later.select("id", "version", "start", (F.col("start") + window).alias("end"))
     )
 
