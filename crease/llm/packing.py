@@ -14,6 +14,7 @@ documents is packed together, longest piece first.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,7 +94,7 @@ def _encoder(vocabulary: str) -> WordEncoder:
 
         def encode_words(words: list[str]) -> list[bytes]:
             found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(word.ids, dtype="<u4").tobytes() for word in found]
+            return [struct.pack(f"<{len(word)}I", *word.ids) for word in found]
 
         _encoders[key] = WordEncoder(encode_words)
     return _encoders[key]

@@ -15,7 +15,7 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Remembered parts and words; when there are more, the memory starts afresh.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 600_000
 
 
 class WordEncoder:
@@ -31,10 +31,12 @@ class WordEncoder:
         """Remember the ids of parts that follow a space; None where white space meets that space."""
         if len(self._parts) + len(parts) > MAX_REMEMBERED:
             self._parts.clear()
-        plain = {part: self._split(" " + part) for part in parts if part and part == part.strip()}
-        self._learn_words({word for words in plain.values() for word in words})
-        self._parts.update(dict.fromkeys(parts))
-        self._parts.update((part, b"".join([self._words[w] for w in words])) for part, words in plain.items())
+        single = [part for part in parts if part.isalpha()]  # one word each, with the space before it
+        self._parts.update(zip(single, self._encode_words([" " + part for part in single]), strict=True))
+        mixed = {part: self._split(" " + part) for part in parts.difference(single) if part and part == part.strip()}
+        self._learn_words({word for words in mixed.values() for word in words})
+        self._parts.update(dict.fromkeys(parts.difference(single)))
+        self._parts.update((part, b"".join([self._words[w] for w in words])) for part, words in mixed.items())
 
     def _learn_words(self, words: set[str]) -> None:
         new = [word for word in words if word not in self._words]
