@@ -128,7 +128,8 @@ def word_counts(labelled: DataFrame, text_column: str = "text", language_column:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 found = Counter(word for text in texts for word in words_of(text))
-                yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
+                if found:
+                    yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
 
     wanted = labelled.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     counted = wanted.dropna().mapInPandas(count, "lang string, word string, n bigint")
@@ -160,7 +161,8 @@ def train(
                     p = probability[:, languages.index(lang)]
                     expected = expected_pieces(part["word"].tolist(), part["n"].to_numpy(), p, pieces)
                     used = np.flatnonzero(expected)
-                    yield pd.DataFrame({"lang": lang, "piece": used, "n": expected[used]})
+                    if len(used):
+                        yield pd.DataFrame({"lang": lang, "piece": used, "n": expected[used]})
 
         sums = counts.mapInPandas(expect, "lang string, piece int, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
         # at most one row per piece of the fixed vocabulary and language
