@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Texts handed to the function at once; bounds the memory of a task.
-BATCH_ROWS = 2000
+BATCH_ROWS = 1000
 
 
 def map_texts(

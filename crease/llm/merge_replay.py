@@ -21,6 +21,8 @@ from crease.llm.batches import map_texts
 from crease.llm.tokens import WordEncoder
 
 NEVER = np.int64(1) << 40
+# words laid out at once; bounds the memory of a task
+BLOCK_WORDS = 60_000
 
 # one replay per Python worker and vocabulary, so that later tasks find its words
 _encoders: dict[int, WordEncoder] = {}
@@ -59,6 +61,9 @@ class MergeReplay:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, 4 bytes each, little-endian."""
+        return [ids for at in range(0, len(words), BLOCK_WORDS) for ids in self._replay(words[at : at + BLOCK_WORDS])]
+
+    def _replay(self, words: list[str]) -> list[bytes]:
         raw = [word.encode("utf-8", "replace") for word in words]
         sizes = np.fromiter(map(len, raw), dtype=np.int64, count=len(raw))
         n = int(sizes.sum())

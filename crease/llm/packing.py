@@ -30,7 +30,7 @@ from crease.llm.tokens import WordEncoder
 CAPACITY = 2048
 END_OF_TEXT = 1
 # documents encoded at once
-BATCH_ROWS = 2000
+BATCH_ROWS = 1000
 
 # one encoder per Python worker and vocabulary, so that later tasks find its words
 _encoders: dict[int, WordEncoder] = {}

@@ -15,7 +15,7 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Remembered parts and words; when there are more, the memory starts afresh.
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 400_000
 
 
 class WordEncoder:
