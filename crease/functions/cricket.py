@@ -92,7 +92,8 @@ def name_key(name: Column | str) -> Column:
     else is changed. An empty name has no key.
     """
     collapsed = F.trim(F.regexp_replace(_col(name), r"(?U)\s+", " "))
-    key = F.lower(collapsed)
+    # lower-casing leaves these two letters apart from what they fold to
+    key = F.replace(F.replace(F.lower(collapsed), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
     return F.when(key == F.lit(""), F.lit(None).cast("string")).otherwise(key)
 
 

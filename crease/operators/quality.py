@@ -183,6 +183,18 @@ def unknown_team_names(deliveries: DataFrame, matches: DataFrame, team_names: Da
     return resolve_names(cells, team_names).where(F.col("team_name").isNull()).select("raw_name", "occurrences")
 
 
+def write_canonical_names(
+    deliveries: DataFrame, matches: DataFrame, names: DataFrame, deliveries_path: str, matches_path: str
+) -> None:
+    """Write both tables with canonical team names; spellings that have none stay as they are.
+
+    ``names`` is the result of ``normalize_team_names``.
+    """
+    known = broadcast_if_small(names.select("raw_name", F.coalesce("team_name", "raw_name").alias("clean_name")))
+    apply_team_names(deliveries, ["batting_team", "bowling_team"], known).write.parquet(deliveries_path)
+    apply_team_names(matches, ["team1", "team2", "toss_winner", "winner"], known).write.parquet(matches_path)
+
+
 def team_name_map(deliveries: DataFrame, matches: DataFrame, team_names: DataFrame) -> DataFrame:
     """(raw_name, clean_name): canonical name when known, else the spelling trimmed."""
     resolved = normalize_team_names(deliveries, matches, team_names)

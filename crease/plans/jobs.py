@@ -167,15 +167,21 @@ def load_match_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Ball lines the typed reader could not accept, with a reason."""
+    """Ball lines the typed reader could not accept, with a reason; both kinds of lines are kept as tables."""
     (lines,) = _tables(spark, folder, "delivery_lines")
-    return text_lines.validate_delivery_lines(lines)
+    accepted, rejected = scratch_path(spark, "accepted_deliveries"), scratch_path(spark, "rejected_delivery_lines")
+    checked = text_lines.delivery_line_reasons(lines)
+    text_lines.write_validated_lines(checked, text_lines.parse_delivery_lines, accepted, rejected)
+    return spark.read.parquet(rejected).select("file_name", "line_no", "reason")
 
 
 def validate_match_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Match lines the typed reader could not accept, with a reason."""
+    """Match lines the typed reader could not accept, with a reason; both kinds of lines are kept as tables."""
     (lines,) = _tables(spark, folder, "match_lines")
-    return text_lines.validate_match_lines(lines)
+    accepted, rejected = scratch_path(spark, "accepted_matches"), scratch_path(spark, "rejected_match_lines")
+    checked = text_lines.match_line_reasons(lines)
+    text_lines.write_validated_lines(checked, text_lines.parse_match_lines, accepted, rejected)
+    return spark.read.parquet(rejected).select("file_name", "line_no", "reason")
 
 
 def match_results_from_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,13 +393,17 @@ def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
 def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (ball, broken rule), identified by match, inning, over, ball and log time."""
     d, m = _tables(spark, folder, "deliveries", "matches")
-    return quality.validate_deliveries(d, m)
+    clean, quarantine = scratch_path(spark, "clean_deliveries"), scratch_path(spark, "quarantined_deliveries")
+    quality.write_validated_deliveries(d, m, clean, quarantine)
+    return spark.read.parquet(quarantine).select("match_id", "inning", "over", "ball", "logged_at", "rule")
 
 
 def dedupe_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per ball: the latest logged version(s), exact repeats once."""
     (d,) = _tables(spark, folder, "deliveries")
-    return quality.dedupe_deliveries(d)
+    path = scratch_path(spark, "current_deliveries")
+    quality.dedupe_deliveries(d).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,7 +421,13 @@ def matches_without_innings(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_team_names(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical team name (or null) for every team spelling found in the data."""
     d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
-    return quality.normalize_team_names(d, m, t)
+    path = scratch_path(spark, "team_spellings")
+    quality.normalize_team_names(d, m, t).write.parquet(path)
+    names = spark.read.parquet(path)
+    quality.write_canonical_names(
+        d, m, names, scratch_path(spark, "canonical_deliveries"), scratch_path(spark, "canonical_matches")
+    )
+    return names
 
 
 def unknown_team_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,7 +144,7 @@ def clean_inputs(
     when the alias list knows it, else trimmed. Match records: distinct.
     """
     names = broadcast_if_small(team_name_map(deliveries, matches, team_names))
-    balls = dedupe_deliveries(deliveries).where(F.col("match_id") != 0)
+    balls = dedupe_deliveries(deliveries.where(F.col("match_id") != 0))
     balls = apply_team_names(balls, ["batting_team"], names)
     records = apply_team_names(matches, ["team1", "team2", "winner"], names).distinct()
     return balls, records

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.streaming import live
-from crease.tables import load, scratch_path
+from crease.tables import is_folder, load, scratch_path, table_path
 
 
 def _stream_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
     schema = load(spark, folder, table).schema
+    path = table_path(folder, table)
+    if is_folder(spark, path):
+        return live.read_stream(spark, path, schema)
     return live.read_stream(spark, folder, schema, source_glob=f"{table}.parquet")
 
 

@@ -35,7 +35,7 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = True, mode: s
 def read_report_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headed CSV report back with every column as text; null and empty both become ''."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 

@@ -39,7 +39,7 @@ MATCH_FIELDS = {
 }
 MATCH_MIN_FIELDS = 13
 
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def _where() -> Column:
@@ -109,7 +109,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def _fields(trailing_empty: bool) -> Column:
     line = F.col("line")
     if not trailing_empty:
-        line = F.regexp_replace(line, ",+$", "")
+        line = F.regexp_replace(line, r",+\z", "")
     return F.split(line, ",", -1)
 
 
