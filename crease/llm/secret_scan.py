@@ -20,6 +20,7 @@ import base64
 import binascii
 import json
 import re
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,6 +57,21 @@ def _decode_base64(text: str) -> bytes | None:
         return None
 
 
+def _decode_run(run: str) -> bytes:
+    """The bytes of a base64 run, without a last character that is too few for a byte."""
+    body = re.sub(r"\s", "", run).rstrip("=")
+    return _decode_base64(body[:-1] if len(body) % 4 == 1 else body) or b""
+
+
+def _end_of(run: str, size: int) -> int:
+    """Where the first ``size`` bytes of a base64 run end, padding included."""
+    digits = (at for at, character in enumerate(run, 1) if character not in "\r\n")
+    end = next(islice(digits, -(-size * 4 // 3) - 1, None), len(run))
+    while run[end : end + 1] == "=":
+        end += 1
+    return end
+
+
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     """The (tag, content) elements that fill ``data`` exactly, or None."""
     found, at = [], 0
@@ -77,6 +93,14 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def der_size(data: bytes) -> int:
+    """The bytes that an ASN.1 sequence at the start of ``data`` claims, itself included; 0 if there is none."""
+    if len(data) < 2 or data[0] != 0x30:
+        return 0
+    more = data[1] & 0x7F if data[1] >= 0x80 else 0
+    return 2 + more + (int.from_bytes(data[2 : 2 + more], "big") if more else data[1])
+
+
 def is_der_private_key(data: bytes) -> bool:
     """Whether the bytes are one ASN.1 sequence laid out like a private key."""
     if data[:1] != b"\x30" or not (outer := _elements(data)) or len(outer) != 1:
@@ -93,17 +117,24 @@ def is_der_private_key(data: bytes) -> bool:
     return len(inner) >= 6 and all(tag == 0x02 for tag in tags)  # the numbers of an RSA or DSA key
 
 
-def is_openssh_private_key(data: bytes) -> bool:
-    """Whether the bytes open like an OpenSSH private key, its first fields inside their lengths."""
+def openssh_key_size(data: bytes) -> int:
+    """The bytes of an OpenSSH private key at the start of ``data``, by its nested lengths; 0 if there is none."""
     if not data.startswith(OPENSSH_MAGIC):
-        return False
+        return 0
+
+    def number(at: int) -> int:
+        return int.from_bytes(data[at : at + 4], "big")
+
     at = len(OPENSSH_MAGIC)
     for _ in range(3):  # cipher, key derivation, its options
-        length = int.from_bytes(data[at : at + 4], "big")
-        at += 4 + length
-        if length > 1024 or at > len(data):
-            return False
-    return 1 <= int.from_bytes(data[at : at + 4], "big") <= 16
+        at += 4 + number(at)
+    keys = number(at)
+    if not 1 <= keys <= 16:
+        return 0
+    at += 4
+    for _ in range(keys + 1):  # the public keys, then all private ones as one field
+        at += 4 + number(at)
+    return at if at <= len(data) else 0
 
 
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
@@ -134,11 +165,12 @@ def confirmed_spans(text: str) -> list[Span]:
     """Encoded runs whose decoded bytes have the structure of a key or a signed token."""
     spans: list[Span] = []
     for m in ENCODED.finditer(text):
-        data = _decode_base64(m[0])
-        if data and is_der_private_key(data):
-            spans.append(("der", m.start(), m.end()))
-        elif data and is_openssh_private_key(data):
-            spans.append(("openssh", m.start(), m.end()))
+        # text may follow the key without a break, such as the closing line of a PEM block: the key says where it ends
+        data = _decode_run(m[0])
+        if (size := der_size(data)) and is_der_private_key(data[:size]):
+            spans.append(("der", m.start(), m.start() + _end_of(m[0], size)))
+        elif size := openssh_key_size(data):
+            spans.append(("openssh", m.start(), m.start() + _end_of(m[0], size)))
     for m in ENCODED_HEX.finditer(text):
         if is_der_private_key(bytes.fromhex(m[0])):
             spans.append(("der", m.start(), m.end()))

@@ -253,3 +253,20 @@ def test_pipeline_stages(spark, texts, tmp_path):
     nothing = table.limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, nothing, "").columns == table.columns and stage(spark, nothing, "").count() == 0
+
+
+def test_keys_end_where_their_lengths_say():
+    # made-up bytes laid out like keys; whatever their length, the lines around them are no part of them
+    field = lambda body: len(body).to_bytes(4, "big") + body
+    for extra in range(3):
+        secret = bytes(range(60 + extra))
+        inner = b"\x02\x01\x00" + b"\x30\x05\x06\x03\x2b\x65\x70" + bytes([4, len(secret)]) + secret
+        openssh = b"openssh-key-v1\x00" + field(b"none") * 2 + field(b"") + b"\x00\x00\x00\x01" + field(b"public") + field(secret)
+        for kind, key in (("der", bytes([0x30, len(inner)]) + inner), ("openssh", openssh)):
+            body = base64.b64encode(key).decode()
+            lines = "\n".join(body[i : i + 64] for i in range(0, len(body), 64))
+            opening = "-----BEGIN PRIVATE KEY-----\n"
+            end = len(opening) + len(lines)
+            assert secret_scan.confirmed_spans(f"{opening}{lines}\n-----END PRIVATE KEY-----") == [(kind, len(opening), end)]
+            assert secret_scan.confirmed_spans(f"{body}\nnext words") == [(kind, 0, len(body))]
+            assert secret_scan.confirmed_spans(base64.b64encode(key[:-9]).decode()) == []
