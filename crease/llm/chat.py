@@ -70,9 +70,9 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "kept_id")
     safe = F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
     rendered = F.concat(F.lit(TURN_START), F.coalesce("role", F.lit("user")), F.lit("\n"), safe, F.lit(TURN_END + "\n"))
-    texts = turns.groupBy("conv_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_set(F.struct("turn", "role", "text", rendered.alias("line")))), lambda t: t["line"]), ""
-        ).alias("text")
+    # turns of other conversations leave before any text is gathered
+    chosen = turns.join(kept, turns["conv_id"].eqNullSafe(kept["kept_id"])).drop("kept_id")
+    lines = F.array_sort(F.collect_set(F.struct("turn", "role", "text", rendered.alias("line"))))
+    return chosen.groupBy("conv_id", "n_turns", "n_copies").agg(
+        F.array_join(F.transform(lines, lambda t: t["line"]), "").alias("text")
     )
-    return texts.join(kept, texts["conv_id"].eqNullSafe(kept["kept_id"])).select("conv_id", "n_turns", "n_copies", "text")
