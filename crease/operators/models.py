@@ -63,10 +63,17 @@ def decided_winners(matches: DataFrame) -> DataFrame:
     )
 
 
+def chasing_sides(deliveries: DataFrame) -> DataFrame:
+    """(match_id, side): the name key on most balls of each second innings, so that a match has one chasing side."""
+    named = deliveries.where((F.col("inning") == 2) & F.col("batting_team").isNotNull())
+    balls = named.groupBy("match_id", name_key("batting_team").alias("side")).agg(F.count(F.lit(1)).alias("balls"))
+    return balls.groupBy("match_id").agg(F.max(F.struct("balls", "side")).alias("most")).select("match_id", "most.side")
+
+
 def chase_examples(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Second-innings ball states labelled with whether the chasing side won."""
-    states = chase_states(deliveries)
-    labelled = states.join(decided_winners(matches), "match_id")
+    labels = decided_winners(matches).join(chasing_sides(deliveries), "match_id")
+    labelled = chase_states(deliveries).join(labels, "match_id")
     return labelled.select(
         "match_id",
         "over",
@@ -77,7 +84,7 @@ def chase_examples(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         (F.lit(10) - F.col("wickets_down")).cast("double").alias("wickets_left"),
         (F.col("runs_needed") * 6.0 / F.greatest(F.col("legal_balls_left"), F.lit(1))).alias("required_rate"),
         F.col("target").cast("double").alias("target"),
-        (name_key("winner") == name_key("batting_team")).cast("double").alias("chasing_won"),
+        (name_key("winner") == F.col("side")).cast("double").alias("chasing_won"),
         split_of().alias("split"),
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import recorded_margin, runs_margin, score_text, wickets_margin
-from crease.operators.innings import PAIR_COLUMNS, pairs_by_match
+from crease.operators.innings import pairs_by_match, pairs_from_arrays, side_arrays_from_totals
 
 MATCH_COLUMNS = (
     "team1",
@@ -181,6 +181,16 @@ def match_results(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return to_report(decide_outcomes(attach_matches(deliveries, matches)))
 
 
+def report_from_totals(totals: DataFrame, matches: DataFrame, strict: bool = True) -> DataFrame:
+    """The match report from innings totals (match_id, inning, batting_team, runs, wickets).
+
+    With ``strict=False`` matches that cannot be decided yet (a missing
+    innings that may still arrive) are left out instead of failing the job.
+    """
+    pairs = pairs_from_arrays(side_arrays_from_totals(totals))
+    return to_report(decide_outcomes(attach_matches(None, matches, pairs=pairs), strict=strict))
+
+
 __all__ = [
     "MATCH_COLUMNS",
     "PAIR_COLUMNS",
@@ -190,5 +200,6 @@ __all__ = [
     "match_outcomes",
     "match_results",
     "outcome_rule",
+    "report_from_totals",
     "to_report",
 ]

@@ -38,9 +38,9 @@ def delivery_rule_checks(deliveries: DataFrame, matches: DataFrame) -> DataFrame
     any run column below 0; super_over_flag: is_super_over is not 1 exactly
     for innings 3 and 4; unknown_match: no match record has the id.
     """
-    # distinct match ids: cheap to recompute from the records, so counted without a saved copy
-    ids = broadcast_if_small(matches.select("match_id").distinct().withColumn("_known", F.lit(True)), save=False)
-    balls = deliveries.join(ids, "match_id", "left")
+    # the ids without a record are few, so the balls need not be shuffled to find theirs
+    unknown = deliveries.select("match_id").distinct().join(matches.select("match_id"), "match_id", "left_anti")
+    balls = deliveries.join(broadcast_if_small(unknown.withColumn("_unknown", F.lit(True))), "match_id", "left")
     extras = sum(F.col(c) for c in ("wide_runs", "bye_runs", "legbye_runs", "noball_runs", "penalty_runs"))
     negative = None
     for c in RUN_COLUMNS:
@@ -53,7 +53,7 @@ def delivery_rule_checks(deliveries: DataFrame, matches: DataFrame) -> DataFrame
         ("total_sum", F.col("total_runs") != F.col("batsman_runs") + F.col("extra_runs")),
         ("negative_runs", negative),
         ("super_over_flag", (F.col("is_super_over") == 1) != super_inning),
-        ("unknown_match", F.col("_known").isNull()),
+        ("unknown_match", F.col("_unknown").isNotNull() | F.col("match_id").isNull()),
     ]
     broken = F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),

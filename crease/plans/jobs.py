@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import innings, match_records, progress, quality, scoring, sketches
-from crease.operators.outcomes import REPORT_COLUMNS, attach_matches, match_outcomes
+from crease.operators.outcomes import REPORT_COLUMNS, attach_matches, match_outcomes, report_from_totals
 from crease.operators.outcomes import match_results as report
 from crease.plans import report_jobs
 from crease.sources import lines as text_lines
 from crease.sources.csv_report import read_report_csv, write_report_csv
-from crease.tables import load, scratch_path
+from crease.sources.versions import current_rows, write_version
+from crease.tables import load, reliable_checkpoint, scratch_path
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -456,14 +457,12 @@ def merge_match_updates(spark: SparkSession, folder: str) -> DataFrame:
 def match_results_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stored report brought up to date by recomputing only the changed matches."""
     d, m, u = _tables(spark, folder, "deliveries", "matches", "match_updates")
-    stored_path = scratch_path(spark, "match_report")
-    report(d, m).write.parquet(stored_path)
-    current = report_jobs.merge_match_updates(m, u)
-    changed = u.select("match_id").distinct()
-    refreshed = report_jobs.refresh_report(spark.read.parquet(stored_path), d, current, changed)
-    new_path = scratch_path(spark, "match_report")
-    refreshed.write.parquet(new_path)
-    return spark.read.parquet(new_path)
+    path = scratch_path(spark, "match_report")
+    changed = reliable_checkpoint(u.select("match_id").distinct())
+    # the stored report so far; matches about to change are left to the refresh
+    write_version(report(d, m.join(changed, "match_id", "left_anti")), path, 0)
+    report_jobs.refresh_report(path, 1, d, report_jobs.merge_match_updates(m, u), changed)
+    return current_rows(spark, path, ["match_id"])
 
 
 # --- learned models -------------------------------------------------------------------------
@@ -506,14 +505,14 @@ def fielding_dismissals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_results_bucketed(spark: SparkSession, folder: str) -> DataFrame:
-    """The report over copies of the inputs bucketed by match_id (a plan without any shuffle)."""
+    """The report over innings totals and records saved bucketed by match_id (a plan without any shuffle)."""
     import uuid
 
     d, m = _tables(spark, folder, "deliveries", "matches")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     prefix = f"crease_{uuid.uuid4().hex[:12]}_"
-    balls, records = report_jobs.write_bucketed_inputs(d, m, prefix, buckets, scratch_path(spark, "bucketed"))
-    return report(spark.table(balls), spark.table(records))
+    totals, records = report_jobs.write_bucketed_inputs(d, m, prefix, buckets, scratch_path(spark, "bucketed"))
+    return report_from_totals(spark.table(totals), spark.table(records))
 
 
 def death_over_bowling(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators.innings import innings_totals
 from crease.operators.outcomes import REPORT_COLUMNS, match_outcomes, match_results
 from crease.operators.quality import apply_team_names, dedupe_deliveries, team_name_map
 from crease.sources.csv_report import read_report_csv, write_report_csv
 from crease.sources.lines import as_report_deliveries, load_delivery_lines, load_match_lines
+from crease.sources.versions import write_version
 from crease.tables import broadcast_if_small
 
 MATCH_TABLE_COLUMNS = (
@@ -99,21 +101,20 @@ def write_current_matches(matches: DataFrame, updates: DataFrame, path: str) ->
 
 
 def refresh_report(
-    stored: DataFrame, deliveries: DataFrame, current_matches: DataFrame, changed_ids: DataFrame
-) -> DataFrame:
-    """Stored report with the rows of changed matches recomputed.
+    path: str, version: int, deliveries: DataFrame, current_matches: DataFrame, changed_ids: DataFrame
+) -> None:
+    """Bring the stored report at ``path`` up to date for changed matches only.
 
-    Rows of changed ids are removed; the report of those ids (computed from
-    their balls and current records only) is added. Deleted matches have no
-    current record, so they simply drop out. Applying the same changes again
-    gives the same table.
+    The report of those ids, computed from their balls and current records,
+    becomes ``version`` of the table (see ``crease.sources.versions``); rows of
+    other matches are neither read nor written. A deleted match has no current
+    record and so no rows. Applying the same changes again gives the same report.
     """
     ids = broadcast_if_small(changed_ids.select("match_id").distinct())
-    id_text = ids.select(F.col("match_id").cast("string").alias("match_id"))
-    kept = stored.join(id_text, "match_id", "left_anti")
     balls = deliveries.join(ids, "match_id", "left_semi")
     records = current_matches.join(ids, "match_id", "left_semi")
-    return kept.unionByName(match_results(balls, records))
+    changed = ids.select(F.col("match_id").cast("string").alias("match_id"))
+    write_version(match_results(balls, records), path, version, removed=changed)
 
 
 def write_report_by_season(
@@ -159,20 +160,19 @@ def clean_match_results(deliveries: DataFrame, matches: DataFrame, team_names: D
 def write_bucketed_inputs(
     deliveries: DataFrame, matches: DataFrame, prefix: str, buckets: int, location: str | None = None
 ) -> tuple[str, str]:
-    """Save balls and match records as tables bucketed and sorted by match_id.
-
-    Both tables get the same number of buckets, so a report over them needs
-    no shuffle at all: the innings totals, the per-match pair arrays and the
-    join with the records all find their rows already co-located. Worth it
-    when the report (or any per-match job) runs repeatedly over the same
-    data. A bucket holds all rows of its ids, so when one id carries a large
-    share of the balls (such as the id of unassigned balls) its bucket is one
-    large task; keep the shuffled plan, which combines such an id map-side,
-    for that data. Returns the two table names; ``location`` keeps the files in a
+    """Save innings totals and match records as tables bucketed and sorted by match_id.
+
+    Both tables get the same number of buckets, so ``report_from_totals`` over
+    them needs no shuffle at all: the per-match pair arrays and the join with
+    the records find their rows already co-located. Worth it when the report
+    runs repeatedly over the same balls, for example while match records are
+    being corrected. The totals hold one row per team and innings, so an id
+    with a large share of the balls (such as that of unassigned balls) takes
+    a few rows. Returns the two table names; ``location`` keeps the files in a
     chosen folder (one sub-folder per table).
     """
-    names = (f"{prefix}deliveries", f"{prefix}matches")
-    for df, name in zip((deliveries, matches), names):
+    names = (f"{prefix}innings_totals", f"{prefix}matches")
+    for df, name in zip((innings_totals(deliveries), matches), names):
         # one shuffle into the bucket layout, so each task writes one file of one bucket
         laid_out = df.repartition(int(buckets), "match_id")
         writer = laid_out.write.bucketBy(int(buckets), "match_id").sortBy("match_id").mode("errorifexists")

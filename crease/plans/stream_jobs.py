@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.sources.versions import current_rows
 from crease.streaming import live
 from crease.tables import is_folder, load, scratch_path, table_path
 
@@ -22,18 +23,18 @@ def _stream_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return live.read_stream(spark, folder, schema, source_glob=f"{table}.parquet")
 
 
-def _run(spark: SparkSession, start, name: str) -> DataFrame:
+def _run(spark: SparkSession, start, name: str, keys: list[str] | None = None) -> DataFrame:
     output = scratch_path(spark, f"{name}-out")
     checkpoint = scratch_path(spark, f"{name}-checkpoint")
     query = start(output, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(output)
+    return current_rows(spark, output, keys) if keys else spark.read.parquet(output)
 
 
 def live_innings_scores_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running innings scores from the ball stream."""
     balls = _stream_of(spark, folder, "deliveries")
-    return _run(spark, lambda o, c: live.start_live_innings_scores(balls, o, c, available_now=True), "innings_scores")
+    return _run(spark, lambda o, c: live.start_live_innings_scores(balls, o, c, available_now=True), "innings_scores", live.SCORE_KEYS)
 
 
 def live_match_results_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +46,7 @@ def live_match_results_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         lambda o, c: live.start_live_match_results(balls, matches, o, c, available_now=True, totals_output=totals),
         "live_report",
+        live.MATCH_KEYS,
     )
     return live.finish_live_match_results(spark, totals, matches)
 
@@ -52,7 +54,7 @@ def live_match_results_stream(spark: SparkSession, folder: str) -> DataFrame:
 def runs_per_window_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Runs and balls per match and ten-minute window of feed time."""
     balls = _stream_of(spark, folder, "deliveries")
-    return _run(spark, lambda o, c: live.start_runs_per_window(balls, o, c, available_now=True), "runs_per_window")
+    return _run(spark, lambda o, c: live.start_runs_per_window(balls, o, c, available_now=True), "runs_per_window", live.WINDOW_KEYS)
 
 
 def dedupe_deliveries_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +71,7 @@ def match_updates_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         lambda o, c: live.start_match_updates_upsert(updates, matches, o, c, available_now=True),
         "match_upserts",
+        live.MATCH_KEYS,
     )
 
 

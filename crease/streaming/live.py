@@ -10,9 +10,10 @@ Sources are folders of Parquet files (new files are picked up as they arrive);
 
 Sinks:
 
-- aggregates run in complete mode and each micro-batch replaces the result
-  table (``foreachBatch`` with an overwrite), so a replayed batch writes the
-  same table again;
+- aggregates run in update mode: each micro-batch adds a version with the
+  keys it changed (``crease.sources.versions``), so a small batch writes
+  little, readers always find a complete table and a replayed batch replaces
+  its own version; ``current_rows`` reads such a table;
 - row streams append, either through the exactly-once file sink or, when a
   batch needs batch-only operations, by writing each micro-batch to its own
   ``batch=<id>`` folder with an overwrite, so a replay rewrites rather than
@@ -27,9 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crease.functions.cricket import is_wicket_ball
-from crease.operators.innings import INNINGS, pairs_from_arrays, side_arrays_from_totals
-from crease.operators.outcomes import attach_matches, decide_outcomes, to_report
+from crease.operators.innings import innings_totals
+from crease.operators.outcomes import report_from_totals
 from crease.sources.lines import parse_delivery_lines, flag_header_lines
+from crease.sources.versions import current_rows, version_path, write_version
+from crease.tables import broadcast_if_small, reliable_checkpoint
 
 WINDOW = "10 minutes"
 
@@ -66,13 +69,19 @@ def _start(
     return writer.start()
 
 
-def _replace_table(path: str):
+def _add_version(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, path, batch_id)
 
     return write
 
 
+# What identifies a row of each table that a stream keeps.
+SCORE_KEYS = ["match_id", "inning", "batting_team"]
+WINDOW_KEYS = ["match_id", "window_start"]
+MATCH_KEYS = ["match_id"]
+
+
 # --- live innings scores ---------------------------------------------------------------------
 
 
@@ -91,23 +100,13 @@ def start_live_innings_scores(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the table at ``output`` equal to the running innings scores."""
-    writer = innings_scores(balls).writeStream.outputMode("complete").foreachBatch(_replace_table(output))
+    writer = innings_scores(balls).writeStream.outputMode("update").foreachBatch(_add_version(output))
     return _start(writer, checkpoint, available_now, None, interval)
 
 
 # --- live match report -----------------------------------------------------------------------
 
 
-def report_from_totals(totals: DataFrame, matches: DataFrame, strict: bool = True) -> DataFrame:
-    """The match report from innings totals (match_id, inning, batting_team, runs, wickets).
-
-    With ``strict=False`` matches that cannot be decided yet (a missing
-    innings that may still arrive) are left out instead of failing the job.
-    """
-    pairs = pairs_from_arrays(side_arrays_from_totals(totals, INNINGS))
-    return to_report(decide_outcomes(attach_matches(None, matches, pairs=pairs), strict=strict))
-
-
 def start_live_match_results(
     balls: DataFrame,
     matches: DataFrame,
@@ -119,33 +118,33 @@ def start_live_match_results(
 ) -> StreamingQuery:
     """Keep the report at ``output`` current as balls arrive.
 
-    The stream keeps innings totals in its state; each micro-batch turns the
-    complete totals into the report against the static match records. While
-    balls are arriving a match may lack an innings; its rows wait until the
-    innings comes (``finish_live_match_results`` applies the strict rule to
-    the final totals). With ``totals_output`` the totals are stored as well.
+    The stream keeps innings totals in its state. Each micro-batch stores the
+    totals that changed (at ``totals_output``, by default beside the report)
+    and decides only the matches they belong to; the first one also reports
+    the records without balls. While balls are arriving a match may lack an
+    innings; its rows wait until the innings comes
+    (``finish_live_match_results`` applies the strict rule to the final totals).
     """
-    totals = (
-        balls.where(F.col("inning").isin(*INNINGS))
-        .groupBy("match_id", "inning", "batting_team")
-        .agg(
-            F.sum("total_runs").cast("bigint").alias("runs"),
-            F.count(F.when(is_wicket_ball(), True)).cast("int").alias("wickets"),
-        )
-    )
+    spark = matches.sparkSession
+    totals_path = totals_output or output.rstrip("/") + "_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if totals_output:
-            batch.write.mode("overwrite").parquet(totals_output)
-        report_from_totals(batch, matches, strict=False).write.mode("overwrite").parquet(output)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(write)
+        write_version(batch, totals_path, batch_id)
+        totals, records = current_rows(spark, totals_path, SCORE_KEYS), matches
+        if batch_id > 0:
+            changed = spark.read.parquet(version_path(totals_path, batch_id)).select("match_id").distinct()
+            changed = broadcast_if_small(changed, save=False)
+            totals = totals.join(changed, "match_id", "left_semi")
+            records = matches.join(changed, "match_id", "left_semi")
+        write_version(report_from_totals(totals, records, strict=False), output, batch_id)
+
+    writer = innings_totals(balls).writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now, None, interval)
 
 
 def finish_live_match_results(spark: SparkSession, totals_output: str, matches: DataFrame) -> DataFrame:
     """The report from the stored final totals, failing on a match that cannot be decided."""
-    return report_from_totals(spark.read.parquet(totals_output), matches, strict=True)
+    return report_from_totals(current_rows(spark, totals_output, SCORE_KEYS), matches, strict=True)
 
 
 # --- runs per feed-time window ---------------------------------------------------------------
@@ -171,7 +170,7 @@ def start_runs_per_window(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the table at ``output`` equal to the runs per ten-minute window."""
-    writer = runs_per_window(balls).writeStream.outputMode("complete").foreachBatch(_replace_table(output))
+    writer = runs_per_window(balls).writeStream.outputMode("update").foreachBatch(_add_version(output))
     return _start(writer, checkpoint, available_now, None, interval)
 
 
@@ -189,7 +188,7 @@ def row_fingerprint(df: DataFrame) -> F.Column:
     for name, kind in df.dtypes:
         value = F.unix_micros(F.col(name)) if kind.startswith("timestamp") else F.col(name)
         parts.append(value.alias(name))
-    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256))
 
 
 def start_dedupe_deliveries(
@@ -219,8 +218,8 @@ def start_match_updates_upsert(
 
     The state holds the deciding change per match_id (greatest updated_at);
     a change older than the stored one never wins, and repeats are harmless.
-    Each micro-batch rewrites the current table from the starting records and
-    the deciding changes.
+    The first micro-batch stores the starting records with its changes, every
+    later one only the records of the matches it changed.
     """
     from crease.plans.report_jobs import MATCH_TABLE_COLUMNS, apply_changes
 
@@ -228,10 +227,13 @@ def start_match_updates_upsert(
     latest = updates.groupBy("match_id").agg(F.max(F.struct("updated_at", "op", *image)).alias("_c"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select("match_id", *[F.col(f"_c.{c}").alias(c) for c in ["updated_at", "op", *image]])
-        apply_changes(matches, changes).write.mode("overwrite").parquet(output)
+        saved = reliable_checkpoint(batch)
+        changes = saved.select("match_id", *[F.col(f"_c.{c}").alias(c) for c in ["updated_at", "op", *image]])
+        start = matches if batch_id == 0 else matches.where(F.lit(False))
+        gone = changes.where("op = 'D'").select("match_id")
+        write_version(apply_changes(start, changes), output, batch_id, removed=gone)
 
-    writer = latest.writeStream.outputMode("complete").foreachBatch(write)
+    writer = latest.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now, None, interval)
 
 

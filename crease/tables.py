@@ -38,10 +38,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory already
-    set on the SparkContext) and makes sure the SparkContext uses it; when
-    neither is set, a folder below the SQL warehouse is used. Jobs that cut
-    lineage or keep streaming state write below this folder, so it must be
-    on storage every executor can reach.
+    set on the SparkContext) and makes sure the SparkContext uses it. Jobs
+    that cut lineage or keep streaming state write below this folder, so it
+    must be on storage every executor can reach: on a cluster it has to be
+    set; only a local session falls back to a folder below the SQL warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,8 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        # no folder named: fall back to the warehouse folder, which a cluster
-        # keeps on shared storage
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_crease_checkpoints"
     sc.setCheckpointDir(configured)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from crease.operators.outcomes import match_results
+from crease.plans.jobs import match_results_incremental
 from crease.plans.report_jobs import (
     MATCH_TABLE_COLUMNS,
     merge_match_updates,
     refresh_report,
     write_report_by_season,
 )
+from crease.sources.versions import current_rows, write_version
 from tests.fixtures import MATCH_SCHEMA, ball, deliveries_df, match, matches_df
 
 UPDATE_SCHEMA = "match_id bigint, op string, updated_at timestamp, " + ", ".join(
@@ -51,18 +55,37 @@ def test_latest_change_wins_whatever_the_arrival_order(spark):
     assert _bag(merge_match_updates(m, shuffled)) == got
 
 
-def test_refresh_touches_only_changed_matches_and_is_repeatable(spark):
+def _files(path):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/version=*/*")}
+
+
+def test_refresh_touches_only_changed_matches_and_is_repeatable(spark, scratch_dir):
     balls = [ball(m, i, t, r) for m in (1, 2, 3) for i, t, r in ((1, "A", 10), (2, "B", 8))]
     d = deliveries_df(spark, balls)
     base = matches_df(spark, [match(m, "A", "B", "normal", 0, "A", 2, 0) for m in (1, 2, 3)])
     current = matches_df(spark, [match(1, "A", "B", "normal", 0, "A", 2, 0),
                                  match(2, "A", "B", "tie", 0, None, 0, 0)])  # 2 changed, 3 deleted
     changed = spark.createDataFrame([(2,), (3,)], "match_id bigint")
-    stored = match_results(d, base)
-    once = refresh_report(stored, d, current, changed)
-    assert _bag(once) == _bag(match_results(d, current))
-    twice = refresh_report(once, d, current, changed)
-    assert _bag(twice) == _bag(once)
+    path = scratch_dir + "/report"
+    write_version(match_results(d, base), path, 0)
+    stored = _files(path)
+    for version in (1, 1, 2):
+        refresh_report(path, version, d, current, changed)
+        assert _bag(current_rows(spark, path, ["match_id"])) == _bag(match_results(d, current))
+        assert stored.items() <= _files(path).items()
+    written = spark.read.parquet(path).where("version > 0")
+    assert {r.match_id for r in written.collect()} == {"2", "3"}
+
+
+def test_deleted_match_without_innings_does_not_stop_the_incremental_report(spark, scratch_dir):
+    balls = [ball(1, 1, "A", 10), ball(1, 2, "B", 8), ball(2, 1, "A", 5)]
+    records = [match(m, "A", "B", "normal", 0, "A", 2, 0) for m in (1, 2)]  # 2 cannot be decided
+    updates = spark.createDataFrame([_update(2, "D", 1)], UPDATE_SCHEMA)
+    tables = {"deliveries": deliveries_df(spark, balls), "matches": matches_df(spark, records), "match_updates": updates}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch_dir}/{name}.parquet")
+    report = match_results_incremental(spark, scratch_dir).collect()
+    assert [(r.match_id, r.Winning_Team, r.Win_by) for r in report] == [("1", "A", "2 runs")]
 
 
 def test_season_overwrite_replaces_only_written_seasons(spark, scratch_dir):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from crease.operators.outcomes import match_results
+from crease.operators.outcomes import match_results, report_from_totals
+from crease.operators.progress import chase_tracker
 from crease.tables import load
 
 
@@ -32,12 +33,18 @@ def test_report_over_bucketed_inputs_needs_no_shuffle(spark, sf001, scratch_dir)
     from crease.plans.report_jobs import write_bucketed_inputs
 
     d, m = load(spark, sf001, "deliveries"), load(spark, sf001, "matches")
-    balls, records = write_bucketed_inputs(d, m, "bucket_test_", 8, scratch_dir)
+    totals, records = write_bucketed_inputs(d, m, "bucket_test_", 8, scratch_dir)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        report = match_results(spark.table(balls), spark.table(records))
+        report = report_from_totals(spark.table(totals), spark.table(records))
         assert "Exchange" not in _plan(report)
         assert Counter(map(tuple, report.collect())) == Counter(map(tuple, match_results(d, m).collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_chases_read_and_shuffle_the_balls_once(spark, sf001):
+    plan = _plan(chase_tracker(load(spark, sf001, "deliveries")))
+    assert plan.count("deliveries.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1

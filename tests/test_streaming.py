@@ -11,6 +11,7 @@ from crease.operators.outcomes import match_results
 from crease.operators.quality import dedupe_deliveries
 from crease.plans.report_jobs import merge_match_updates
 from crease.sources.lines import load_delivery_lines
+from crease.sources.versions import current_rows
 from crease.streaming import live
 from crease.tables import load
 
@@ -49,7 +50,7 @@ def test_live_report_survives_restart_and_equals_batch(spark, sf001, scratch_dir
 
     _run_in_two_halves(start, src, balls.schema, spark, ckpt, out)
     want = _bag(match_results(balls, matches))
-    assert _bag(spark.read.parquet(out)) == want
+    assert _bag(current_rows(spark, out, live.MATCH_KEYS)) == want
     assert _bag(live.finish_live_match_results(spark, totals, matches)) == want
 
 
@@ -77,7 +78,11 @@ def test_upsert_stream_equals_merge(spark, sf001, scratch_dir):
         return live.start_match_updates_upsert(stream, matches, o, c)
 
     _run_in_two_halves(start, src, updates.schema, spark, ckpt, out)
-    assert _bag(spark.read.parquet(out)) == _bag(merge_match_updates(matches, updates))
+    assert _bag(current_rows(spark, out, live.MATCH_KEYS)) == _bag(merge_match_updates(matches, updates))
+    # later batches hold the matches they changed and no others
+    later = spark.read.parquet(out).where("version > 0").select("match_id")
+    assert later.count() > 0
+    assert later.join(updates, "match_id", "left_anti").count() == 0
 
 
 def test_ingest_lines_once_across_restart(spark, sf001, scratch_dir):
@@ -97,14 +102,14 @@ def test_runs_per_window_and_scores_equal_batch(spark, sf001, scratch_dir):
     balls = load(spark, sf001, "deliveries")
     src = os.path.join(scratch_dir, "balls")
     _split_into_files(balls, src, 2, "match_id")
-    for start, batch in (
-        (live.start_runs_per_window, live.runs_per_window(balls)),
-        (live.start_live_innings_scores, live.innings_scores(balls)),
+    for start, keys, batch in (
+        (live.start_runs_per_window, live.WINDOW_KEYS, live.runs_per_window(balls)),
+        (live.start_live_innings_scores, live.SCORE_KEYS, live.innings_scores(balls)),
     ):
         out = os.path.join(scratch_dir, f"out-{start.__name__}")
         ckpt = os.path.join(scratch_dir, f"ckpt-{start.__name__}")
         _run_in_two_halves(start, src, balls.schema, spark, ckpt, out)
-        assert _bag(spark.read.parquet(out)) == _bag(batch)
+        assert _bag(current_rows(spark, out, keys)) == _bag(batch)
 
 
 def test_row_fingerprint_separates_near_rows(spark):
@@ -135,4 +140,4 @@ def test_interval_trigger_keeps_running_until_stopped(spark, sf001, scratch_dir)
         assert q.isActive
     finally:
         q.stop()
-    assert _bag(spark.read.parquet(out)) == _bag(live.innings_scores(balls))
+    assert _bag(current_rows(spark, out, live.SCORE_KEYS)) == _bag(live.innings_scores(balls))
