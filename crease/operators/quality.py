@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.cricket import name_key, recorded_margin
+from crease.functions.cricket import legal_ball, name_key, recorded_margin
 from crease.operators.outcomes import attach_matches, decide_outcomes
 from crease.tables import broadcast_if_small
 
@@ -22,6 +22,10 @@ RUN_COLUMNS = (
     "total_runs",
 )
 
+# Legal balls of a complete over.
+LEGAL_BALLS = 6
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
     cond = None
     for c in cols:
@@ -87,9 +91,11 @@ def write_validated_deliveries(deliveries: DataFrame, matches: DataFrame, clean_
     ).write.mode("errorifexists").parquet(quarantine_path)
 
 
-def dedupe_deliveries(deliveries: DataFrame) -> DataFrame:
+def dedupe_deliveries(deliveries: DataFrame, version=F.max) -> DataFrame:
     """One current row per ball: the latest logged version(s), exact repeats once.
 
+    With ``version=F.min`` the first logged version stays instead.
+
     The ball key is packed into one struct column (struct equality treats
     null fields as equal, so a missing non-striker still matches). The
     latest time per key comes from a map-side-combined aggregate; rows are
@@ -98,12 +104,46 @@ def dedupe_deliveries(deliveries: DataFrame) -> DataFrame:
     afterwards reuses the join's partitioning instead of shuffling again.
     """
     keyed = deliveries.withColumn("_ball", F.struct(*BALL_KEY))
-    latest = keyed.groupBy("_ball").agg(F.max("logged_at").alias("logged_at"))
+    latest = keyed.groupBy("_ball").agg(version("logged_at").alias("logged_at"))
     # the latest-version table has one row per ball, as large as the feed: never broadcast it
     kept = keyed.join(latest.hint("merge"), ["_ball", "logged_at"], "left_semi")
     return kept.distinct().select(*deliveries.columns)
 
 
+def feed_gaps(deliveries: DataFrame) -> DataFrame:
+    """Overs that the feed delivered only in part: missing ball numbers, too few legal balls, or no ball at all.
+
+    Overs should run from 1 to the last one present, balls from 1 to the last
+    of the over, and every over but the last has six legal balls. Repeated
+    balls change nothing; balls without an over or a number are left out.
+    """
+    balls = deliveries.where("over IS NOT NULL AND ball IS NOT NULL").groupBy("match_id", "inning", "over", "ball").agg(
+        F.max(legal_ball()).alias("legal")
+    )
+    overs = balls.groupBy("match_id", "inning", "over").agg(
+        F.max("ball").alias("last_ball"),
+        F.collect_set("ball").alias("present"),
+        F.count(F.when(F.col("legal"), 1)).cast("int").alias("legal"),
+    )
+    order = Window.partitionBy("match_id", "inning").orderBy("over")
+    before = F.greatest(F.coalesce(F.lag("over").over(order), F.lit(0)), F.lit(0))
+    placed = overs.select("*", before.alias("before"), F.lead("over").over(order).isNull().alias("final"))
+    none = F.expr("cast(array() AS array<int>)")
+    numbers = F.when(F.col("last_ball") >= 1, F.array_except(F.sequence(F.lit(1), "last_ball"), "present")).otherwise(none)
+    short = F.when(F.col("final"), F.lit(0)).otherwise(F.greatest(F.lit(LEGAL_BALLS) - F.col("legal"), F.lit(0)))
+
+    def row(over, last_ball, missing, legal_short):
+        return F.struct(
+            over.alias("over"), last_ball.alias("last_ball"), missing.alias("missing_balls"), legal_short.alias("legal_balls_short")
+        )
+
+    absent = F.when(F.col("over") > F.col("before") + 1, F.sequence(F.col("before") + 1, F.col("over") - 1)).otherwise(none)
+    lost = F.transform(absent, lambda over: row(over, F.lit(0), none, F.lit(LEGAL_BALLS)))
+    own = F.array(row(F.col("over"), F.col("last_ball"), numbers, short))
+    found = placed.select("match_id", "inning", F.inline(F.concat(own, lost)))
+    return found.where((F.size("missing_balls") > 0) | (F.col("legal_balls_short") > 0))
+
+
 def orphan_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Balls, runs and log-time span per match_id that has no match record."""
     per_id = deliveries.groupBy("match_id").agg(
@@ -242,6 +282,7 @@ __all__ = [
     "broadcast_if_small",
     "dedupe_deliveries",
     "delivery_rule_checks",
+    "feed_gaps",
     "matches_without_innings",
     "normalize_team_names",
     "orphan_deliveries",

@@ -48,8 +48,8 @@ def extras_by_bowling_team(deliveries: DataFrame, matches: DataFrame) -> DataFra
 
 
 def dismissal_kind_counts(deliveries: DataFrame) -> DataFrame:
-    """Dismissals per kind, with case and surrounding spaces ignored."""
-    kind = F.lower(F.trim(F.col("dismissal_kind")))
+    """Dismissals per kind, with case and surrounding white space ignored."""
+    kind = F.lower(F.regexp_replace("dismissal_kind", r"^\s+|\s+\z", ""))
     return (
         deliveries.select(kind.alias("kind"))
         .where(F.col("kind").isNotNull() & (F.col("kind") != ""))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import innings, match_records, progress, quality, scoring, sketches
+from crease.operators import corrections, innings, league, match_records, progress, quality, scoring, sketches
 from crease.operators.outcomes import REPORT_COLUMNS, attach_matches, match_outcomes, report_from_totals
 from crease.operators.outcomes import match_results as report
 from crease.plans import report_jobs
@@ -525,3 +525,29 @@ def highest_partnerships(spark: SparkSession, folder: str) -> DataFrame:
     """The partnerships with the most runs over all innings (ties at the cut kept)."""
     (d,) = _tables(spark, folder, "deliveries")
     return progress.highest_partnerships(d)
+
+
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Overs that the feed delivered only in part, with the ball numbers it missed."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return quality.feed_gaps(d)
+
+
+def match_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each match record with the time it was valid, written and read back."""
+    m, u = _tables(spark, folder, "matches", "match_updates")
+    path = scratch_path(spark, "match_record_history")
+    corrections.match_record_history(m, u).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def results_changed_by_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows that re-sent balls changed, as they were before and after."""
+    d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
+    return corrections.results_changed_by_corrections(d, m, t)
+
+
+def season_points_table(spark: SparkSession, folder: str) -> DataFrame:
+    """League table of each season: points, net run rate and position."""
+    d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
+    return league.season_points_table(d, m, t)

@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from crease.operators.corrections import match_record_history
 from crease.operators.outcomes import match_results
 from crease.plans.jobs import match_results_incremental
 from crease.plans.report_jobs import (
@@ -113,3 +114,17 @@ def test_current_match_table_rerun_writes_the_same_rows(spark, sf001, scratch_di
     write_current_matches(m, u, path + "_again")
     assert _bag(spark.read.parquet(path + "_again")) == first
     assert first == _bag(merge_match_updates(m, u))
+
+
+def test_history_of_match_records(spark):
+    at = lambda minute: dt.datetime(2020, 5, 1, 12, minute)
+    first, second = match(1, "A", "B", "normal", 0, "A", 5, 0), match(1, "A", "B", "normal", 0, "B", 0, 2)
+    new = match(9, "A", "B", "no result", 0, None, 0, 0)
+    updates = [_update(1, "U", 30, first), _update(1, "D", 20), _update(1, "U", 10, second), _update(1, "U", 10, second), _update(9, "U", 5, new)]
+    m, u = matches_df(spark, [first, first]), spark.createDataFrame(updates, UPDATE_SCHEMA)
+    history = match_record_history(m, u)
+    assert _bag(history) == Counter(
+        [(*first, None, at(10)), (*second, at(10), at(20)), (*first, at(30), None), (*new, at(5), None)]
+    )
+    current = history.where("valid_to IS NULL").drop("valid_from", "valid_to")
+    assert _bag(current) == _bag(merge_match_updates(m, u).distinct())
