@@ -143,12 +143,18 @@ def elo_matches(matches: DataFrame) -> DataFrame:
     won = (F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2"))
     return recs.where(~is_no_result("result") & F.coalesce(won, F.lit(False))).select(
         "match_id",
+        "season",
         "date",
         "winner",
         F.when(F.col("winner") == F.col("team1"), F.col("team2")).otherwise(F.col("team1")).alias("loser"),
     )
 
 
+def _points_won(winner: float, loser: float, k: float) -> float:
+    """Points that pass from the loser to the winner, given their ratings before the match."""
+    return k * (1.0 - 1.0 / (1.0 + 10.0 ** ((loser - winner) / 400.0)))
+
+
 def _replay_block(start: dict, k: float, base: float):
     """A mapInPandas function replaying one block of matches in (date, match_id) order."""
     import pandas as pd
@@ -162,7 +168,7 @@ def _replay_block(start: dict, k: float, base: float):
             batch = batch.sort_values(["date", "match_id"], kind="mergesort")
             for w, l in zip(batch["winner"], batch["loser"]):
                 rw, rl = ratings.get(w, base), ratings.get(l, base)
-                gain = k * (1.0 - 1.0 / (1.0 + 10.0 ** ((rl - rw) / 400.0)))
+                gain = _points_won(rw, rl, k)
                 ratings[w], ratings[l] = rw + gain, rl - gain
                 played[w] = played.get(w, 0) + 1
                 played[l] = played.get(l, 0) + 1
@@ -212,3 +218,39 @@ def team_elo_ratings(
             rows = block.mapInPandas(_replay_block(state, k, start), schema).collect()
             state = {r.team: (r.rating, r.matches) for r in rows}
     return spark.createDataFrame([(t, float(r), int(n)) for t, (r, n) in state.items()], schema)
+
+
+def team_elo_ratings_by_season(matches: DataFrame, k: float = ELO_K, start: float = ELO_START) -> DataFrame:
+    """Elo rating and number of rated matches per team and season, every season starting afresh.
+
+    Seasons are replayed in parallel. Spark sorts the matches of a task by
+    season and date, spilling where needed; the replay reads them as a stream
+    and holds one rating per team of the season at hand.
+    """
+    import pyarrow as pa
+
+    def replay(batches):
+        season, ratings, played = None, {}, {}
+
+        def finished():
+            columns = [[season] * len(ratings), list(ratings), list(ratings.values()), [played[team] for team in ratings]]
+            types = [pa.int32(), pa.string(), pa.float64(), pa.int64()]
+            arrays = [pa.array(values, type=kind) for values, kind in zip(columns, types, strict=True)]
+            return pa.RecordBatch.from_arrays(arrays, names=["season", "team", "rating", "matches"])
+
+        for batch in batches:
+            for now, winner, loser in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if now != season:
+                    yield finished()
+                    season, ratings, played = now, {}, {}
+                before = ratings.get(winner, start), ratings.get(loser, start)
+                gain = _points_won(*before, k)
+                ratings[winner], ratings[loser] = before[0] + gain, before[1] - gain
+                for team in (winner, loser):
+                    played[team] = played.get(team, 0) + 1
+        yield finished()
+
+    ordered = elo_matches(matches).repartition("season").sortWithinPartitions("season", "date", "match_id")
+    return ordered.select("season", "winner", "loser").mapInArrow(
+        replay, "season int, team string, rating double, matches bigint"
+    )

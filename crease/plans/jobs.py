@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import corrections, innings, league, match_records, progress, quality, scoring, sketches
+from crease.operators import contests, corrections, history, innings, league, match_records, progress, quality, scoring, sketches
 from crease.operators.outcomes import REPORT_COLUMNS, attach_matches, match_outcomes, report_from_totals
 from crease.operators.outcomes import match_results as report
 from crease.plans import report_jobs
@@ -551,3 +551,29 @@ def season_points_table(spark: SparkSession, folder: str) -> DataFrame:
     """League table of each season: points, net run rate and position."""
     d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
     return league.season_points_table(d, m, t)
+
+
+def ball_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ball of the feed and of the text exports in one clean table stored by season."""
+    tables = _tables(spark, folder, "deliveries", "delivery_lines", "matches", "match_lines", "team_names")
+    balls, path = history.ball_history(*tables), scratch_path(spark, "ball_history")
+    history.write_by_season(balls, path)
+    return spark.read.schema(balls.schema).parquet(path).select(balls.columns)
+
+
+def opponent_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs per ball of every batter and bowler, allowing for the opponents they faced."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return contests.opponent_adjusted_ratings(d)
+
+
+def bowling_partnership_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Dot-ball streaks and wicket clusters of every two bowlers in consecutive overs."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return contests.bowling_partnership_pressure(d)
+
+
+def team_elo_ratings_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo rating of every team in every season, each season starting afresh."""
+    (m,) = _tables(spark, folder, "matches")
+    return match_records.team_elo_ratings_by_season(m)

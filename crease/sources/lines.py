@@ -114,7 +114,7 @@ def _fields(trailing_empty: bool) -> Column:
 
 
 def _checked_int(fields: Column, pos: int, kind: str, label: str) -> Column:
-    raw = fields.getItem(pos)
+    raw = F.get(fields, F.lit(pos))
     return F.when(~F.col(KEEP), F.lit(None).cast(kind)).when(raw.rlike(PLAIN_INTEGER), raw.cast(kind)).otherwise(
         F.raise_error(
             F.concat(F.lit(f"bad integer in field {pos} ({label}) at "), _where(), F.lit(": "), F.coalesce(raw, F.lit("")))
@@ -161,6 +161,43 @@ def load_delivery_lines(lines: DataFrame) -> DataFrame:
     return parse_delivery_lines(flag_header_lines(lines))
 
 
+# The typed columns of a full ball line, by field position.
+BALL_COLUMNS = (
+    "match_id bigint, inning int, batting_team string, bowling_team string, over int, ball int, batsman string, "
+    "non_striker string, bowler string, is_super_over int, wide_runs int, bye_runs int, legbye_runs int, "
+    "noball_runs int, penalty_runs int, batsman_runs int, extra_runs int, total_runs int, "
+    "player_dismissed string, dismissal_kind string, fielder string"
+)
+# A comma with an even number of quotes after it, so outside quoted text.
+UNQUOTED_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+
+
+def load_full_delivery_lines(lines: DataFrame) -> DataFrame:
+    """Every field of the ball lines, typed, with file_name and line_no; header lines are dropped.
+
+    Unlike the report's reader, this one keeps quoted commas together. A
+    malformed integer fails the job; missing text fields are null.
+    """
+    text = F.regexp_replace("line", r"\r\z", "")
+    quoted = F.transform(F.split(text, UNQUOTED_COMMA, -1), lambda field: F.replace(field, F.lit('"')))
+    cut = F.when(F.contains("line", F.lit('"')), quoted).otherwise(F.split(text, ",", -1))
+    flagged = flag_header_lines(lines).withColumn("_fields", cut)
+    columns = [column.split() for column in BALL_COLUMNS.split(", ")]
+    typed = [
+        (F.get("_fields", F.lit(at)) if kind == "string" else _checked_int(F.col("_fields"), at, kind, name)).alias(name)
+        for at, (name, kind) in enumerate(columns)
+    ]
+    return flagged.select("file_name", "line_no", *typed, KEEP).where(KEEP).drop(KEEP)
+
+
+def match_line_seasons(lines: DataFrame) -> DataFrame:
+    """(match_id, season) of the match lines, header lines left out."""
+    flagged = flag_header_lines(lines).withColumn("_fields", F.split("line", ","))
+    ids = _checked_int(F.col("_fields"), 0, "bigint", "match_id").alias("match_id")
+    seasons = _checked_int(F.col("_fields"), 1, "int", "season").alias("season")
+    return flagged.select(ids, seasons, KEEP).where(KEEP).drop(KEEP)
+
+
 def parse_match_lines(lines: DataFrame) -> DataFrame:
     """Typed match records from lines (file_name, line_no, line), header lines skipped."""
     with_fields = _with_keep(lines).withColumn("_f", _fields(trailing_empty=False))
