@@ -14,7 +14,7 @@ import regex
 # The words that byte-level BPE vocabularies of this family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Remembered parts and words; when there are more, the memory starts afresh.
+# Remembered parts and words; when there are more, only those of the texts at hand stay.
 MAX_REMEMBERED = 400_000
 
 
@@ -29,8 +29,6 @@ class WordEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of parts that follow a space; None where white space meets that space."""
-        if len(self._parts) + len(parts) > MAX_REMEMBERED:
-            self._parts.clear()
         single = [part for part in parts if part.isalpha()]  # one word each, with the space before it
         self._parts.update(zip(single, self._encode_words([" " + part for part in single]), strict=True))
         mixed = {part: self._split(" " + part) for part in parts.difference(single) if part and part == part.strip()}
@@ -41,8 +39,7 @@ class WordEncoder:
     def _learn_words(self, words: set[str]) -> None:
         new = [word for word in words if word not in self._words]
         if len(self._words) + len(new) > MAX_REMEMBERED:
-            self._words.clear()
-            new = list(words)
+            self._words = {word: self._words[word] for word in words if word in self._words}
         if new:
             self._words.update(zip(new, self._encode_words(new), strict=True))
 
@@ -50,11 +47,12 @@ class WordEncoder:
         """The ids of every text; a null text has none."""
         cut = [(text or "").split(" ") for text in texts]
         needed = set().union(*(parts[1:] for parts in cut))
+        new = needed.difference(self._parts)
+        if len(self._parts) + len(new) > MAX_REMEMBERED:
+            self._parts = {part: self._parts[part] for part in needed if part in self._parts}
+        if new:
+            self._learn(new)
         known = self._parts
-        if not needed <= known.keys():
-            self._learn({part for part in needed if part not in known})
-            if not needed <= known.keys():  # the memory started afresh
-                self._learn(needed)
         found, whole = [], {}  # the rest of each text, and its words that are looked up one by one
         for at, (first, *rest) in enumerate(cut):
             ids = [known[part] for part in rest]
