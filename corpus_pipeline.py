@@ -16,17 +16,12 @@ from crease.llm.queries import tokenizer_file
 from crease.tables import load, scratch_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in the only column of ``ids``."""
-    gone = ids.toDF("gone_id")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language: null texts and texts without a letter."""
     model = language_id.train(docs, tokenizer_file("piece_bpe_32k.model"))
-    found = language_id.identify(docs, model)
-    return _without(docs, found.where("n_letters = 0").select("doc_id"))
+    # whole rows take the place of ids, which may be null or repeated
+    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model, "row")
+    return found.where("n_letters > 0").select("doc_id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +30,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each near-duplicate group, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id IS NULL AND component_id IS NOT NULL OR doc_id != component_id").select("doc_id"))
+    """Of each near-duplicate group, keep the document with the smallest id; null ids come last.
+
+    Documents that share an id, or have none, are told apart by their texts.
+    """
+    digest = F.unhex(F.sha2("text", 256))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest"))
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_column="key")
+    gone = groups.where("doc_id != component_id").select(
+        F.col("doc_id.doc_id").alias("gone_id"), F.col("doc_id.digest").alias("gone_digest")
+    )
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & digest.eqNullSafe(gone["gone_digest"])
+    return docs.join(gone, same, "left_anti")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,10 +75,12 @@ def deduplicate(docs: DataFrame, index: str, id_column: str = "doc_id", text_col
 def distinct_documents(docs: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; of repeated rows, one."""
     marked = deduplicate(docs, index, id_column, text_column)
-    kept = marked.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = marked.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("row_id"))
     rows = rows.withColumn("row_digest", text_digest(f"row.{text_column}"))
-    chosen = rows.join(kept, rows["row_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    # an id may be null or stand for several texts, of which only some stay
+    same = rows["row_id"].eqNullSafe(kept["kept_id"]) & (rows["row_digest"] == kept["kept_digest"])
+    chosen = rows.join(kept, same, "left_semi")
     repeats = chosen.groupBy("row_id", "row_digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     if repeats.isEmpty():
         return chosen.select("row.*")

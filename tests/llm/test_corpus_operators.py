@@ -255,6 +255,32 @@ def test_pipeline_stages(spark, texts, tmp_path):
         assert stage(spark, nothing, "").columns == table.columns and stage(spark, nothing, "").count() == 0
 
 
+def test_pipeline_stages_tell_rows_without_or_with_shared_ids_apart(spark):
+    import corpus_pipeline
+
+    base, other, third = made_up_text(20, 400), made_up_text(21, 400), made_up_text(22, 400)
+    near = base + " end"
+    assert (simhash.fingerprint(base) ^ simhash.fingerprint(near)).bit_count() <= simhash.MAX_BITS
+    stages = dict(corpus_pipeline.STAGES)
+
+    def left(stage, rows):
+        table = spark.createDataFrame([(i, "en", "s", len(t or ""), t) for i, t in rows], "doc_id long, lang string, source string, n_chars long, text string")
+        found = stages[stage](spark, table, "")
+        assert found.columns == table.columns
+        return sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+
+    clean = [(None, other), (None, third), (7, other + " x")]
+    assert left("language_id", [*clean, (None, "123 !"), (None, None), (7, "...")]) == sorted(clean, key=str)
+    # of copies without an id one stays, or none if another has an id
+    apart = [(None, other), (None, third), (7, base)]
+    assert left("exact_dedup", [*apart, (None, other), (None, base), (8, base), (8, near)]) == sorted([*apart, (8, near)], key=str)
+    assert left("near_dedup", [*apart, (None, near), (8, near)]) == sorted(apart, key=str)
+    assert len(left("near_dedup", [(None, base), (None, near), (None, other)])) == 2
+    assert len(left("near_dedup", [(7, base), (7, near), (7, other)])) == 2
+    secret = (None, "password = abcdefgh1")  # a made-up credential
+    assert left("secret_scan", [(None, other), secret]) == sorted([(None, other), (None, "[SECRET]")], key=str)
+
+
 def test_keys_end_where_their_lengths_say():
     # made-up bytes laid out like keys; whatever their length, the lines around them are no part of them
     field = lambda body: len(body).to_bytes(4, "big") + body
