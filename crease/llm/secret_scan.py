@@ -7,7 +7,8 @@ decoded, and reported only if the bytes parse as what they claim to be:
 - ``der``: an ASN.1 sequence whose nested lengths add up exactly and which
   opens like a private key (a small version number, then key material or an
   algorithm name), also inside a PEM block;
-- ``openssh``: the OpenSSH private key container with its length-prefixed fields;
+- ``openssh``: the OpenSSH private key container with its length-prefixed fields,
+  like ``der`` also in lines that are indented or parted by written ``\n`` escapes;
 - ``jwt``: a signed token: a JSON header naming an algorithm, a JSON payload
   and a signature of the length that the algorithm gives.
 
@@ -20,7 +21,6 @@ import base64
 import binascii
 import json
 import re
-from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,8 +37,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-# candidates for decoding; a PEM body is base64 broken into lines
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# base64 that opens like an ASN.1 sequence or an OpenSSH key, at the start of a run or after a written escape such as \n
+KEY_START = re.compile(r"(?:M[A-P]|b3)(?:(?<![A-Za-z0-9+/_-]..)|(?<=\\[nrt]..))[A-Za-z0-9+/_-]{38,}")
+# the next line of a key: line breaks may be indented or written as escapes
+KEY_LINE = re.compile(r"(?:[\x20\t\r\n]|\\+[nrt])*([A-Za-z0-9+/_-]+)")
 ENCODED_HEX = re.compile(r"(?:[0-9a-f]{2}){20,}|(?:[0-9A-F]{2}){20,}")
 TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
@@ -57,19 +59,35 @@ def _decode_base64(text: str) -> bytes | None:
         return None
 
 
-def _decode_run(run: str) -> bytes:
-    """The bytes of a base64 run, without a last character that is too few for a byte."""
-    body = re.sub(r"\s", "", run).rstrip("=")
-    return _decode_base64(body[:-1] if len(body) % 4 == 1 else body) or b""
-
-
-def _end_of(run: str, size: int) -> int:
-    """Where the first ``size`` bytes of a base64 run end, padding included."""
-    digits = (at for at, character in enumerate(run, 1) if character not in "\r\n")
-    end = next(islice(digits, -(-size * 4 // 3) - 1, None), len(run))
-    while run[end : end + 1] == "=":
-        end += 1
-    return end
+def _decode_from(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """Up to ``size`` bytes of the base64 lines that begin at ``start``, and where they end, padding included."""
+    lines, left, end = [], -(-size * 4 // 3), start
+    while left and (line := KEY_LINE.match(text, end)):
+        lines.append(line[1][:left])
+        left -= len(lines[-1])
+        end = line.start(1) + len(lines[-1])
+    for _ in range(2):
+        end += text[end : end + 1] == "="
+    body = "".join(lines)
+    # a last character on its own is too few for a byte
+    return (_decode_base64(body[:-1] if len(body) % 4 == 1 else body) or b"")[:size], end
+
+
+def _key_at(text: str, start: int) -> Span | None:
+    """The private key whose base64 begins at ``start``: its lengths say where it ends, whatever text follows."""
+    opening, _ = _decode_from(text, start, len(OPENSSH_MAGIC))
+    if size := der_size(opening):
+        if size > len(text) - start:
+            return None
+        data, end = _decode_from(text, start, size)
+        return ("der", start, end) if is_der_private_key(data) else None
+    if opening != OPENSSH_MAGIC:
+        return None
+    # its size is known only once the fields are read
+    reach = 4096
+    while not (size := openssh_key_size(_decode_from(text, start, reach)[0])) and reach < len(text) - start:
+        reach *= 2
+    return ("openssh", start, _decode_from(text, start, size)[1]) if size else None
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -164,13 +182,11 @@ def pattern_spans(text: str) -> list[Span]:
 def confirmed_spans(text: str) -> list[Span]:
     """Encoded runs whose decoded bytes have the structure of a key or a signed token."""
     spans: list[Span] = []
-    for m in ENCODED.finditer(text):
-        # text may follow the key without a break, such as the closing line of a PEM block: the key says where it ends
-        data = _decode_run(m[0])
-        if (size := der_size(data)) and is_der_private_key(data[:size]):
-            spans.append(("der", m.start(), m.start() + _end_of(m[0], size)))
-        elif size := openssh_key_size(data):
-            spans.append(("openssh", m.start(), m.start() + _end_of(m[0], size)))
+    at = 0
+    while m := KEY_START.search(text, at):
+        key = _key_at(text, m.start())
+        spans += [key] if key else []
+        at = key[2] if key else m.end()
     for m in ENCODED_HEX.finditer(text):
         if is_der_private_key(bytes.fromhex(m[0])):
             spans.append(("der", m.start(), m.end()))

@@ -296,3 +296,24 @@ def test_keys_end_where_their_lengths_say():
             assert secret_scan.confirmed_spans(f"{opening}{lines}\n-----END PRIVATE KEY-----") == [(kind, len(opening), end)]
             assert secret_scan.confirmed_spans(f"{body}\nnext words") == [(kind, 0, len(body))]
             assert secret_scan.confirmed_spans(base64.b64encode(key[:-9]).decode()) == []
+
+
+def test_keys_in_indented_lines_and_written_escapes():
+    # made-up bytes laid out like keys
+    field = lambda body: len(body).to_bytes(4, "big") + body
+    secret = bytes(range(256)) * 3
+    inner = b"\x02\x01\x00" + b"\x30\x05\x06\x03\x2b\x65\x70" + b"\x04\x82\x03\x00" + secret
+    der = b"\x30\x82" + len(inner).to_bytes(2, "big") + inner
+    openssh = b"openssh-key-v1\x00" + field(b"none") * 2 + field(b"") + b"\x00\x00\x00\x01" + field(b"public") + field(secret * 6)
+    for kind, key in (("der", der), ("openssh", openssh)):
+        body = base64.b64encode(key).decode()
+        lines = [body[i : i + 64] for i in range(0, len(body), 64)]
+        for line_break in ("\n", "\r\n", "\n    ", "\n\t", " \n", " ", "\\n", "\\r\\n", "\\\\n"):
+            opening = f"key: -----BEGIN PRIVATE KEY-----{line_break}"
+            written = line_break.join(lines)
+            text = f"{opening}{written}{line_break}-----END PRIVATE KEY-----{line_break}"
+            size = len(text)
+            found = [(kind, at + len(opening), at + len(opening) + len(written)) for at in (0, size)]
+            assert secret_scan.confirmed_spans(text * 2) == found, (kind, line_break)
+        # other base64 before a key, and a key right after another, hide none
+        assert secret_scan.confirmed_spans(f"{'x' * 44}\n  {body}\n  {body}") == [(kind, 47, 47 + len(body)), (kind, 50 + len(body), 50 + 2 * len(body))]
