@@ -31,6 +31,8 @@ ORDER = 4
 UNIT_BITS = 16
 # n-grams whose probabilities a task holds at once
 SHARD_ROWS = 2_000_000
+# equal rows written out at once
+REPEAT_BLOCK = 100_000
 # one in so many trusted texts is left out of the model and sets the limits instead
 HELD_OUT = 5
 # the limit of a language: this quantile of the perplexities of those texts, and some room above it for other topics
@@ -114,9 +116,15 @@ def probabilities(grams: DataFrame) -> DataFrame:
 
 
 def log_probabilities(docs: DataFrame, table: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """(doc_id, n_symbols, logp): the sum over all n-grams of each document, shard by shard."""
+    """(doc_id, n_symbols, logp): the sum over all n-grams of each document, shard by shard.
+
+    Repeated rows give repeated results, whatever the number of shards.
+    """
     spark = docs.sparkSession
     shards = -(-table.count() // shard_rows) or 1
+    if shards > 1:
+        # ids may be null or repeated: with the text's digest, the parts of one text find each other
+        docs = docs.select(F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")).alias("doc_id"), "text")
     parts = None
     for shard in range(shards):
         held = table.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toPandas().sort_values("gram")
@@ -134,7 +142,18 @@ def log_probabilities(docs: DataFrame, table: DataFrame, shard_rows: int = SHARD
 
         part = map_texts(docs, score, "n_symbols bigint, logp double")
         parts = part if parts is None else parts.unionByName(part)
-    return parts if shards == 1 else parts.groupBy("doc_id").agg(F.max("n_symbols").alias("n_symbols"), F.sum("logp").alias("logp"))
+    if shards == 1:
+        return parts
+    # each of the equal rows added one part per shard
+    rows = F.col("parts") / shards
+    sums = parts.groupBy("doc_id").agg(
+        F.max("n_symbols").alias("n_symbols"), F.sum("logp").alias("logp"), F.count(F.lit(1)).alias("parts")
+    )
+    sums = sums.select("doc_id.doc_id", "n_symbols", (F.col("logp") / rows).alias("logp"), rows.cast("bigint").alias("left"))
+    # in blocks, so that no array grows with the number of equal rows
+    blocks = sums.withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("left") - 1, F.lit(REPEAT_BLOCK).cast("bigint"))))
+    size = F.least(F.col("left") - F.col("first"), F.lit(REPEAT_BLOCK)).cast("int")
+    return blocks.withColumn("copy", F.explode(F.array_repeat(F.lit(0), size))).select("doc_id", "n_symbols", "logp")
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:

@@ -210,6 +210,23 @@ def test_quality_model(spark, docs, empty):
     assert kneser_ney.classify_quality(empty, trusted).count() == 0
 
 
+def test_quality_scores_of_repeated_rows_and_null_ids_do_not_depend_on_shards(spark, monkeypatch):
+    texts = [made_up_text(i, 60) for i in range(30)]
+    rows = [(i, t, "en") for i, t in enumerate(texts)] + [(3, texts[3], "en")] * 4 + [(3, texts[4], "en")]
+    rows += [(None, t, "en") for t in [*texts[:5], texts[0], None, None, ""]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    table = kneser_ney.reliable_checkpoint(kneser_ney.probabilities(kneser_ney.count_ngrams(docs.selectExpr("text", "doc_id < 20 IS TRUE AS trusted"))))
+
+    def scores(**options):
+        found = kneser_ney.log_probabilities(docs, table, **options).collect()
+        return sorted((-1 if r.doc_id is None else r.doc_id, r.n_symbols, round(r.logp, 6)) for r in found)
+
+    whole = scores()
+    assert len(whole) == len(rows) and scores(shard_rows=500) == whole
+    monkeypatch.setattr(kneser_ney, "REPEAT_BLOCK", 2)
+    assert scores(shard_rows=500) == whole
+
+
 def test_secrets_confirmed_by_structure(spark, docs, empty):
     # all credentials here are made up for the test
     part = lambda data: base64.urlsafe_b64encode(data).decode().rstrip("=")
