@@ -185,25 +185,29 @@ def identify(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text
     held = docs.sparkSession.sparkContext.broadcast(model)
     known: dict[str, int] = {}
     scores = [np.zeros((0, len(model.languages)))]
+    # letters of each known word; runs of signs such as ½ or ² have none and do not count
+    lengths = [np.zeros(0, dtype=np.int64)]
 
     def predict(texts: list[str | None]) -> list[list]:
         model = held.value
         split = [words_of(text) for text in texts]
         if len(known) > MAX_REMEMBERED:
             known.clear()
-            scores[0] = scores[0][:0]
+            scores[0], lengths[0] = scores[0][:0], lengths[0][:0]
         new = [word for word in set().union(*split) if word not in known]
         known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-        scores[0] = np.concatenate([scores[0], word_scores(new, model)])
+        sizes = np.array([len(word) if any(map(str.isalpha, word)) else 0 for word in new], dtype=np.int64)
+        scores[0] = np.concatenate([scores[0], word_scores(new, model) * (sizes > 0)[:, None]])
+        lengths[0] = np.concatenate([lengths[0], sizes])
         languages, chances, letters = [], [], []
         for words in split:
-            words = [word for word in words if any(map(str.isalpha, word))] if words and len(words) < 9 else words
-            letters.append(sum(map(len, words)))
-            if not words or not model.languages:
+            at = np.array([known[word] for word in words], dtype=np.int64)
+            letters.append(int(lengths[0][at].sum()))
+            if not letters[-1] or not model.languages:
                 languages.append(UNDETERMINED)
                 chances.append(0.0)
                 continue
-            total = scores[0][[known[word] for word in words]].sum(axis=0)
+            total = scores[0][at].sum(axis=0)
             best = int(total.argmax())
             languages.append(model.languages[best])
             chances.append(float(1 / np.exp(total - total[best]).sum()))

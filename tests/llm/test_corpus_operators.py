@@ -168,6 +168,13 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(empty, vocabulary)).collect()} == {"und"}
 
 
+def test_signs_are_no_letters_however_many(spark):
+    model = language_id.PieceModel({"▁": 0, "a": 1}, ["x", "y"], np.array([[0.5, 0.1], [0.5, 0.9], [0.0, 0.0]]))
+    asked = spark.createDataFrame([(n, "½ " * n) for n in (1, 8, 9, 50)] + [(100, "½ " * 50 + "a")], "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.n_letters) for r in language_id.identify(asked, model).collect()}
+    assert found == {1: ("und", 0), 8: ("und", 0), 9: ("und", 0), 50: ("und", 0), 100: ("x", 1)}
+
+
 def test_word_probability_sums_all_segmentations():
     pieces = {"▁": 0, "▁a": 1, "a": 2, "b": 3, "ab": 4}
     p = np.array([[0.1], [0.2], [0.3], [0.25], [0.15], [0.0]])
