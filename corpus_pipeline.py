@@ -17,11 +17,13 @@ from crease.tables import load, scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: null texts and texts without a letter."""
+    """Drop documents without any language, null texts and texts without a letter; fill in languages that are null."""
     model = language_id.train(docs, tokenizer_file("piece_bpe_32k.model"))
     # whole rows take the place of ids, which may be null or repeated
     found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model, "row")
-    return found.where("n_letters > 0").select("doc_id.*")
+    # without any labelled text nothing can be predicted, and a null stays
+    lang = F.coalesce("doc_id.lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))
+    return found.where("n_letters > 0").select("doc_id.*", lang.alias("found_lang")).withColumn("lang", F.col("found_lang")).drop("found_lang")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -305,6 +305,20 @@ def test_pipeline_stages_tell_rows_without_or_with_shared_ids_apart(spark):
     assert left("secret_scan", [(None, other), secret]) == sorted([(None, other), (None, "[SECRET]")], key=str)
 
 
+def test_pipeline_fills_in_missing_languages(spark):
+    import corpus_pipeline
+
+    samples = {"en": "the house and the garden with the old tree", "de": "das haus und der garten mit dem alten baum"}
+    rows = [(i, k, t) for i in range(3) for k, t in samples.items()]
+    rows += [(10, None, "The tree and the house"), (11, None, "Der Baum und das Haus"), (12, "fr", "the garden"), (13, None, "12")]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = corpus_pipeline.identify_language(spark, table, "")
+    assert found.columns == table.columns
+    assert {r.doc_id: r.lang for r in found.where("doc_id > 9").collect()} == {10: "en", 11: "de", 12: "fr"}
+    unlabelled = table.withColumn("lang", table["lang"].substr(9, 0)).where("lang IS NULL")
+    assert {r.lang for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()} == {None}
+
+
 def test_keys_end_where_their_lengths_say():
     # made-up bytes laid out like keys; whatever their length, the lines around them are no part of them
     field = lambda body: len(body).to_bytes(4, "big") + body
