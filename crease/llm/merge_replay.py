@@ -18,15 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.batches import map_texts
-from crease.llm.tokens import WordEncoder
+from crease.llm.tokens import WordEncoder, shared_encoder
 
 NEVER = np.int64(1) << 40
 # words laid out at once; bounds the memory of a task
 BLOCK_WORDS = 60_000
 
-# one replay per Python worker and vocabulary, so that later tasks find its words
-_encoders: dict[int, WordEncoder] = {}
-
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """The ranks of a vocabulary file: a base64 token and its rank per line."""
@@ -127,10 +124,7 @@ class MergeReplay:
 
 
 def _encoder(content: bytes) -> WordEncoder:
-    key = hash(content)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(MergeReplay(read_ranks(content)).encode_words)
-    return _encoders[key]
+    return shared_encoder(("ranks", hash(content)), lambda: WordEncoder(MergeReplay(read_ranks(content)).encode_words))
 
 
 def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -14,7 +14,6 @@ documents is packed together, longest piece first.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crease.llm.tokens import WordEncoder
+from crease.llm.tokens import library_encoder
 
 CAPACITY = 2048
 END_OF_TEXT = 1
 # documents encoded at once
 BATCH_ROWS = 1000
 
-# one encoder per Python worker and vocabulary, so that later tasks find its words
-_encoders: dict[int, WordEncoder] = {}
-
 # (row of the batch's ids, start, length, tokens of the document, ids)
 Piece = tuple[object, int, int, int, bytes]
 
@@ -84,22 +80,6 @@ class HarmonicPacker:
         return bins
 
 
-def _encoder(vocabulary: str) -> WordEncoder:
-    from tokenizers import Tokenizer
-
-    key = hash(vocabulary)
-    if key not in _encoders:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode_words(words: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [struct.pack(f"<{len(word)}I", *word.ids) for word in found]
-
-        _encoders[key] = WordEncoder(encode_words)
-    return _encoders[key]
-
-
 def pack_documents(
     docs: DataFrame,
     vocabulary_file: str,
@@ -125,7 +105,7 @@ def pack_documents(
     arrow = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _encoder(vocabulary.value), HarmonicPacker(capacity)
+        encoder, packer = library_encoder(vocabulary.value), HarmonicPacker(capacity)
         end = np.array([end_of_text], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
