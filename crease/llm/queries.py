@@ -6,7 +6,9 @@ Digests stand for values that are too long for a report: texts, ids, spans.
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from crease.llm import (
     repeated_passages,
     secret_scan,
     simhash,
+    token_files,
+    whitening,
 )
-from crease.tables import load
+from crease.tables import load, scratch_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -96,3 +100,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written(patterns), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the token ids of every document lie in the binary files, as read back from these."""
+    place = scratch_path(spark, "token_files")
+    token_files.write_token_files(load(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), place)
+    summary = lambda ids: (len(ids), zlib.crc32(np.asarray(ids, dtype="<u4").tobytes()))
+    return token_files.map_documents(spark, place, summary, "n_tokens bigint, ids_crc32 bigint")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the strongest uncorrelated components, in units of their deviation."""
+    found = whitening.whiten(load(spark, folder, "embeddings"))
+    # beyond about a million vectors a deviation may outgrow a long; it is null then
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
