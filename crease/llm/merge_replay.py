@@ -22,7 +22,9 @@ from crease.llm.tokens import WordEncoder, shared_encoder
 
 NEVER = np.int64(1) << 40
 # words laid out at once; bounds the memory of a task
-BLOCK_WORDS = 60_000
+BLOCK_WORDS = 20_000
+# distinct words that a worker remembers
+REMEMBERED_WORDS = 500_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -124,7 +126,7 @@ class MergeReplay:
 
 
 def _encoder(content: bytes) -> WordEncoder:
-    return shared_encoder(("ranks", hash(content)), lambda: WordEncoder(MergeReplay(read_ranks(content)).encode_words))
+    return shared_encoder(("ranks", hash(content)), lambda: WordEncoder(MergeReplay(read_ranks(content)).encode_words, remembered_words=REMEMBERED_WORDS))
 
 
 def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
