@@ -23,7 +23,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model, "row")
     # without any labelled text nothing can be predicted, and a null stays
     lang = F.coalesce("doc_id.lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))
-    return found.where("n_letters > 0").select("doc_id.*", lang.alias("found_lang")).withColumn("lang", F.col("found_lang")).drop("found_lang")
+    columns = [lang.alias(c) if c == "lang" else F.col("doc_id")[c].alias(c) for c in docs.columns]
+    return found.where("n_letters > 0").select(columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
