@@ -7,6 +7,8 @@ than ``concat_ws`` or ``format_string``, which would drop or print nulls.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,6 +87,20 @@ def recorded_margin(by_runs: Column | str = "win_by_runs", by_wickets: Column |
     )
 
 
+@functools.cache
+def _further_folds() -> dict[str, str]:
+    """Lower-case letters that case-folding still changes, such as ß and ς, and what they become."""
+    letters = (chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    return {c: c.casefold() for c in letters if c == c.lower() != c.casefold()}
+
+
+def _case_folded(text: Column) -> Column:
+    folds = _further_folds()
+    single = {c: f for c, f in folds.items() if len(f) == 1}
+    key = F.translate(F.lower(text), "".join(single), "".join(single.values()))
+    return functools.reduce(lambda k, c: F.replace(k, F.lit(c), F.lit(folds[c])), folds.keys() - single.keys(), key)
+
+
 def name_key(name: Column | str) -> Column:
     """Comparison key for team spellings.
 
@@ -92,8 +108,7 @@ def name_key(name: Column | str) -> Column:
     else is changed. An empty name has no key.
     """
     collapsed = F.trim(F.regexp_replace(_col(name), r"(?U)\s+", " "))
-    # lower-casing leaves these two letters apart from what they fold to
-    key = F.replace(F.replace(F.lower(collapsed), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+    key = _case_folded(collapsed)
     return F.when(key == F.lit(""), F.lit(None).cast("string")).otherwise(key)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.operators.outcomes import REPORT_COLUMNS, match_results
+from crease.operators.innings import innings_totals
+from crease.operators.outcomes import REPORT_COLUMNS, match_results, report_from_totals
 from crease.operators.quality import apply_team_names, dedupe_deliveries, team_name_map
 from crease.tables import broadcast_if_small
 
@@ -54,3 +55,30 @@ def results_changed_by_corrections(deliveries: DataFrame, matches: DataFrame, te
     counts = after.unionByName(before).groupBy(*REPORT_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0")
     version = F.when(F.col("n") > 0, "after").otherwise("before").alias("version")
     return counts.select(version, *REPORT_COLUMNS, F.explode(F.sequence(F.lit(1), F.abs("n").cast("int")))).drop("col")
+
+
+def season_results_as_published(deliveries: DataFrame, matches: DataFrame, updates: DataFrame) -> DataFrame:
+    """The match report of each season as it stood when the season ended.
+
+    A season ends at midnight (UTC) after its last recorded match day. Only the
+    versions of its records that were valid then count, and only balls logged
+    before; nothing that came later changes the rows. A record that lacks
+    balls at that time has no row.
+    """
+    ends = matches.groupBy(F.col("season").alias("ended")).agg(
+        F.to_timestamp(F.date_add(F.max("date"), 1)).alias("cutoff")
+    )
+    history = match_record_history(matches, updates).join(broadcast_if_small(ends), F.col("season") == F.col("ended"))
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("cutoff"))
+    valid = history.where(started & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("cutoff"))))
+    # a match may have records in several seasons, each with the balls known at its own end
+    key = F.concat_ws(":", "season", "match_id")
+    records = valid.withColumn("match_id", key).select(*matches.columns)
+    wanted = broadcast_if_small(valid.select("match_id", "cutoff", key.alias("report_id")).distinct())
+    known = deliveries.join(wanted, "match_id").where(F.col("logged_at") < F.col("cutoff"))
+    report = report_from_totals(innings_totals(known.drop("match_id").withColumnRenamed("report_id", "match_id")), records, strict=False)
+    return report.select(
+        F.substring_index("match_id", ":", 1).cast("int").alias("season"),
+        F.substring_index("match_id", ":", -1).alias("match_id"),
+        *REPORT_COLUMNS[1:],
+    )

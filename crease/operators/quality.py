@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.cricket import legal_ball, name_key, recorded_margin
 from crease.operators.outcomes import attach_matches, decide_outcomes
-from crease.tables import broadcast_if_small
+from crease.tables import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 BALL_KEY = ("match_id", "inning", "over", "ball", "batsman", "non_striker", "bowler")
 
@@ -34,6 +34,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
     return cond
 
 
+def _marked_unknown(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """``deliveries`` with ``_unknown``: whether no record has the ball's match; the balls are never shuffled for it."""
+    recorded = matches.select("match_id").distinct()
+    if recorded.count() <= BROADCAST_ROW_LIMIT:
+        marks = F.broadcast(recorded.withColumn("_mark", F.lit(True)))
+        return deliveries.join(marks, "match_id", "left").withColumn("_unknown", F.col("_mark").isNull())
+    # the ids without a record are few, however many have one
+    unknown = deliveries.select("match_id").distinct().join(recorded, "match_id", "left_anti")
+    marked = deliveries.join(broadcast_if_small(unknown.withColumn("_mark", F.lit(True))), "match_id", "left")
+    return marked.withColumn("_unknown", F.col("_mark").isNotNull() | F.col("match_id").isNull())
+
+
 def delivery_rule_checks(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Every ball with ``broken``, the array of consistency rules it breaks.
 
@@ -42,9 +54,7 @@ def delivery_rule_checks(deliveries: DataFrame, matches: DataFrame) -> DataFrame
     any run column below 0; super_over_flag: is_super_over is not 1 exactly
     for innings 3 and 4; unknown_match: no match record has the id.
     """
-    # the ids without a record are few, so the balls need not be shuffled to find theirs
-    unknown = deliveries.select("match_id").distinct().join(matches.select("match_id"), "match_id", "left_anti")
-    balls = deliveries.join(broadcast_if_small(unknown.withColumn("_unknown", F.lit(True))), "match_id", "left")
+    balls = _marked_unknown(deliveries, matches)
     extras = sum(F.col(c) for c in ("wide_runs", "bye_runs", "legbye_runs", "noball_runs", "penalty_runs"))
     negative = None
     for c in RUN_COLUMNS:
@@ -57,7 +67,7 @@ def delivery_rule_checks(deliveries: DataFrame, matches: DataFrame) -> DataFrame
         ("total_sum", F.col("total_runs") != F.col("batsman_runs") + F.col("extra_runs")),
         ("negative_runs", negative),
         ("super_over_flag", (F.col("is_super_over") == 1) != super_inning),
-        ("unknown_match", F.col("_unknown").isNotNull() | F.col("match_id").isNull()),
+        ("unknown_match", F.col("_unknown")),
     ]
     broken = F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),

@@ -12,7 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import contests, corrections, history, innings, league, match_records, progress, quality, scoring, sketches
+from crease.operators import (
+    assignment,
+    contests,
+    corrections,
+    history,
+    innings,
+    league,
+    match_records,
+    progress,
+    quality,
+    scoring,
+    sketches,
+    subtotals,
+    targets,
+)
 from crease.operators.outcomes import REPORT_COLUMNS, attach_matches, match_outcomes, report_from_totals
 from crease.operators.outcomes import match_results as report
 from crease.plans import report_jobs
@@ -577,3 +591,27 @@ def team_elo_ratings_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Elo rating of every team in every season, each season starting afresh."""
     (m,) = _tables(spark, folder, "matches")
     return match_records.team_elo_ratings_by_season(m)
+
+
+def rain_revised_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """What the chasing side needs in rain-hit matches if play ends early, by overs and wickets left."""
+    d, m = _tables(spark, folder, "deliveries", "matches")
+    return targets.rain_revised_targets(d, m)
+
+
+def unassigned_ball_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The match of every ball that the feed could not assign, found by players and time."""
+    (d,) = _tables(spark, folder, "deliveries")
+    return assignment.unassigned_ball_matches(d)
+
+
+def scoring_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, wickets and players by season, team and venue, with all subtotals."""
+    d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
+    return subtotals.scoring_subtotals(d, m, t)
+
+
+def season_results_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's match report as it stood when the season ended."""
+    d, m, u = _tables(spark, folder, "deliveries", "matches", "match_updates")
+    return corrections.season_results_as_published(d, m, u)

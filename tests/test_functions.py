@@ -59,3 +59,9 @@ def test_result_and_name_keys(spark):
         (False, "harbor hawks"),
         (False, None),
     ]
+
+
+def test_name_keys_fold_case_like_python(spark):
+    names = ["Straße", "ΟΔΟΣ", "Oſlo", "µ", "ﬁnal ﬃ", "ŉ", "ᏸ", "ǰ", "Ünited 🎉 Êlite", "plain"]
+    found = spark.createDataFrame([(n,) for n in names], "name string").select(name_key("name")).collect()
+    assert [r[0] for r in found] == [n.casefold() for n in names]

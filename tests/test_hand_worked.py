@@ -8,10 +8,15 @@ level, won by Reds in a super over. Match 3: abandoned, recorded twice. Match
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import math
 from collections import Counter
 
 import pytest
 
+from crease.operators.corrections import match_record_history
+from crease.operators.innings import all_pairs
+from crease.operators.outcomes import match_results
 from crease.plans import jobs
 from tests.fixtures import T0, ball, deliveries_df, match, matches_df
 
@@ -41,6 +46,23 @@ MATCHES = [
 ]
 
 EXPECTED = {
+    # innings 1 and 3 bat first in their pair; a ball outside the four innings is left out
+    jobs.innings_deliveries: [
+        (1, 1, 1, "Reds", 4, 0), (1, 1, 1, "Reds", 6, 0), (1, 1, 1, "Reds", 1, 0), (1, 1, 1, "Reds", 0, 1),
+        (1, 2, 2, "Blues", 4, 0), (1, 2, 2, "Blues", 2, 0), (1, 2, 2, "Blues", 0, 1), (2, 1, 1, "Blues", 2, 0),
+        (2, 2, 2, "Reds", 2, 0), (2, 3, 1, "Blues", 1, 0), (2, 4, 2, "Reds", 6, 0), (4, 1, 1, "Reds", 3, 0),
+        (4, 2, 2, "Blues", 1, 0), (0, 1, 1, "Reds", 3, 0),
+    ],
+    jobs.batsman_bowler_matchups: [
+        ("Ann", "Bob", 4, 13, 1, 2, 1), ("Ann", "Dan", 3, 11, 0, 1, 0), ("Cat", "Dan", 3, 5, 1, 1, 0),
+        ("Cat", "Eve", 2, 3, 0, 0, 0), ("Cat", "Bob", 1, 1, 0, 0, 0),
+    ],
+    jobs.death_over_bowling: [("Bob", 1, 0, 1, 0.0)],
+    jobs.highest_partnerships: [
+        (1, 1, 1, 1, 11, 4, True), (2, 1, 2, 1, 6, 3, True), (2, 2, 4, 1, 6, 1, False), (4, 4, 1, 1, 3, 1, False),
+        (4, 0, 1, 1, 3, 1, False), (6, 2, 1, 1, 2, 1, False), (6, 2, 2, 1, 2, 1, False), (8, 2, 3, 1, 1, 1, False),
+        (8, 4, 2, 1, 1, 1, False),
+    ],
     jobs.result_audit: [(1, "Reds", "Blues", "5 runs", "3 wickets")],
     jobs.late_balls: [(1, 1, 86.0)],
     jobs.batting_scorecard: [
@@ -149,3 +171,66 @@ def test_gaps_in_the_feed(spark, tmp_path):
     path = _save(spark, tmp_path, [*full, *full, *part, ball(1, 1, "Reds", 1, over=5, number=2)], MATCHES)
     found = {(r.over, r.last_ball, tuple(r.missing_balls), r.legal_balls_short) for r in jobs.feed_gaps(spark, path).collect()}
     assert found == {(2, 5, (2, 3), 4), (3, 0, (), 6), (4, 0, (), 6), (5, 2, (1,), 0)}
+
+
+def test_innings_and_fielders(spark, tmp_path):
+    fielded = lambda kind, who: (*ball(1, 1, "Reds", 0, kind, dismissed="Ann")[:20], who, T0)
+    rows = [fielded("caught", "Kim"), fielded(" Caught", "Kim"), fielded("run out", "Kim"), fielded("stumped", "sub (Lee)")]
+    rows += [fielded("caught", " "), fielded("", "Kim"), fielded("caught", None), fielded("lbw", "Kim"), ball(1, 5, "Reds", 1)]
+    path = _save(spark, tmp_path, rows, MATCHES)
+    assert _rows(jobs.fielding_dismissals(spark, path)) == Counter([("Kim", 2, 1, 0, 4), ("sub (Lee)", 0, 0, 1, 1)])
+    found = _rows(jobs.innings_deliveries(spark, path))
+    assert found == Counter({(1, 1, 1, "Reds", 0, 1): 7, (1, 1, 1, "Reds", 0, 0): 1})
+
+
+def test_revised_targets_equal_a_plain_recursion(spark, tmp_path):
+    legal = {1: (24, 2, 6), 19: (40, 3, 12), 20: (9, 9, 6)}  # over: runs, wickets, legal balls
+    balls = []
+    for over, (runs, wickets, count) in legal.items():
+        for i in range(count):
+            kind, scored = " " if i < wickets else "", runs - 1 if i == 0 else i == 1
+            balls.append(ball(1 + i // 6, 1, "Reds", int(scored), kind, over=over, number=1 + i % 6))
+    balls += [ball(1, 1, "Reds", 2, over=1, number=7, wide=2), ball(0, 1, "Reds", 99), ball(1, 2, "Blues", 99), ball(1, 1, "Reds", 99, over=21)]
+    records = [match(i, "Reds", "Blues", "normal", i % 2, "Reds", 1, 0) for i in (1, 2, 3)]
+
+    @functools.cache
+    def expected(balls_left, wickets_left):
+        if not balls_left or not wickets_left:
+            return 0.0
+        runs, wickets, count = legal.get(20 - (balls_left - 1) // 6, (0, 0, 1))
+        runs += 2 * (balls_left > 114)
+        out = min(1, wickets / count)
+        return runs / count + out * expected(balls_left - 1, wickets_left - 1) + (1 - out) * expected(balls_left - 1, wickets_left)
+
+    found = jobs.rain_revised_targets(spark, _save(spark, tmp_path, balls, records)).collect()
+    scored = sum(b[17] for b in balls if b[0] == 1 and b[1] == 1 and b[4] < 21)
+    assert len(found) == 190 and {r.match_id for r in found} == {1} and {r.first_innings_runs for r in found} == {scored}
+    for r in found:
+        par = scored * (1 - expected(6 * r.overs_left, r.wickets_left) / expected(120, 10))
+        assert r.par_runs == pytest.approx(par) and r.target == math.floor(r.par_runs) + 1
+
+
+def test_balls_find_their_match_by_players_and_time(spark, tmp_path):
+    hours = lambda h: T0 + dt.timedelta(hours=h)
+    known = [ball(m, 1, "Reds", 1, batsman="Ann", bowler="Bob", number=m, logged_at=hours(h)) for m, h in ((1, 0), (2, 80), (3, 100))]
+    cases = {-0.1: (0, None, None), 0: (1, 1, True), 72: (1, 1, True), 72.1: (0, None, None), 90: (1, 2, False), 120: (2, None, None), 160: (1, 3, False)}
+    lost = [ball(0, 1, "Reds", 4, batsman="Ann", bowler="Bob", logged_at=hours(h)) for h in cases]
+    others = [ball(0, 1, "Reds", 4, batsman="Bob", bowler="Ann"), ball(0, 2, "Reds", 4, batsman="Ann", bowler="Bob")]
+    found = jobs.unassigned_ball_matches(spark, _save(spark, tmp_path, [*known, *lost, *lost, *others], MATCHES)).collect()
+    assert len(found) == len(cases) + 2
+    ours = {r.logged_at: (r.fitting_matches, r.found_match_id, r.place_taken) for r in found if r.batsman == "Ann" and r.inning == 1}
+    assert ours == {hours(h): expected for h, expected in cases.items()}
+
+
+def test_reports_as_published_are_reports_of_what_was_known_then(spark, sf001):
+    deliveries, matches, updates = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("deliveries", "matches", "match_updates"))
+    expected = Counter()
+    for season, last in matches.groupBy("season").agg({"date": "max"}).collect():
+        end = dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1)
+        balls = deliveries.where(deliveries.logged_at < end)
+        history = match_record_history(matches, updates).where(f"season = {season}")
+        valid = history.where((history.valid_from.isNull() | (history.valid_from <= end)) & (history.valid_to.isNull() | (history.valid_to > end)))
+        paired = all_pairs(balls).select("match_id").distinct()
+        decided = valid.join(paired, "match_id", "left_semi").unionByName(valid.where("result = 'no result'").join(paired, "match_id", "left_anti"))
+        expected += Counter((season, *row) for row in match_results(balls, decided.select(matches.columns)).collect())
+    assert expected and _rows(jobs.season_results_as_published(spark, sf001)) == expected
