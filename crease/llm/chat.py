@@ -52,6 +52,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
         running.join(lengths, running["conv_id"].eqNullSafe(lengths["id"]))
         .where("n < n_turns")
         .select(F.col("n").alias("n_turns"), "p1", "p2")
+        .distinct()  # combined before the shuffle: very many conversations may begin alike
     )
     distinct = whole.groupBy("n_turns", "p1", "p2").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_copies"))
     return distinct.join(beginnings, ["n_turns", "p1", "p2"], "left_anti").select("conv_id", "n_turns", "n_copies")
