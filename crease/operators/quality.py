@@ -253,6 +253,13 @@ def team_name_map(deliveries: DataFrame, matches: DataFrame, team_names: DataFra
     )
 
 
+def spelling_map(df: DataFrame, columns: list[str], team_names: DataFrame) -> DataFrame:
+    """(raw_name, clean_name) as in ``team_name_map``, for the spellings in ``columns`` of one table."""
+    spellings = df.select(F.explode(F.array(*columns)).alias("raw_name")).dropna().distinct()
+    clean = F.coalesce(F.col("team_name"), F.trim(F.col("raw_name"))).alias("clean_name")
+    return resolve_names(spellings, team_names).select("raw_name", clean)
+
+
 def apply_team_names(df: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
     """Replace the team spellings in ``columns`` using a (raw_name, clean_name) map.
 
@@ -298,6 +305,7 @@ __all__ = [
     "orphan_deliveries",
     "resolve_names",
     "result_audit",
+    "spelling_map",
     "split_deliveries",
     "team_name_map",
     "unknown_team_names",

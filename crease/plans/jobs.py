@@ -16,12 +16,14 @@ from crease.operators import (
     assignment,
     contests,
     corrections,
+    features,
     history,
     innings,
     league,
     match_records,
     progress,
     quality,
+    scorecards,
     scoring,
     sketches,
     subtotals,
@@ -615,3 +617,17 @@ def season_results_as_published(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's match report as it stood when the season ended."""
     d, m, u = _tables(spark, folder, "deliveries", "matches", "match_updates")
     return corrections.season_results_as_published(d, m, u)
+
+
+def match_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    """The full scorecard of every innings, written as JSON documents and read back."""
+    d, t = _tables(spark, folder, "deliveries", "team_names")
+    cards, path = scorecards.match_scorecards(d, t), scratch_path(spark, "match_scorecards")
+    cards.write.json(path)
+    return spark.read.schema(cards.schema).json(path)
+
+
+def pre_match_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of both teams and the venue before each match, for forecasting winners."""
+    d, m, t = _tables(spark, folder, "deliveries", "matches", "team_names")
+    return features.pre_match_features(d, m, t)
