@@ -51,6 +51,13 @@ def live_match_results_stream(spark: SparkSession, folder: str) -> DataFrame:
     return live.finish_live_match_results(spark, totals, matches)
 
 
+def silent_feed_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for unfinished innings whose feed fell silent for more than ten minutes, from the ball stream."""
+    balls = _stream_of(spark, folder, "deliveries")
+    alerts = _run(spark, lambda o, c: live.start_silent_feed_alerts(balls, o, c, available_now=True), "silent_feed", live.MATCH_KEYS)
+    return live.due_alerts(alerts)
+
+
 def runs_per_window_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Runs and balls per match and ten-minute window of feed time."""
     balls = _stream_of(spark, folder, "deliveries")

@@ -31,7 +31,8 @@ from crease.functions.cricket import is_wicket_ball
 from crease.operators.innings import innings_totals
 from crease.operators.outcomes import report_from_totals
 from crease.sources.lines import parse_delivery_lines, flag_header_lines
-from crease.sources.versions import current_rows, version_path, write_version
+from crease.operators.silences import SILENT_MINUTES, feed_silences, watched_balls
+from crease.sources.versions import newest_rows, split_versions, version_path, write_version
 from crease.tables import broadcast_if_small, reliable_checkpoint
 
 WINDOW = "10 minutes"
@@ -81,6 +82,22 @@ SCORE_KEYS = ["match_id", "inning", "batting_team"]
 WINDOW_KEYS = ["match_id", "window_start"]
 MATCH_KEYS = ["match_id"]
 
+# The innings totals that the live report keeps.
+TOTALS = (
+    StructType()
+    .add("match_id", "long")
+    .add("inning", "integer")
+    .add("batting_team", "string")
+    .add("runs", "long")
+    .add("wickets", "integer")
+)
+
+
+def _written_matches(spark: SparkSession, path: str, version: int, schema: StructType) -> DataFrame:
+    """The matches that one version of a table has rows of."""
+    written = spark.read.schema(schema).parquet(version_path(path, version))
+    return broadcast_if_small(written.select("match_id").distinct(), save=False)
+
 
 # --- live innings scores ---------------------------------------------------------------------
 
@@ -119,8 +136,9 @@ def start_live_match_results(
     """Keep the report at ``output`` current as balls arrive.
 
     The stream keeps innings totals in its state. Each micro-batch stores the
-    totals that changed (at ``totals_output``, by default beside the report)
-    and decides only the matches they belong to; the first one also reports
+    totals that changed (at ``totals_output``, by default beside the report),
+    reads those of the same matches from a few folders there and decides only
+    these matches; the first one also reports
     the records without balls. While balls are arriving a match may lack an
     innings; its rows wait until the innings comes
     (``finish_live_match_results`` applies the strict rule to the final totals).
@@ -129,13 +147,12 @@ def start_live_match_results(
     totals_path = totals_output or output.rstrip("/") + "_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, totals_path, batch_id)
-        totals, records = current_rows(spark, totals_path, SCORE_KEYS), matches
+        write_version(batch, totals_path, batch_id, split_by="match_id")
+        only, records = None, matches
         if batch_id > 0:
-            changed = spark.read.parquet(version_path(totals_path, batch_id)).select("match_id").distinct()
-            changed = broadcast_if_small(changed, save=False)
-            totals = totals.join(changed, "match_id", "left_semi")
-            records = matches.join(changed, "match_id", "left_semi")
+            changed = _written_matches(spark, totals_path, batch_id, TOTALS)
+            only, records = ("match_id", changed), matches.join(changed, "match_id", "left_semi")
+        totals = newest_rows(split_versions(spark, totals_path, TOTALS, only), SCORE_KEYS)
         write_version(report_from_totals(totals, records, strict=False), output, batch_id)
 
     writer = innings_totals(balls).writeStream.outputMode("update").foreachBatch(write)
@@ -144,7 +161,46 @@ def start_live_match_results(
 
 def finish_live_match_results(spark: SparkSession, totals_output: str, matches: DataFrame) -> DataFrame:
     """The report from the stored final totals, failing on a match that cannot be decided."""
-    return report_from_totals(current_rows(spark, totals_output, SCORE_KEYS), matches, strict=True)
+    totals = newest_rows(split_versions(spark, totals_output, TOTALS), SCORE_KEYS)
+    return report_from_totals(totals, matches, strict=True)
+
+
+# --- silent feeds ------------------------------------------------------------------------------
+
+
+def start_silent_feed_alerts(
+    balls: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    balls_output: str | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the table at ``output`` equal to the silences of the feed (``feed_silences``).
+
+    Each micro-batch stores its balls (at ``balls_output``, by default beside
+    the alerts) and finds the silences of their matches anew from all balls
+    stored of these, so late balls also take back alerts. A replayed batch
+    replaces its own balls and alerts. The newest ball of an innings opens a
+    silence at once; ``due_alerts`` tells which ones have lasted long enough.
+    """
+    spark = balls.sparkSession
+    balls_path = balls_output or output.rstrip("/") + "_balls"
+    schema = balls.schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_version(watched_balls(batch), balls_path, batch_id, split_by="match_id")
+        changed = _written_matches(spark, balls_path, batch_id, schema)
+        known = split_versions(spark, balls_path, schema, ("match_id", changed)).select(schema.names)
+        write_version(feed_silences(known), output, batch_id, removed=changed)
+
+    return _start(balls.writeStream.foreachBatch(write), checkpoint, available_now, None, interval)
+
+
+def due_alerts(silences: DataFrame, now: F.Column | None = None, minutes: int = SILENT_MINUTES) -> DataFrame:
+    """The silences that have lasted more than ``minutes`` at the time ``now`` (by default, the present)."""
+    now = F.current_timestamp() if now is None else now
+    return silences.where(F.coalesce("resumed_at", now) > F.col("silent_since") + F.make_dt_interval(mins=F.lit(minutes)))
 
 
 # --- runs per feed-time window ---------------------------------------------------------------

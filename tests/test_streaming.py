@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from crease.operators.outcomes import match_results
 from crease.operators.quality import dedupe_deliveries
+from crease.operators.silences import feed_silences
 from crease.plans.report_jobs import merge_match_updates
 from crease.sources.lines import load_delivery_lines
 from crease.sources.versions import current_rows
 from crease.streaming import live
 from crease.tables import load
+from tests.fixtures import T0, ball, deliveries_df, matches_df
 
 
 def _split_into_files(df, folder, parts, key):
@@ -112,9 +115,52 @@ def test_runs_per_window_and_scores_equal_batch(spark, sf001, scratch_dir):
         assert _bag(current_rows(spark, out, keys)) == _bag(batch)
 
 
-def test_row_fingerprint_separates_near_rows(spark):
-    import datetime as dt
+def test_silent_feed_alerts_survive_restart_and_late_balls(spark, sf0001, scratch_dir):
+    balls = load(spark, sf0001, "deliveries")
+    src = os.path.join(scratch_dir, "balls")
+    # every file has balls of all matches, so later ones take back silences found before
+    _split_into_files(balls, src, 3, "logged_at")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _run_in_two_halves(live.start_silent_feed_alerts, src, balls.schema, spark, ckpt, out)
+    want = _bag(feed_silences(balls))
+    assert want and _bag(current_rows(spark, out, live.MATCH_KEYS)) == want
+
+
+def test_silences_of_a_small_innings(spark):
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    rows = [
+        ball(1, 1, "A", 4, number=1, logged_at=at(0)),
+        ball(1, 1, "A", 1, number=2, logged_at=at(10)),  # exactly ten minutes later
+        ball(1, 1, "A", 1, " ", number=3, logged_at=at(21)),
+        ball(1, 2, "B", 5, number=1, logged_at=at(30)),
+        ball(1, 2, "B", 4, number=2, logged_at=at(45)),  # passes the six runs
+        ball(1, 2, "B", 0, number=2, logged_at=at(60)),  # sent again: it was no run
+        ball(0, 1, "A", 4, logged_at=at(0)),
+    ]
+    found = feed_silences(deliveries_df(spark, rows + rows[:2]))
+    want = {(1, 1, at(10), at(21), 2, 0), (1, 1, at(21), None, 3, 1), (1, 2, at(30), at(45), 1, 0), (1, 2, at(60), None, 2, 0)}
+    assert _bag(found) == Counter(want)
+    due = live.due_alerts(found, F.lit(at(65)))
+    assert _bag(due) == Counter(row for row in want if row[2] != at(60))
+    assert feed_silences(deliveries_df(spark, [])).count() == 0
 
+
+def test_streams_of_empty_tables(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "balls")
+    deliveries_df(spark, []).write.parquet(src)
+    stream = live.read_stream(spark, src, deliveries_df(spark, []).schema)
+    out = os.path.join(scratch_dir, "alerts")
+    live.start_silent_feed_alerts(stream, out, os.path.join(scratch_dir, "c1"), available_now=True).awaitTermination()
+    assert current_rows(spark, out, live.MATCH_KEYS).count() == 0
+    totals = os.path.join(scratch_dir, "totals")
+    matches = matches_df(spark, [])
+    live.start_live_match_results(
+        stream, matches, os.path.join(scratch_dir, "report"), os.path.join(scratch_dir, "c2"), available_now=True, totals_output=totals
+    ).awaitTermination()
+    assert live.finish_live_match_results(spark, totals, matches).count() == 0
+
+
+def test_row_fingerprint_separates_near_rows(spark):
     rows = [
         (1, "a", None, dt.datetime(2020, 1, 1, 0, 0, 0, 1)),
         (1, "a", None, dt.datetime(2020, 1, 1, 0, 0, 0, 1)),
