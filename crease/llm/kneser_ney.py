@@ -10,9 +10,10 @@ would find them too familiar.
 An n-gram of four characters is one 64-bit number, so its beginning and its
 end are bit operations, and counts, discounts and probabilities are joins and
 groupings of numbers. They give the probability of every n-gram that occurs in
-the documents at all. To score, this table is split by hash into shards of
-bounded size; each goes to the tasks in turn, which add up the log
-probabilities that it holds for the n-grams of each document.
+the documents at all. To score, documents are dealt into blocks, and the
+different n-grams of each block are joined with this table. The texts of a
+block then follow the probabilities they need through the same task, which
+adds them up per document. No table is ever held whole.
 """
 
 from __future__ import annotations
@@ -23,16 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from crease.llm.batches import map_texts
+from crease.llm.batches import BATCH_ROWS
 from crease.tables import broadcast_if_small, reliable_checkpoint
 
 ORDER = 4
 UNIT_BITS = 16
-# n-grams whose probabilities a task holds at once
-SHARD_ROWS = 2_000_000
-# equal rows written out at once
-REPEAT_BLOCK = 100_000
+# characters of the texts that share a block; a task holds the probabilities of one block at a time
+BLOCK_CHARACTERS = 4_000_000
 # one in so many trusted texts is left out of the model and sets the limits instead
 HELD_OUT = 5
 # the limit of a language: this quantile of the perplexities of those texts, and some room above it for other topics
@@ -115,45 +116,81 @@ def probabilities(grams: DataFrame) -> DataFrame:
     return lower.select("gram", F.log("p").alias("logp"))
 
 
-def log_probabilities(docs: DataFrame, table: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """(doc_id, n_symbols, logp): the sum over all n-grams of each document, shard by shard.
+def _runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where stretches of equal rows begin and end."""
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    edges = [0, *(np.flatnonzero(changes) + 1).tolist(), len(columns[0])]
+    return zip(edges[:-1], edges[1:], strict=True)
 
-    Repeated rows give repeated results, whatever the number of shards.
+
+def _block_ngrams(texts: DataFrame) -> DataFrame:
+    """(block, gram): the different n-grams of the texts of each block."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(block: int, grams: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams)], names=["block", "gram"])
+
+        current, found = None, np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            blocks = batch.column(0).to_numpy()
+            for first, last in _runs(blocks):
+                if current is not None and blocks[first] != current:
+                    yield rows(current, found)
+                    found = found[:0]
+                current = blocks[first]
+                for start in range(first, last, BATCH_ROWS):
+                    part = batch.column(1).slice(start, min(BATCH_ROWS, last - start)).to_pylist()
+                    found = np.unique(np.concatenate([found, *map(ngrams_of, part)]))
+        if current is not None:
+            yield rows(current, found)
+
+    # the texts of a block come one after another
+    together = texts.select("block", "text").repartition("block").sortWithinPartitions("block")
+    return together.mapInArrow(find, "block bigint, gram bigint")
+
+
+def log_probabilities(docs: DataFrame, table: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """(doc_id, n_symbols, logp): the sum over all n-grams of each document.
+
+    ``table`` is that of ``probabilities``; n-grams that it lacks add nothing.
+    Repeated rows give repeated results.
     """
-    spark = docs.sparkSession
-    shards = -(-table.count() // shard_rows) or 1
-    if shards > 1:
-        # ids may be null or repeated: with the text's digest, the parts of one text find each other
-        docs = docs.select(F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")).alias("doc_id"), "text")
-    parts = None
-    for shard in range(shards):
-        held = table.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toPandas().sort_values("gram")
-        model = spark.sparkContext.broadcast((np.append(held["gram"].to_numpy(dtype=np.int64), 0), np.append(held["logp"].to_numpy(dtype=float), 0.0)))
-
-        def score(texts: list[str | None], model=model) -> list[list]:
-            grams, logp = model.value
-            sizes, sums = [], []
-            for text in texts:
-                codes = ngrams_of(text)
-                at = np.searchsorted(grams[:-1], codes)
-                sizes.append(len(codes))
-                sums.append(float(np.where(grams[at] == codes, logp[at], 0.0).sum()))
-            return [sizes, sums]
-
-        part = map_texts(docs, score, "n_symbols bigint, logp double")
-        parts = part if parts is None else parts.unionByName(part)
-    if shards == 1:
-        return parts
-    # each of the equal rows added one part per shard
-    rows = F.col("parts") / shards
-    sums = parts.groupBy("doc_id").agg(
-        F.max("n_symbols").alias("n_symbols"), F.sum("logp").alias("logp"), F.count(F.lit(1)).alias("parts")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_characters + 1
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    needed = _block_ngrams(texts).join(table, "gram", "left").select(
+        "block", "gram", F.coalesce("logp", F.lit(0.0)).alias("logp"), F.lit(False).alias("is_text")
     )
-    sums = sums.select("doc_id.doc_id", "n_symbols", (F.col("logp") / rows).alias("logp"), rows.cast("bigint").alias("left"))
-    # in blocks, so that no array grows with the number of equal rows
-    blocks = sums.withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("left") - 1, F.lit(REPEAT_BLOCK).cast("bigint"))))
-    size = F.least(F.col("left") - F.col("first"), F.lit(REPEAT_BLOCK)).cast("int")
-    return blocks.withColumn("copy", F.explode(F.array_repeat(F.lit(0), size))).select("doc_id", "n_symbols", "logp")
+    both = needed.unionByName(texts.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
+    # the probabilities of a block come before its texts
+    ordered = both.select("block", "is_text", "gram", "logp", "doc_id", "text").repartition("block").sortWithinPartitions("block", "is_text")
+    schema = T.StructType([texts.schema["doc_id"], T.StructField("n_symbols", T.LongType()), T.StructField("logp", T.DoubleType())])
+    arrow = to_arrow_schema(schema)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, model = None, [], None
+        for batch in batches:
+            blocks, is_text = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            for first, last in _runs(blocks, is_text):
+                if blocks[first] != current:
+                    current, held, model = blocks[first], [], None
+                part = batch.slice(first, last - first)
+                if not is_text[first]:
+                    held.append((part.column(2).to_numpy(), part.column(3).to_numpy()))
+                    continue
+                if model is None:
+                    # without any n-gram all texts of the block are empty
+                    grams, logp = (np.concatenate(c) for c in zip(*held, strict=True)) if held else (np.zeros(0, dtype=np.int64), np.zeros(0))
+                    order = np.argsort(grams)
+                    model, held = (grams[order], logp[order]), []
+                for start in range(0, len(part), BATCH_ROWS):
+                    rows = part.slice(start, BATCH_ROWS)
+                    codes = [ngrams_of(text) for text in rows.column(5).to_pylist()]
+                    sums = [float(model[1][np.searchsorted(model[0], c)].sum()) for c in codes]
+                    sizes = pa.array([len(c) for c in codes], type=pa.int64())
+                    yield pa.RecordBatch.from_arrays([rows.column(4).cast(arrow.field(0).type), sizes, pa.array(sums, type=pa.float64())], schema=arrow)
+
+    return ordered.mapInArrow(score, schema)
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:

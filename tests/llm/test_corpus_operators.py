@@ -212,12 +212,12 @@ def test_quality_model(spark, docs, empty):
     grams = kneser_ney.count_ngrams(rows.selectExpr("text", "doc_id < 50 AS trusted"))
     table = kneser_ney.probabilities(grams)
     one = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(rows, table).collect()}
-    many = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(rows, table, shard_rows=500).collect()}
+    many = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(rows, table, block_characters=500).collect()}
     assert one == pytest.approx(many) and max(one.values()) <= 0
     assert kneser_ney.classify_quality(empty, trusted).count() == 0
 
 
-def test_quality_scores_of_repeated_rows_and_null_ids_do_not_depend_on_shards(spark, monkeypatch):
+def test_quality_scores_of_repeated_rows_and_null_ids_do_not_depend_on_blocks(spark):
     texts = [made_up_text(i, 60) for i in range(30)]
     rows = [(i, t, "en") for i, t in enumerate(texts)] + [(3, texts[3], "en")] * 4 + [(3, texts[4], "en")]
     rows += [(None, t, "en") for t in [*texts[:5], texts[0], None, None, ""]]
@@ -229,9 +229,8 @@ def test_quality_scores_of_repeated_rows_and_null_ids_do_not_depend_on_shards(sp
         return sorted((-1 if r.doc_id is None else r.doc_id, r.n_symbols, round(r.logp, 6)) for r in found)
 
     whole = scores()
-    assert len(whole) == len(rows) and scores(shard_rows=500) == whole
-    monkeypatch.setattr(kneser_ney, "REPEAT_BLOCK", 2)
-    assert scores(shard_rows=500) == whole
+    assert len(whole) == len(rows)
+    assert scores(block_characters=500) == whole and scores(block_characters=1) == whole
 
 
 def test_secrets_confirmed_by_structure(spark, docs, empty):
