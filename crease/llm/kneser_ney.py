@@ -10,10 +10,12 @@ would find them too familiar.
 An n-gram of four characters is one 64-bit number, so its beginning and its
 end are bit operations, and counts, discounts and probabilities are joins and
 groupings of numbers. They give the probability of every n-gram that occurs in
-the documents at all. To score, documents are dealt into blocks, and the
-different n-grams of each block are joined with this table. The texts of a
-block then follow the probabilities they need through the same task, which
-adds them up per document. No table is ever held whole.
+the documents at all.
+
+Documents are first packed into blocks of bounded size, each saved with its
+compressed texts and the counts of its n-grams. These counts train the model;
+joined with the table of probabilities, they also bring each block just what
+its texts need to be scored. No table is ever held whole.
 """
 
 from __future__ import annotations
@@ -22,17 +24,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crease.llm.batches import BATCH_ROWS
-from crease.tables import broadcast_if_small, reliable_checkpoint
+from crease.tables import broadcast_if_small, reliable_checkpoint, scratch_path
 
 ORDER = 4
 UNIT_BITS = 16
-# characters of the texts that share a block; a task holds the probabilities of one block at a time
+# a block is full once its texts have this many characters
 BLOCK_CHARACTERS = 4_000_000
 # one in so many trusted texts is left out of the model and sets the limits instead
 HELD_OUT = 5
@@ -53,20 +56,43 @@ def ngrams_of(text: str | None) -> np.ndarray:
     return codes.view(np.int64)
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each n-gram of any document occurs in the trusted ones; ``docs`` has text and trusted."""
+def in_blocks(docs: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """Blocks of documents, saved: (block, texts, grams, counts).
+
+    ``docs`` has doc_id, text and trusted. ``texts`` holds the ids and texts of
+    a block, compressed; ``grams`` the different n-grams of these and
+    ``counts`` how often each occurs in the trusted ones.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, trusted = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for start in range(0, len(texts), 1000):
-                grams = [ngrams_of(text) for text in texts[start : start + 1000]]
-                weight = np.repeat(np.array(trusted[start : start + 1000], dtype=float), [len(g) for g in grams])
+            lengths = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            full = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // block_characters)) + 1
+            edges = [0, *full.tolist(), batch.num_rows]
+            for first, last in zip(edges[:-1], edges[1:], strict=True):
+                if first == last:
+                    continue
+                part = batch.slice(first, last - first)
+                grams = [ngrams_of(text) for text in part.column(1).to_pylist()]
+                weight = np.repeat(part.column(2).to_numpy(zero_copy_only=False).astype(float), [len(g) for g in grams])
                 found, where = np.unique(np.concatenate(grams), return_inverse=True)
-                n = np.bincount(where, weights=weight, minlength=len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["gram", "n"])
-
-    counted = docs.select(F.col("text").cast("string").alias("text"), "trusted").mapInArrow(count, "gram bigint, n bigint")
+                counts = np.bincount(where, weights=weight, minlength=len(found)).astype(np.int64)
+                texts, sink = part.select([0, 1]), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                    writer.write_batch(texts)
+                row = [pa.array([sink.getvalue().to_pybytes()]), pa.array([found]), pa.array([counts])]
+                yield pa.RecordBatch.from_arrays(row, names=["texts", "grams", "counts"])
+
+    wanted = docs.select("doc_id", F.col("text").cast("string").alias("text"), "trusted")
+    packed = wanted.mapInArrow(pack, "texts binary, grams array<bigint>, counts array<bigint>")
+    path = scratch_path(docs.sparkSession, "text_blocks")
+    packed.select(F.monotonically_increasing_id().alias("block"), "*").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def count_ngrams(blocks: DataFrame) -> DataFrame:
+    """(gram, n): how often each n-gram of any document occurs in the trusted ones."""
+    counted = blocks.select(F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("counts").alias("n"))))
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
@@ -116,81 +142,40 @@ def probabilities(grams: DataFrame) -> DataFrame:
     return lower.select("gram", F.log("p").alias("logp"))
 
 
-def _runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Where stretches of equal rows begin and end."""
-    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    edges = [0, *(np.flatnonzero(changes) + 1).tolist(), len(columns[0])]
-    return zip(edges[:-1], edges[1:], strict=True)
-
-
-def _block_ngrams(texts: DataFrame) -> DataFrame:
-    """(block, gram): the different n-grams of the texts of each block."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(block: int, grams: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams)], names=["block", "gram"])
-
-        current, found = None, np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            for first, last in _runs(blocks):
-                if current is not None and blocks[first] != current:
-                    yield rows(current, found)
-                    found = found[:0]
-                current = blocks[first]
-                for start in range(first, last, BATCH_ROWS):
-                    part = batch.column(1).slice(start, min(BATCH_ROWS, last - start)).to_pylist()
-                    found = np.unique(np.concatenate([found, *map(ngrams_of, part)]))
-        if current is not None:
-            yield rows(current, found)
-
-    # the texts of a block come one after another
-    together = texts.select("block", "text").repartition("block").sortWithinPartitions("block")
-    return together.mapInArrow(find, "block bigint, gram bigint")
-
-
-def log_probabilities(docs: DataFrame, table: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+def log_probabilities(blocks: DataFrame, table: DataFrame, id_type: T.DataType) -> DataFrame:
     """(doc_id, n_symbols, logp): the sum over all n-grams of each document.
 
-    ``table`` is that of ``probabilities``; n-grams that it lacks add nothing.
+    ``blocks`` comes from ``in_blocks``, where the ids had type ``id_type``;
+    ``table`` from ``probabilities``. N-grams that the table lacks add nothing.
     Repeated rows give repeated results.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_characters + 1
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    needed = _block_ngrams(texts).join(table, "gram", "left").select(
-        "block", "gram", F.coalesce("logp", F.lit(0.0)).alias("logp"), F.lit(False).alias("is_text")
-    )
-    both = needed.unionByName(texts.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
-    # the probabilities of a block come before its texts
-    ordered = both.select("block", "is_text", "gram", "logp", "doc_id", "text").repartition("block").sortWithinPartitions("block", "is_text")
-    schema = T.StructType([texts.schema["doc_id"], T.StructField("n_symbols", T.LongType()), T.StructField("logp", T.DoubleType())])
+    needed = blocks.select("block", F.explode("grams").alias("gram")).join(table, "gram")
+    # bounded by the size of a block
+    models = needed.groupBy("block").agg(F.collect_list(F.struct("gram", "logp")).alias("model"))
+    schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("n_symbols", T.LongType()), T.StructField("logp", T.DoubleType())])
     arrow = to_arrow_schema(schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, model = None, [], None
         for batch in batches:
-            blocks, is_text = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            for first, last in _runs(blocks, is_text):
-                if blocks[first] != current:
-                    current, held, model = blocks[first], [], None
-                part = batch.slice(first, last - first)
-                if not is_text[first]:
-                    held.append((part.column(2).to_numpy(), part.column(3).to_numpy()))
-                    continue
-                if model is None:
-                    # without any n-gram all texts of the block are empty
-                    grams, logp = (np.concatenate(c) for c in zip(*held, strict=True)) if held else (np.zeros(0, dtype=np.int64), np.zeros(0))
-                    order = np.argsort(grams)
-                    model, held = (grams[order], logp[order]), []
-                for start in range(0, len(part), BATCH_ROWS):
-                    rows = part.slice(start, BATCH_ROWS)
-                    codes = [ngrams_of(text) for text in rows.column(5).to_pylist()]
-                    sums = [float(model[1][np.searchsorted(model[0], c)].sum()) for c in codes]
-                    sizes = pa.array([len(c) for c in codes], type=pa.int64())
-                    yield pa.RecordBatch.from_arrays([rows.column(4).cast(arrow.field(0).type), sizes, pa.array(sums, type=pa.float64())], schema=arrow)
-
-    return ordered.mapInArrow(score, schema)
+            for i in range(batch.num_rows):
+                model = batch.column(1).slice(i, 1).flatten()
+                grams, logp = (np.append(c.to_numpy(zero_copy_only=False), 0) for c in model.flatten())
+                order = np.argsort(grams[:-1])
+                grams[:-1], logp[:-1] = grams[order], logp[order]
+                texts = pa.ipc.open_stream(batch.column(0)[i].as_buffer()).read_all().combine_chunks().to_batches()[0]
+                for start in range(0, texts.num_rows, BATCH_ROWS):
+                    part = texts.slice(start, BATCH_ROWS)
+                    sizes, sums = [], []
+                    for codes in map(ngrams_of, part.column(1).to_pylist()):
+                        at = np.searchsorted(grams[:-1], codes)
+                        sizes.append(len(codes))
+                        sums.append(float(np.where(grams[at] == codes, logp[at], 0.0).sum()))
+                    yield pa.RecordBatch.from_arrays([part.column(0).cast(arrow.field(0).type), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], schema=arrow)
+
+    # a block of empty texts needs no probabilities
+    nothing = F.array().cast(models.schema["model"].dataType)
+    together = blocks.select("block", "texts").join(models, "block", "left")
+    return together.select("texts", F.coalesce("model", nothing).alias("model")).mapInArrow(score, schema)
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -207,8 +192,9 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     ids = broadcast_if_small(trusted_ids.select(F.col("doc_id").alias("trusted_id")).dropna().distinct())
     marked = docs.join(ids, docs["doc_id"] == ids["trusted_id"], "left")
     marked = marked.withColumn("trusted", F.coalesce(F.pmod(F.xxhash64("trusted_id"), F.lit(HELD_OUT)) != 0, F.lit(False)) & F.col("trusted_id").isNotNull())
-    grams = reliable_checkpoint(count_ngrams(marked))
-    scores = log_probabilities(docs.select(F.struct("doc_id", "lang").alias("doc_id"), "text"), probabilities(grams))
+    blocks = in_blocks(marked.select(F.struct("doc_id", "lang").alias("doc_id"), "text", "trusted"))
+    id_type = docs.select("doc_id", "lang").schema
+    scores = log_probabilities(blocks, probabilities(reliable_checkpoint(count_ngrams(blocks))), id_type)
     scored = reliable_checkpoint(
         scores.select("doc_id.doc_id", "doc_id.lang", "n_symbols", F.when(F.col("n_symbols") > 0, F.exp(-F.col("logp") / F.col("n_symbols"))).alias("perplexity"))
     )

@@ -209,11 +209,10 @@ def test_quality_model(spark, docs, empty):
     trusted = spark.createDataFrame([(i,) for i in range(50)], "doc_id long")
     found = {r.doc_id: r.keep for r in kneser_ney.classify_quality(rows, trusted).collect()}
     assert len(found) == 63 and not found[100] and not found[102] and found[101] and all(found[i] for i in range(60))
-    grams = kneser_ney.count_ngrams(rows.selectExpr("text", "doc_id < 50 AS trusted"))
-    table = kneser_ney.probabilities(grams)
-    one = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(rows, table).collect()}
-    many = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(rows, table, block_characters=500).collect()}
-    assert one == pytest.approx(many) and max(one.values()) <= 0
+    blocks = kneser_ney.in_blocks(rows.selectExpr("doc_id", "text", "doc_id < 50 AS trusted"))
+    table = kneser_ney.probabilities(kneser_ney.count_ngrams(blocks))
+    scores = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(blocks, table, rows.schema["doc_id"].dataType).collect()}
+    assert len(scores) == 63 and max(scores.values()) <= 0
     assert kneser_ney.classify_quality(empty, trusted).count() == 0
 
 
@@ -222,10 +221,12 @@ def test_quality_scores_of_repeated_rows_and_null_ids_do_not_depend_on_blocks(sp
     rows = [(i, t, "en") for i, t in enumerate(texts)] + [(3, texts[3], "en")] * 4 + [(3, texts[4], "en")]
     rows += [(None, t, "en") for t in [*texts[:5], texts[0], None, None, ""]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    table = kneser_ney.reliable_checkpoint(kneser_ney.probabilities(kneser_ney.count_ngrams(docs.selectExpr("text", "doc_id < 20 IS TRUE AS trusted"))))
+    marked = docs.selectExpr("doc_id", "text", "doc_id < 20 IS TRUE AS trusted")
 
     def scores(**options):
-        found = kneser_ney.log_probabilities(docs, table, **options).collect()
+        blocks = kneser_ney.in_blocks(marked, **options)
+        table = kneser_ney.probabilities(kneser_ney.count_ngrams(blocks))
+        found = kneser_ney.log_probabilities(blocks, table, docs.schema["doc_id"].dataType).collect()
         return sorted((-1 if r.doc_id is None else r.doc_id, r.n_symbols, round(r.logp, 6)) for r in found)
 
     whole = scores()

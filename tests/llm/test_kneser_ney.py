@@ -44,11 +44,12 @@ def test_probabilities_equal_the_plain_model(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choice("aaabbc é") for _ in range(60)) for _ in range(8)]
     docs = spark.createDataFrame([(i, t, i < 6) for i, t in enumerate([*texts, "Zebra", None])], "doc_id long, text string, trusted boolean")
-    table = kneser_ney.reliable_checkpoint(kneser_ney.probabilities(kneser_ney.count_ngrams(docs)))
+    blocks = kneser_ney.in_blocks(docs)
+    table = kneser_ney.reliable_checkpoint(kneser_ney.probabilities(kneser_ney.count_ngrams(blocks)))
     plain = PlainModel(texts[:6])
     for row in table.collect():
         gram = tuple(row.gram >> shift & 0xFFFF for shift in (48, 32, 16, 0))
         assert math.exp(row.logp) == pytest.approx(plain.probability(gram)), gram
-    scores = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(docs, table).collect()}
+    scores = {r.doc_id: r.logp for r in kneser_ney.log_probabilities(blocks, table, docs.schema["doc_id"].dataType).collect()}
     units = [0, 0, 0, *map(ord, "zebra")]
     assert scores[8] == pytest.approx(sum(math.log(plain.probability(tuple(units[i : i + 4]))) for i in range(5))) and scores[9] == 0
