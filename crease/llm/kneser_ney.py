@@ -20,6 +20,7 @@ its texts need to be scored. No table is ever held whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,11 +58,12 @@ def ngrams_of(text: str | None) -> np.ndarray:
 
 
 def in_blocks(docs: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """Blocks of documents, saved: (block, texts, grams, counts).
+    """Blocks of documents, saved: (place, texts, grams, counts).
 
     ``docs`` has doc_id, text and trusted. ``texts`` holds the ids and texts of
     a block, compressed; ``grams`` the different n-grams of these and
-    ``counts`` how often each occurs in the trusted ones.
+    ``counts`` how often each occurs in the trusted ones. Blocks that one task
+    made share a ``place``.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +87,13 @@ def in_blocks(docs: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Data
 
     wanted = docs.select("doc_id", F.col("text").cast("string").alias("text"), "trusted")
     packed = wanted.mapInArrow(pack, "texts binary, grams array<bigint>, counts array<bigint>")
-    path = scratch_path(docs.sparkSession, "text_blocks")
-    packed.select(F.monotonically_increasing_id().alias("block"), "*").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "text_blocks")
+    name = os.path.basename(path).replace("-", "_")
+    # bucketed, so that the texts stay where they are when their probabilities come
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = packed.select(F.spark_partition_id().alias("place"), "*")
+    placed.write.bucketBy(buckets, "place").option("path", path).saveAsTable(name)
+    return spark.table(name)
 
 
 def count_ngrams(blocks: DataFrame) -> DataFrame:
@@ -149,9 +155,9 @@ def log_probabilities(blocks: DataFrame, table: DataFrame, id_type: T.DataType)
     ``table`` from ``probabilities``. N-grams that the table lacks add nothing.
     Repeated rows give repeated results.
     """
-    needed = blocks.select("block", F.explode("grams").alias("gram")).join(table, "gram")
-    # bounded by the size of a block
-    models = needed.groupBy("block").agg(F.collect_list(F.struct("gram", "logp")).alias("model"))
+    needed = blocks.select("place", F.explode("grams").alias("gram")).distinct().join(table, "gram")
+    # bounded by what one task reads
+    models = needed.groupBy("place").agg(F.collect_list(F.struct("gram", "logp")).alias("model"))
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("n_symbols", T.LongType()), T.StructField("logp", T.DoubleType())])
     arrow = to_arrow_schema(schema)
 
@@ -174,7 +180,7 @@ def log_probabilities(blocks: DataFrame, table: DataFrame, id_type: T.DataType)
 
     # a block of empty texts needs no probabilities
     nothing = F.array().cast(models.schema["model"].dataType)
-    together = blocks.select("block", "texts").join(models, "block", "left")
+    together = blocks.select("place", "texts").join(models, "place", "left")
     return together.select("texts", F.coalesce("model", nothing).alias("model")).mapInArrow(score, schema)
 
 
