@@ -37,7 +37,7 @@ from crease.tables import broadcast_if_small, reliable_checkpoint, scratch_path
 ORDER = 4
 UNIT_BITS = 16
 # a block is full once its texts have this many characters
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 1_000_000
 # one in so many trusted texts is left out of the model and sets the limits instead
 HELD_OUT = 5
 # the limit of a language: this quantile of the perplexities of those texts, and some room above it for other topics
