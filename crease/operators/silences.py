@@ -11,6 +11,8 @@ from crease.operators.quality import BALL_KEY
 
 SILENT_MINUTES = 10
 INNINGS = ["match_id", "inning"]
+# Balls that a task gets, on average: every step of it holds their rows in memory.
+BALLS_PER_TASK = 250_000
 
 
 def watched_balls(deliveries: DataFrame) -> DataFrame:
@@ -30,9 +32,10 @@ def feed_silences(deliveries: DataFrame, minutes: int = SILENT_MINUTES) -> DataF
     Each version of a ball adds its runs when it is logged and takes them back
     when the next version is. Running sums of these changes give the state at
     any time, so no ball is compared with another. All steps work within the
-    one shuffle by match.
+    one shuffle by match, into as many parts as the number of balls asks for.
     """
-    balls = watched_balls(deliveries).repartition("match_id").distinct()
+    watched = watched_balls(deliveries)
+    balls = watched.repartition(watched.count() // BALLS_PER_TASK + 1, "match_id").distinct()
     later = Window.partitionBy(*BALL_KEY).orderBy(F.unix_micros("logged_at")).rangeBetween(1, Window.unboundedFollowing)
     versions = balls.withColumn("replaced_at", F.min("logged_at").over(later))
     changes = versions.select(

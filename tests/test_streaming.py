@@ -8,9 +8,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from crease.operators import silences
 from crease.operators.outcomes import match_results
 from crease.operators.quality import dedupe_deliveries
-from crease.operators.silences import feed_silences
+from crease.operators.silences import feed_silences, watched_balls
 from crease.plans.report_jobs import merge_match_updates
 from crease.sources.lines import load_delivery_lines
 from crease.sources.versions import current_rows
@@ -145,6 +146,15 @@ def test_silences_of_a_small_innings(spark):
     assert feed_silences(deliveries_df(spark, [])).count() == 0
 
 
+def test_silences_of_many_balls_are_found_in_many_tasks(spark, sf0001, monkeypatch):
+    balls = load(spark, sf0001, "deliveries")
+    want, few = _bag(feed_silences(balls)), feed_silences(balls).rdd.getNumPartitions()
+    monkeypatch.setattr(silences, "BALLS_PER_TASK", watched_balls(balls).count() // 20)
+    found = feed_silences(balls)
+    assert few == 1 and found.rdd.getNumPartitions() >= 20
+    assert _bag(found) == want
+
+
 def test_streams_of_empty_tables(spark, scratch_dir):
     src = os.path.join(scratch_dir, "balls")
     deliveries_df(spark, []).write.parquet(src)
