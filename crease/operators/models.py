@@ -28,6 +28,7 @@ from crease.functions.cricket import bowler_wicket, is_no_result, legal_ball, na
 from crease.operators.match_records import distinct_records, one_record_per_match
 from crease.operators.progress import chase_states
 from crease.operators.scoring import over_by_over_progression
+from crease.tables import reliable_checkpoint
 
 # One match in this many goes to the held-out set.
 HOLDOUT_EVERY = 5
@@ -66,13 +67,16 @@ def decided_winners(matches: DataFrame) -> DataFrame:
 def chasing_sides(deliveries: DataFrame) -> DataFrame:
     """(match_id, side): the name key on most balls of each second innings, so that a match has one chasing side."""
     named = deliveries.where((F.col("inning") == 2) & F.col("batting_team").isNotNull())
-    balls = named.groupBy("match_id", name_key("batting_team").alias("side")).agg(F.count(F.lit(1)).alias("balls"))
+    # keys are costly, so they are made once per spelling of a match, not per ball
+    spellings = named.groupBy("match_id", "batting_team").agg(F.count(F.lit(1)).alias("balls"))
+    balls = spellings.groupBy("match_id", name_key("batting_team").alias("side")).agg(F.sum("balls").alias("balls"))
     return balls.groupBy("match_id").agg(F.max(F.struct("balls", "side")).alias("most")).select("match_id", "most.side")
 
 
 def chase_examples(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Second-innings ball states labelled with whether the chasing side won."""
-    labels = decided_winners(matches).join(chasing_sides(deliveries), "match_id")
+    winners = decided_winners(matches).select("match_id", name_key("winner").alias("winning_side"))
+    labels = winners.join(chasing_sides(deliveries), "match_id")
     labelled = chase_states(deliveries).join(labels, "match_id")
     return labelled.select(
         "match_id",
@@ -84,7 +88,7 @@ def chase_examples(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         (F.lit(10) - F.col("wickets_down")).cast("double").alias("wickets_left"),
         (F.col("runs_needed") * 6.0 / F.greatest(F.col("legal_balls_left"), F.lit(1))).alias("required_rate"),
         F.col("target").cast("double").alias("target"),
-        (name_key("winner") == F.col("side")).cast("double").alias("chasing_won"),
+        (F.col("winning_side") == F.col("side")).cast("double").alias("chasing_won"),
         split_of().alias("split"),
     )
 
@@ -93,9 +97,10 @@ def win_probability_model(deliveries: DataFrame, matches: DataFrame) -> DataFram
     """Chasing side's win probability at every labelled second-innings ball.
 
     The model is fitted on the training matches; rows of both sets are
-    returned with their ``split`` so held-out accuracy can be measured.
+    returned with their ``split`` so held-out accuracy can be measured. The
+    examples are saved first, as fitting reads them many times.
     """
-    examples = chase_examples(deliveries, matches)
+    examples = reliable_checkpoint(chase_examples(deliveries, matches))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=WIN_FEATURES, outputCol="features"),

@@ -20,6 +20,11 @@ def test_win_probability_ranks_held_out_chases(spark, sf001):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
+def test_fitting_does_not_read_the_balls_again(spark, sf001):
+    d, m = load(spark, sf001, "deliveries"), load(spark, sf001, "matches")
+    assert d.inputFiles() and not win_probability_model(d, m).inputFiles()
+
+
 def test_projected_total_beats_the_mean_on_held_out_innings(spark, sf001):
     d, m = load(spark, sf001, "deliveries"), load(spark, sf001, "matches")
     pred = projected_total_model(d, m).cache()
