@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.operators.quality import dedupe_deliveries
-from crease.tables import reliable_checkpoint
+from crease.functions.cricket import is_wicket_ball
+from crease.operators.quality import BALL_KEY, dedupe_deliveries
+from crease.tables import reliable_checkpoint, saved
 
 # Pull of every rating towards the average, as strong as this many average balls.
 PRIOR_BALLS = 100.0
@@ -65,26 +66,35 @@ def bowling_partnership_pressure(deliveries: DataFrame) -> DataFrame:
     it. Several rows of one ball count as one. A cluster is two wickets or more
     within two consecutive overs of a spell. Rows are reduced to balls before
     bowlers are paired, so a pair holds no more than the balls of an innings.
+    The balls that a bowler bowled in an over travel as one row.
     """
     runless = (F.col("wide_runs") == 0) & (F.col("noball_runs") == 0) & (F.col("total_runs") == 0)
     innings, pair = ["match_id", "inning"], ["match_id", "inning", "bowler_1", "bowler_2"]
-    balls = reliable_checkpoint(
-        dedupe_deliveries(deliveries).groupBy(*innings, "bowler", "over", "ball").agg(
-            F.min(runless).alias("dot"), F.max(F.coalesce(F.col("dismissal_kind") != "", F.lit(False))).alias("wicket")
-        )
-    )
-    bowled = balls.select(*innings, "bowler", "over").distinct()
-    following = bowled.select(*innings, F.col("bowler").alias("next_bowler"), (F.col("over") - 1).alias("over"))
-    links = bowled.join(following, [*innings, "over"]).where("bowler != next_bowler")
-    links = links.select(
-        *innings, F.least("bowler", "next_bowler").alias("bowler_1"), F.greatest("bowler", "next_bowler").alias("bowler_2"), "over"
+    rows = deliveries.select(*BALL_KEY, "logged_at", runless.alias("dot"), is_wicket_ball().alias("wicket"))
+    balls = dedupe_deliveries(rows.repartition(*innings, "over")).groupBy(*innings, "over", "bowler", "ball").agg(
+        F.min("dot").alias("dot"), F.max("wicket").cast("int").alias("wicket")
     )
+    bowled = saved(balls.groupBy(*innings, "over", "bowler").agg(F.collect_list(F.struct("ball", "dot", "wicket")).alias("balls")), "bowled_overs")
+
+    # with whom a bowler shares an over or the next one; only the latter makes a link
+    later = F.inline(F.array(F.struct(F.col("over"), F.lit(False).alias("linked")), F.struct((F.col("over") - 1).alias("over"), F.lit(True).alias("linked"))))
+    others = bowled.select(*innings, F.col("bowler").alias("other"), F.col("balls").alias("other_balls"), later)
+    met = bowled.join(others, [*innings, "over"]).where("bowler != other AND (linked OR bowler < other)")
     # every over of a pair, and whether its spell began before it
-    overs = links.select(*pair, F.inline(F.array(
-        F.struct(F.col("over"), F.lit(False).alias("continued")), F.struct((F.col("over") + 1).alias("over"), F.lit(True).alias("continued"))
-    ))).groupBy(*pair, "over").agg(F.max("continued").alias("continued"))
-    theirs = overs.select("*", F.explode(F.array("bowler_1", "bowler_2")).alias("bowler")).join(balls, [*innings, "bowler", "over"])
-    theirs = theirs.groupBy(*pair, "over", "continued", "ball").agg(F.min("dot").alias("dot"), F.max("wicket").cast("int").alias("wicket"))
+    part = lambda over, balls, continued: F.struct(over.alias("over"), balls.alias("balls"), "linked", continued.alias("continued"))
+    here, following = part(F.col("over"), F.col("balls"), F.lit(False)), part(F.col("over") + 1, F.col("other_balls"), F.lit(True))
+    shared = part(F.col("over"), F.concat("balls", "other_balls"), F.lit(False))
+    overs = met.select(
+        *innings,
+        F.least("bowler", "other").alias("bowler_1"),
+        F.greatest("bowler", "other").alias("bowler_2"),
+        F.inline(F.when(F.col("linked"), F.array(here, following)).otherwise(F.array(shared))),
+    ).repartition(*pair)
+    overs = overs.groupBy(*pair, "over").agg(
+        F.max("linked").alias("linked"), F.max("continued").alias("continued"), F.flatten(F.collect_list("balls")).alias("balls")
+    )
+    theirs = overs.where("linked").select(*pair, "over", "continued", F.inline("balls"))
+    theirs = theirs.groupBy(*pair, "over", "continued", "ball").agg(F.min("dot").alias("dot"), F.max("wicket").alias("wicket"))
 
     by_ball = Window.partitionBy(*pair).orderBy("over", "ball")
     two_overs = Window.partitionBy(*pair).orderBy("over").rangeBetween(-1, 0)

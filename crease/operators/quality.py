@@ -101,23 +101,21 @@ def write_validated_deliveries(deliveries: DataFrame, matches: DataFrame, clean_
     ).write.mode("errorifexists").parquet(quarantine_path)
 
 
-def dedupe_deliveries(deliveries: DataFrame, version=F.max) -> DataFrame:
+def dedupe_deliveries(deliveries: DataFrame, version=F.max, also: tuple[str, ...] = ()) -> DataFrame:
     """One current row per ball: the latest logged version(s), exact repeats once.
 
-    With ``version=F.min`` the first logged version stays instead.
+    With ``version=F.min`` the first logged version stays instead. ``also``
+    names further columns that are the same in all rows of a ball, such as its
+    season; balls already arranged by them and the ball key stay where they are.
 
-    The ball key is packed into one struct column (struct equality treats
-    null fields as equal, so a missing non-striker still matches). The
-    latest time per key comes from a map-side-combined aggregate; rows are
-    then matched on (key, logged_at), so even a ball with very many versions
-    is spread over tasks by its log times, and removing exact repeats
-    afterwards reuses the join's partitioning instead of shuffling again.
+    Rows are ranked by log time within each ball, where missing players count
+    as equal. Older versions are dropped before the one shuffle as far as a
+    task sees them, so a ball with very many versions does not pile up.
     """
-    keyed = deliveries.withColumn("_ball", F.struct(*BALL_KEY))
-    latest = keyed.groupBy("_ball").agg(version("logged_at").alias("logged_at"))
-    # the latest-version table has one row per ball, as large as the feed: never broadcast it
-    kept = keyed.join(latest.hint("merge"), ["_ball", "logged_at"], "left_semi")
-    return kept.distinct().select(*deliveries.columns)
+    logged = F.col("logged_at")
+    order = Window.partitionBy(*also, *BALL_KEY).orderBy(logged.asc() if version is F.min else logged.desc())
+    ranked = deliveries.where(logged.isNotNull()).withColumn("_rank", F.rank().over(order))
+    return ranked.where("_rank = 1").drop("_rank").distinct()
 
 
 def feed_gaps(deliveries: DataFrame) -> DataFrame:

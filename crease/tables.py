@@ -68,6 +68,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the shared checkpoint folder and read back.
+
+    For large tables that several steps read: Parquet takes a fraction of the
+    space of a checkpoint, and each step reads only the columns it needs.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Largest lookup table joined by broadcast; bigger ones are shuffled.
 BROADCAST_ROW_LIMIT = 1_000_000
 

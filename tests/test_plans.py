@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from crease.operators.outcomes import match_results, report_from_totals
 from crease.operators.progress import chase_tracker
+from crease.operators.quality import dedupe_deliveries
 from crease.tables import load
 
 
@@ -48,3 +49,9 @@ def test_chases_read_and_shuffle_the_balls_once(spark, sf001):
     plan = _plan(chase_tracker(load(spark, sf001, "deliveries")))
     assert plan.count("deliveries.parquet") == 1
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_current_balls_are_found_in_one_shuffle(spark, sf0001):
+    plan = _plan(dedupe_deliveries(load(spark, sf0001, "deliveries")))
+    assert plan.count("deliveries.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
