@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.innings import innings_totals
 from crease.operators.outcomes import REPORT_COLUMNS, match_results, report_from_totals
-from crease.operators.quality import apply_team_names, dedupe_deliveries, team_name_map
+from crease.operators.quality import BALL_KEY, apply_team_names, dedupe_deliveries, team_name_map
 from crease.tables import broadcast_if_small
 
 
@@ -30,15 +30,19 @@ def match_record_history(matches: DataFrame, updates: DataFrame) -> DataFrame:
     return versions.join(ends, same).drop("id", "at")
 
 
+def _named_balls(deliveries: DataFrame, names: DataFrame) -> DataFrame:
+    """The feed with empty texts as null and canonical team names."""
+    texts = {c: F.when(F.col(c) != "", F.col(c)) for c, kind in deliveries.dtypes if kind == "string"}
+    return apply_team_names(deliveries.withColumns(texts), ["batting_team", "bowling_team"], names)
+
+
 def feed_balls(deliveries: DataFrame, names: DataFrame, version=F.max) -> DataFrame:
     """The feed with empty texts as null, canonical team names and one version of each ball.
 
     ``names`` is a checked (raw_name, clean_name) map; ``version`` picks the log
     time that counts: ``F.max`` for the corrected ball, ``F.min`` for the first report of it.
     """
-    texts = {c: F.when(F.col(c) != "", F.col(c)) for c, kind in deliveries.dtypes if kind == "string"}
-    balls = apply_team_names(deliveries.withColumns(texts), ["batting_team", "bowling_team"], names)
-    return dedupe_deliveries(balls, version)
+    return dedupe_deliveries(_named_balls(deliveries, names), version)
 
 
 def results_changed_by_corrections(deliveries: DataFrame, matches: DataFrame, team_names: DataFrame) -> DataFrame:
@@ -46,12 +50,15 @@ def results_changed_by_corrections(deliveries: DataFrame, matches: DataFrame, te
 
     ``version`` is 'before' or 'after', the report that has the row; a row that
     one report has more often than the other appears as often as they differ.
+    Both reports come from one shuffle of the balls.
     """
     names = broadcast_if_small(team_name_map(deliveries, matches, team_names))
     records = apply_team_names(matches, ["team1", "team2", "winner"], names).distinct()
     assigned = deliveries.where("match_id != 0")
-    before = match_results(feed_balls(assigned, names, F.min), records).withColumn("n", F.lit(-1))
-    after = match_results(feed_balls(assigned, names), records).withColumn("n", F.lit(1))
+    ball = Window.partitionBy(*BALL_KEY)
+    versions = _named_balls(assigned, names).withColumns({"_first": F.min("logged_at").over(ball), "_last": F.max("logged_at").over(ball)})
+    before = match_results(versions.where("logged_at = _first").distinct(), records).withColumn("n", F.lit(-1))
+    after = match_results(versions.where("logged_at = _last").distinct(), records).withColumn("n", F.lit(1))
     counts = after.unionByName(before).groupBy(*REPORT_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0")
     version = F.when(F.col("n") > 0, "after").otherwise("before").alias("version")
     return counts.select(version, *REPORT_COLUMNS, F.explode(F.sequence(F.lit(1), F.abs("n").cast("int")))).drop("col")

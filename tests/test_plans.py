@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from crease.operators.corrections import results_changed_by_corrections
 from crease.operators.outcomes import match_results, report_from_totals
 from crease.operators.progress import chase_tracker
 from crease.operators.quality import dedupe_deliveries
@@ -55,3 +56,9 @@ def test_current_balls_are_found_in_one_shuffle(spark, sf0001):
     plan = _plan(dedupe_deliveries(load(spark, sf0001, "deliveries")))
     assert plan.count("deliveries.parquet") == 1
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_both_reports_of_corrections_share_one_shuffle_of_the_balls(spark, sf0001):
+    changed = results_changed_by_corrections(*[load(spark, sf0001, name) for name in ("deliveries", "matches", "team_names")])
+    changed.collect()
+    assert _plan(changed).split("Initial Plan")[0].count("deliveries.parquet") == 1
