@@ -6,6 +6,7 @@ from crease.operators.corrections import results_changed_by_corrections
 from crease.operators.outcomes import match_results, report_from_totals
 from crease.operators.progress import chase_tracker
 from crease.operators.quality import dedupe_deliveries
+from crease.operators.scorecards import match_scorecards
 from crease.tables import load
 
 
@@ -62,3 +63,8 @@ def test_both_reports_of_corrections_share_one_shuffle_of_the_balls(spark, sf000
     changed = results_changed_by_corrections(*[load(spark, sf0001, name) for name in ("deliveries", "matches", "team_names")])
     changed.collect()
     assert _plan(changed).split("Initial Plan")[0].count("deliveries.parquet") == 1
+
+
+def test_scorecards_are_made_from_saved_balls(spark, sf0001):
+    cards = match_scorecards(load(spark, sf0001, "deliveries"), load(spark, sf0001, "team_names"))
+    assert {"scorecard_balls" in file for file in cards.inputFiles()} == {True}
