@@ -25,6 +25,9 @@ def ball_history(
     ``source`` is 'feed' or 'export'. Of a ball that the feed sent again, the
     latest version stays; of one that an export file repeats, the last line.
     Empty texts become null. Balls of unknown matches have no season.
+
+    Each source is shuffled once, into ranges of season and ball that are
+    about equal in size, so the balls can be written by season as they lie.
     """
     exported = load_full_delivery_lines(delivery_lines)
     teams = ["batting_team", "bowling_team"]
@@ -35,14 +38,18 @@ def ball_history(
         texts = {c: F.when(F.col(c) != "", F.col(c)) for c, kind in balls.dtypes if kind == "string"}
         return apply_team_names(balls.withColumns(texts), teams, names)
 
-    feed = dedupe_deliveries(clean(deliveries)).withColumn("source", F.lit("feed"))
+    def placed(balls: DataFrame, records: DataFrame) -> DataFrame:
+        return _with_season(clean(balls), records).repartitionByRange("season", "match_id", "inning", "over", "ball")
+
+    feed = dedupe_deliveries(placed(deliveries, matches), also=("season",)).withColumn("source", F.lit("feed"))
     others = [c for c in exported.columns if c not in ("file_name", "line_no", *BALL_KEY)]
-    last = clean(exported).groupBy("file_name", *BALL_KEY).agg(F.max_by(F.struct(*others), "line_no").alias("ball_row"))
-    export = last.select(*BALL_KEY, "ball_row.*", F.lit(None).cast("timestamp").alias("logged_at"), F.lit("export").alias("source"))
-    both = _with_season(feed, matches).unionByName(_with_season(export, match_line_seasons(match_lines)))
-    return both.select("source", "season", *deliveries.columns)
+    last = placed(exported, match_line_seasons(match_lines)).groupBy("file_name", "season", *BALL_KEY).agg(
+        F.max_by(F.struct(*others), "line_no").alias("ball_row")
+    )
+    export = last.select("season", *BALL_KEY, "ball_row.*", F.lit(None).cast("timestamp").alias("logged_at"), F.lit("export").alias("source"))
+    return feed.unionByName(export).select("source", "season", *deliveries.columns)
 
 
 def write_by_season(balls: DataFrame, path: str) -> None:
-    """Write ``balls`` partitioned by season, in files of even size however large a season is."""
-    balls.hint("rebalance", "season").write.partitionBy("season").parquet(path)
+    """Write ``balls`` partitioned by season; those of ``ball_history`` lie in ranges that give files of even size."""
+    balls.write.partitionBy("season").parquet(path)

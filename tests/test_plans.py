@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from crease.operators.corrections import results_changed_by_corrections
+from crease.operators.history import ball_history
 from crease.operators.outcomes import match_results, report_from_totals
 from crease.operators.progress import chase_tracker
 from crease.operators.quality import dedupe_deliveries
@@ -59,6 +60,13 @@ def test_current_balls_are_found_in_one_shuffle(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_history_shuffles_each_source_once(spark, sf0001):
+    names = ("deliveries", "delivery_lines", "matches", "match_lines", "team_names")
+    plan = _plan(ball_history(*[load(spark, sf0001, name) for name in names]))
+    assert plan.count("Exchange rangepartitioning") == 2
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_both_reports_of_corrections_share_one_shuffle_of_the_balls(spark, sf0001):
     changed = results_changed_by_corrections(*[load(spark, sf0001, name) for name in ("deliveries", "matches", "team_names")])
     changed.collect()
