Document fingerprints: count the terms of a document within its row

Symptom: op4_document_fingerprints spills to disk while it counts how often each term occurs in each document.
Evidence: over 0.10 GB of documents the counting stage spilled 350 MB; its largest task held 943 MB for about 10 MB of texts, nearly all of it rows of single terms waiting to be grouped.
Fix: a document that stands in one row has its terms counted inside that row; only documents spread over several rows still have their terms grouped. Both read the same shuffled texts, so these are read twice there.
Effect: at 0.6 GB of input CPU 1566 -> 1281 s, shuffle 0.97 -> 0.97 GB, spill 4.98 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 117 -> 122 s, peak JVM execution memory of a task 1885 -> 719 MB; at 6 GB of input CPU 12542 -> 10408 s, shuffle 9.68 -> 9.68 GB, spill 49.38 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 139 -> 123 s, peak JVM execution memory of a task 1900 -> 787 MB; with hot keys, at 0.6 GB of input CPU 794 -> 610 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 56 -> 65 s, peak JVM execution memory of a task 1549 -> 527 MB.

@@ -15,7 +15,7 @@ minimum per sample is all there is to aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES = 32
@@ -45,17 +45,34 @@ def _draw(sample: int) -> F.Column:
     return F.expr(f"shiftleft(cast(({value} + 100) * {1 << 32}D AS bigint), {4 * DIGITS}) | {winner}")
 
 
+def _count_in_rows(rows: DataFrame, by: list[str]) -> DataFrame:
+    """(by..., term, n): how often each term occurs in its row, whose ``terms`` are in order."""
+    # equal terms stand together; the places, counted from 1, at which such a run ends
+    last = F.filter(F.sequence(F.lit(1), F.size("terms")), lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i - 1)))
+    runs = rows.select(*by, "terms", last.alias("ends"))
+    length = lambda end, i: (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).cast("bigint")
+    counted = F.transform("ends", lambda end, i: F.struct(F.get("terms", end - 1).alias("term"), length(end, i).alias("n")))
+    return runs.select(*by, F.inline(counted))
+
+
 def fingerprint(docs: DataFrame, by: list[str], text_column: str = "text") -> DataFrame:
     """The fingerprint of each document: the columns ``by``, which identify it, and ``fingerprint``.
 
     Texts without words, null ones included, share one fingerprint. Rows that
-    are equal in ``by`` count as one document. The terms are grouped by ``by``:
-    if ``docs`` is already partitioned by some of these columns they are not
+    are equal in ``by`` count as one document. Everything is grouped by ``by``:
+    if ``docs`` is already partitioned by some of these columns nothing is
     shuffled, see ``document_fingerprints``.
+
+    Terms that are grouped take many times the memory of their text. A document
+    in one row, as most are, therefore has its terms counted within the row;
+    only the terms of a document in several rows are grouped.
     """
     words = F.split(F.coalesce(F.col(text_column), F.lit("")), r"[\x20\x09-\x0D]+")
-    terms = docs.select(*by, F.explode(words).alias("word")).select(*by, F.xxhash64("word").alias("term"))
-    weighted = terms.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n"))
+    terms = F.transform(words, lambda word: F.xxhash64(word))
+    placed = docs.select(*by, text_column, F.count(F.lit(1)).over(Window.partitionBy(*by)).alias("rows"))
+    single = _count_in_rows(placed.where("rows = 1").select(*by, F.sort_array(terms).alias("terms")), by)
+    spread = placed.where("rows > 1").select(*by, F.explode(terms).alias("term")).groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n"))
+    weighted = single.unionByName(spread)
     drawn = weighted.groupBy(*by).agg(*[F.min(_draw(i)).alias(f"sample{i}") for i in range(SAMPLES)])
     digits = [F.right(F.lpad(F.hex(f"sample{i}"), 16, "0"), F.lit(DIGITS)) for i in range(SAMPLES)]
     return drawn.select(*by, F.lower(F.concat(*digits)).alias("fingerprint"))
@@ -63,8 +80,8 @@ def fingerprint(docs: DataFrame, by: list[str], text_column: str = "text") -> Da
 
 def document_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, fingerprint) of a table of documents; only the texts are shuffled, once."""
-    wanted = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).repartition("doc_id")
-    return fingerprint(wanted, ["doc_id"])
+    wanted = docs.select(id_column, text_column).repartition(id_column)
+    return fingerprint(wanted.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), ["doc_id"])
 
 
 def likeness(left: str, right: str) -> F.Column:

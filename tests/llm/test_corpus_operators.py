@@ -5,6 +5,7 @@ import hashlib
 import json
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -203,6 +204,22 @@ def test_weighted_samples_estimate_generalised_jaccard(spark, docs, empty):
     assert weighted_sampling.document_fingerprints(empty).count() == 0
 
 
+def test_fingerprints_of_documents_in_several_rows(spark):
+    def prints(rows):
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        return {r.doc_id: r.fingerprint for r in weighted_sampling.document_fingerprints(table).collect()}
+
+    parts = [(1, "a b  a\tc"), (2, "a a "), (2, "b"), (2, "a b"), (None, "b c"), (None, None), (3, ""), (4, None)]
+    # a space at an end and a missing text each leave an empty word
+    assert prints(parts) == prints([(1, "c b a a"), (2, " a b a a b"), (None, " b c"), (3, ""), (4, "")])
+
+
+def test_only_documents_in_several_rows_have_their_terms_grouped(spark, docs):
+    plan = weighted_sampling.document_fingerprints(docs)._jdf.queryExecution().sparkPlan().toString()
+    grouped = plan[re.search(r"keys=\[doc_id#\d+L?, term#\d+L?\]", plan).end() :]
+    assert re.search(r"Filter \(rows#\d+L? > 1\)", grouped)
+
+
 def test_quality_model(spark, docs, empty):
     good = [(i, made_up_text(i, 60), "en") for i in range(60)]
     rows = spark.createDataFrame([*good, (100, "%$ #@! " * 40, "en"), (101, made_up_text(200), None), (102, None, "en")], "doc_id long, text string, lang string")
