Bowling pairs: put whole overs together instead of single balls

Symptom: bowling_partnership_pressure spills to disk when many balls are joined to pairs of bowlers.
Evidence: over 34 million balls (0.33 GB) the stage that builds the pairs spilled 73 MB and took over half of the CPU time; its largest task held 1,378 MB, as each ball of each pair was a row with four key columns that was grouped and sorted several times.
Fix: the balls of an over become a short text of marks before bowlers are paired; streaks are read from the marks of a pair, put together in order. Balls travel to the join only for overs that two bowlers shared.
Effect: at 1 GB of input CPU 1232 -> 872 s, shuffle 3.45 -> 3.18 GB, spill 3.03 -> 0.00 GB, read 0.57 -> 0.60 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 3597 -> 839 MB; at 6 GB of input CPU 5472 -> 3160 s, shuffle 20.80 -> 19.10 GB, spill 15.32 -> 0.00 GB, read 3.42 -> 3.55 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 3461 -> 805 MB; with hot keys, at 1 GB of input CPU 1219 -> 914 s, shuffle 3.98 -> 3.57 GB, spill 0.67 -> 0.00 GB, read 0.59 -> 0.61 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 3025 -> 772 MB.

@@ -59,6 +59,22 @@ def opponent_adjusted_ratings(deliveries: DataFrame, tolerance: float = TOLERANC
     )
 
 
+def _over_summary(balls: F.Column) -> F.Column:
+    """An over as (balls, wickets, marks), from an array of (ball, dot, wicket) in which a ball may occur more than once.
+
+    ``marks`` has a point for each dot ball and an x for each other one, in
+    order, and nothing for a ball of which it is unknown.
+    """
+    numbers = F.sort_array(F.array_distinct(F.transform(balls, lambda b: b["ball"])))
+    is_any = lambda number, of: F.exists(balls, lambda b: b["ball"].eqNullSafe(number) & of(b))
+    mark = lambda n: F.when(is_any(n, lambda b: ~b["dot"]), "x").when(is_any(n, lambda b: b["dot"]), ".").otherwise("")
+    return F.struct(
+        F.size(numbers).alias("balls"),
+        F.size(F.filter(numbers, lambda n: is_any(n, lambda b: b["wicket"]))).alias("wickets"),
+        F.array_join(F.transform(numbers, mark), "").alias("marks"),
+    )
+
+
 def bowling_partnership_pressure(deliveries: DataFrame) -> DataFrame:
     """Dot-ball streaks and wicket clusters of every two bowlers who worked in consecutive overs.
 
@@ -66,55 +82,59 @@ def bowling_partnership_pressure(deliveries: DataFrame) -> DataFrame:
     it. Several rows of one ball count as one. A cluster is two wickets or more
     within two consecutive overs of a spell. Rows are reduced to balls before
     bowlers are paired, so a pair holds no more than the balls of an innings.
-    The balls that a bowler bowled in an over travel as one row.
+    Pairs are made of whole overs, each a short text with a mark for every ball:
+    a row for each ball of each pair would take many times the memory.
     """
     runless = (F.col("wide_runs") == 0) & (F.col("noball_runs") == 0) & (F.col("total_runs") == 0)
     innings, pair = ["match_id", "inning"], ["match_id", "inning", "bowler_1", "bowler_2"]
     rows = deliveries.select(*BALL_KEY, "logged_at", runless.alias("dot"), is_wicket_ball().alias("wicket"))
     balls = dedupe_deliveries(rows.repartition(*innings, "over")).groupBy(*innings, "over", "bowler", "ball").agg(
-        F.min("dot").alias("dot"), F.max("wicket").cast("int").alias("wicket")
+        F.min("dot").alias("dot"), F.max("wicket").alias("wicket")
     )
-    bowled = saved(balls.groupBy(*innings, "over", "bowler").agg(F.collect_list(F.struct("ball", "dot", "wicket")).alias("balls")), "bowled_overs")
+    lists = balls.groupBy(*innings, "over", "bowler").agg(F.collect_list(F.struct("ball", "dot", "wicket")).alias("balls"))
+    bowled = saved(lists.withColumn("summary", _over_summary(F.col("balls"))), "bowled_overs")
 
     # with whom a bowler shares an over or the next one; only the latter makes a link
     later = F.inline(F.array(F.struct(F.col("over"), F.lit(False).alias("linked")), F.struct((F.col("over") - 1).alias("over"), F.lit(True).alias("linked"))))
-    others = bowled.select(*innings, F.col("bowler").alias("other"), F.col("balls").alias("other_balls"), later)
-    met = bowled.join(others, [*innings, "over"]).where("bowler != other AND (linked OR bowler < other)")
+    others = bowled.select(*innings, F.col("bowler").alias("other"), F.col("balls").alias("other_balls"), F.col("summary").alias("other_summary"), later)
+    needed = {"other_balls": F.when(~F.col("linked"), F.col("other_balls")), "other_summary": F.when(F.col("linked"), F.col("other_summary"))}
+    met = bowled.join(others.withColumns(needed), [*innings, "over"]).where("bowler != other AND (linked OR bowler < other)")
     # every over of a pair, and whether its spell began before it
-    part = lambda over, balls, continued: F.struct(over.alias("over"), balls.alias("balls"), "linked", continued.alias("continued"))
-    here, following = part(F.col("over"), F.col("balls"), F.lit(False)), part(F.col("over") + 1, F.col("other_balls"), F.lit(True))
-    shared = part(F.col("over"), F.concat("balls", "other_balls"), F.lit(False))
+    part = lambda over, summary, continued: F.struct(
+        over.alias("over"), (~F.col("linked")).alias("shared"), summary.alias("summary"), "linked", continued.alias("continued")
+    )
+    here, following = part(F.col("over"), F.col("summary"), F.lit(False)), part(F.col("over") + 1, F.col("other_summary"), F.lit(True))
+    shared = part(F.col("over"), _over_summary(F.concat("balls", "other_balls")), F.lit(False))
     overs = met.select(
         *innings,
         F.least("bowler", "other").alias("bowler_1"),
         F.greatest("bowler", "other").alias("bowler_2"),
         F.inline(F.when(F.col("linked"), F.array(here, following)).otherwise(F.array(shared))),
     ).repartition(*pair)
+    # where both bowled in an over, the summary of their balls together counts
     overs = overs.groupBy(*pair, "over").agg(
-        F.max("linked").alias("linked"), F.max("continued").alias("continued"), F.flatten(F.collect_list("balls")).alias("balls")
+        F.max("linked").alias("linked"), F.max("continued").alias("continued"), F.max(F.struct("shared", "summary"))["summary"].alias("summary")
     )
-    theirs = overs.where("linked").select(*pair, "over", "continued", F.inline("balls"))
-    theirs = theirs.groupBy(*pair, "over", "continued", "ball").agg(F.min("dot").alias("dot"), F.max("wicket").alias("wicket"))
+    theirs = overs.where("linked").select(*pair, "over", "continued", "summary.*")
 
-    by_ball = Window.partitionBy(*pair).orderBy("over", "ball")
     two_overs = Window.partitionBy(*pair).orderBy("over").rangeBetween(-1, 0)
-    first = ~F.lag("over").over(by_ball).eqNullSafe(F.col("over"))
-    placed = theirs.select("*", first.alias("first"), F.sum("wicket").over(two_overs).alias("recent_wickets"))
-    # a streak begins after a ball that is not a dot and at the start of a spell
-    breaks = ~F.col("dot") | (F.col("first") & ~F.col("continued"))
-    streaks = placed.withColumn("streak", F.sum(breaks.cast("int")).over(by_ball)).groupBy(*pair, "streak").agg(
-        F.count_if("first").alias("overs"),
-        F.count(F.lit(1)).alias("balls"),
-        F.count_if("dot").alias("dots"),
-        F.sum("wicket").alias("wickets"),
-        F.count_if(F.col("first") & F.col("continued") & (F.col("recent_wickets") >= 2)).alias("clusters"),
-    )
-    return streaks.groupBy(*pair).agg(
-        F.sum("overs").alias("overs"),
+    spell_marks = F.when(F.col("continued"), F.col("marks")).otherwise(F.concat(F.lit("|"), "marks"))
+    pairs = theirs.withColumn("recent_wickets", F.sum("wickets").over(two_overs)).groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("overs"),
         F.sum("balls").alias("balls"),
-        F.sum("dots").alias("dot_balls"),
-        F.count_if(F.col("dots") >= 2).alias("dot_streaks"),
-        F.max("dots").alias("longest_dot_streak"),
         F.sum("wickets").alias("wickets"),
-        F.sum("clusters").alias("wicket_clusters"),
+        F.count_if(F.col("continued") & (F.col("recent_wickets") >= 2)).alias("wicket_clusters"),
+        F.array_sort(F.collect_list(F.struct("over", spell_marks.alias("marks")))).alias("marked"),
+    )
+    streaks = F.split(F.array_join("marked.marks", ""), "[x|]+")
+    lengths = pairs.withColumn("dots", F.transform(streaks, lambda streak: F.length(streak).cast("bigint")))
+    return lengths.select(
+        *pair,
+        "overs",
+        "balls",
+        F.aggregate("dots", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("dot_balls"),
+        F.size(F.filter("dots", lambda n: n >= 2)).cast("bigint").alias("dot_streaks"),
+        F.array_max("dots").alias("longest_dot_streak"),
+        "wickets",
+        "wicket_clusters",
     )

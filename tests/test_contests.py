@@ -109,6 +109,14 @@ def test_spells_of_a_pair_are_counted_apart(spark):
     assert [tuple(r) for r in found] == [(1, 1, "Ann", "Bea", 4, 4, 4, 2, 2, 4, 2)]
 
 
+def test_balls_with_unknown_runs_neither_make_nor_end_a_streak(spark):
+    # over 1 is Ann's, over 2 is shared: both report its ball 1, one of them with a run
+    places = [(1, 1, "Ann", 0), (1, 2, "Ann", None), (1, 3, "Ann", 0), (2, 1, "Ann", 1), (2, 1, "Bea", 0), (2, 2, "Bea", 0), (2, None, "Bea", 0)]
+    rows = [ball(1, 1, "Reds", runs, over=over, number=number, bowler=name, batsman_runs=0) for over, number, name, runs in places]
+    found = bowling_partnership_pressure(deliveries_df(spark, rows)).collect()
+    assert [tuple(r) for r in found] == [(1, 1, "Ann", "Bea", 2, 6, 4, 1, 3, 0, 0)]
+
+
 HEADER = "id,inning,batting,bowling,over,ball,batsman,non_striker,bowler,so,w,b,lb,nb,p,runs,extra,total,out,kind,fielder"
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from crease.operators.contests import bowling_partnership_pressure
 from crease.operators.corrections import results_changed_by_corrections
 from crease.operators.history import ball_history
 from crease.operators.outcomes import match_results, report_from_totals
@@ -76,3 +79,9 @@ def test_both_reports_of_corrections_share_one_shuffle_of_the_balls(spark, sf000
 def test_scorecards_are_made_from_saved_balls(spark, sf0001):
     cards = match_scorecards(load(spark, sf0001, "deliveries"), load(spark, sf0001, "team_names"))
     assert {"scorecard_balls" in file for file in cards.inputFiles()} == {True}
+
+
+def test_bowling_pairs_are_made_of_overs_not_balls(spark, sf0001):
+    plan = _plan(bowling_partnership_pressure(load(spark, sf0001, "deliveries")))
+    grouped = re.findall(r"Aggregate\(keys=\[([^\]]*bowler_2[^\]]*)\]", plan)
+    assert grouped and not [keys for keys in grouped if "ball#" in keys]
