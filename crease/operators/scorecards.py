@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crease.functions.cricket import bowler_wicket, legal_ball
 from crease.operators.corrections import feed_balls
 from crease.operators.quality import spelling_map
+from crease.operators.silences import BALLS_PER_TASK
 from crease.tables import broadcast_if_small, saved
 
 INNINGS = ["match_id", "inning"]
@@ -80,11 +81,13 @@ def match_scorecards(deliveries: DataFrame, team_names: DataFrame) -> DataFrame:
     Balls count in their latest version; those without a match (``match_id`` 0)
     are left out. Any dismissal text but an empty one makes a wicket.
 
-    The balls are shuffled once, by innings, and saved; each list reads only the
-    columns it needs. A scorecard holds a few entries per player and wicket.
+    The balls are shuffled once, by innings, into as many parts as their number
+    asks for, and saved; each list reads only the columns it needs. A scorecard
+    holds a few entries per player and wicket.
     """
     assigned = deliveries.where("match_id != 0")
     names = broadcast_if_small(spelling_map(assigned, ["batting_team", "bowling_team"], team_names))
-    balls = saved(feed_balls(assigned.repartition(*INNINGS), names), "scorecard_balls")
+    parts = assigned.count() // BALLS_PER_TASK + 1
+    balls = saved(feed_balls(assigned.repartition(parts, *INNINGS), names), "scorecard_balls")
     cards = _totals(balls).join(_batting(balls), INNINGS).join(_bowling(balls), INNINGS)
     return cards.select(*INNINGS, "batting_team", "runs", "wickets", "extras", "batting", "bowling", "fall_of_wickets")

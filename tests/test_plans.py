@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from crease.operators import scorecards
 from crease.operators.contests import bowling_partnership_pressure
 from crease.operators.corrections import results_changed_by_corrections
 from crease.operators.history import ball_history
@@ -81,6 +82,14 @@ def test_scorecards_are_made_from_saved_balls(spark, sf0001):
     assert {"scorecard_balls" in file for file in cards.inputFiles()} == {True}
 
 
+def test_balls_of_scorecards_are_dealt_by_their_number(spark, sf0001, monkeypatch):
+    balls = load(spark, sf0001, "deliveries")
+    monkeypatch.setattr(scorecards, "BALLS_PER_TASK", balls.where("match_id != 0").count() // 20)
+    cards = match_scorecards(balls, load(spark, sf0001, "team_names"))
+    # more than the session's 8 shuffle partitions; a part without an innings leaves no file
+    assert len(set(cards.inputFiles())) > 8
+
+
 def test_bowling_pairs_are_made_of_overs_not_balls(spark, sf0001):
     plan = _plan(bowling_partnership_pressure(load(spark, sf0001, "deliveries")))
     grouped = re.findall(r"Aggregate\(keys=\[([^\]]*bowler_2[^\]]*)\]", plan)
